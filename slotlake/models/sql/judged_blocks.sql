@@ -1,0 +1,5 @@
+SELECT * FROM {{fct_block_proposer}} outcomes
+WHERE status = 'canonical' OR (status = 'orphaned' AND slot IN (
+    SELECT slot FROM proposer_duties
+    WHERE feed = 'canonical_beacon_proposer_duty'
+        AND meta_network_name = outcomes.meta_network_name))
