@@ -28,11 +28,8 @@ def market_shares(blocks: DataFrame, deliveries: DataFrame, bids: DataFrame) ->
         )
     )
     days = payloads.groupBy(NETWORK, "day").agg(F.count("*").alias("day_blocks"))
-    return (
-        lookup(wins, days, [NETWORK, "day"], ["builder_pubkey"])
-        .withColumn("block_share", F.col("blocks_won") / F.col("day_blocks"))
-        .drop("day_blocks")
-    )
+    share = (F.col("blocks_won") / F.col("day_blocks")).alias("block_share")
+    return lookup(wins, days, [NETWORK, "day"], ["builder_pubkey"]).select(*wins.columns, share)
 
 
 def value_gaps(candidates: DataFrame, bids: DataFrame) -> DataFrame:
@@ -70,10 +67,10 @@ def value_gaps(candidates: DataFrame, bids: DataFrame) -> DataFrame:
 def builder_market_share_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each builder's daily share of all finalized blocks, and the value of those it won."""
     sources = Sources(spark, source_dir)
-    return market_shares(*map(sources.read, (feeds.FINALIZED_BLOCKS, feeds.DELIVERIES, feeds.BIDS)))
+    return market_shares(*sources.read_all(feeds.FINALIZED_BLOCKS, feeds.DELIVERIES, feeds.BIDS))
 
 
 def prepared_block_value_gap(spark: SparkSession, source_dir: str) -> DataFrame:
     """How much more than each locally built block the relays were offering at that moment."""
     sources = Sources(spark, source_dir)
-    return value_gaps(sources.read(feeds.CANDIDATE_BLOCKS), sources.read(feeds.BIDS))
+    return value_gaps(*sources.read_all(feeds.CANDIDATE_BLOCKS, feeds.BIDS))

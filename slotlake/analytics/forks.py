@@ -64,7 +64,7 @@ def vote_weights(blocks: DataFrame, sightings: DataFrame) -> DataFrame:
         .agg(F.count_distinct("slot", VOTER).alias("weight"))
     )
     weighted = with_parent_ids(nodes).join(votes, list(BLOCK_KEY), "left").fillna(0, ["weight"])
-    summed = materialize(nodes.join(subtree_sums(weighted), "id"), "subtree-votes")
+    summed = materialize(nodes.join(subtree_sums(weighted), "id"))
     best = summed.groupBy(*SIBLING_KEY).agg(F.max("total").alias("best_sibling"))
     return lookup(summed, best, SIBLING_KEY, ["id"]).select(
         *BLOCK_KEY,

@@ -37,8 +37,8 @@ def speed_clusters(profiles: DataFrame, clusters: int = CLUSTERS) -> DataFrame:
 def sentry_latency_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each sentry's median and 90th percentile lag, and its speed class across all networks."""
     lags = vote_lags(Sources(spark, source_dir).read(feeds.VOTE_SIGHTINGS))
-    profiles = exact_percentiles(lags, SENTRY_KEY, "lag", LAG_PERCENTILES).drop("row_count")
-    return speed_clusters(materialize(profiles, "lag-profiles"))
+    profiles = exact_percentiles(lags, SENTRY_KEY, "lag", LAG_PERCENTILES)
+    return speed_clusters(materialize(profiles))
 
 
 def _fit(points: DataFrame, clusters: int) -> KMeansModel:

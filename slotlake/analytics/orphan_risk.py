@@ -102,7 +102,7 @@ def orphan_risk_model(
     features = spread_features(sources.read(feeds.BLOCK_SIGHTINGS))
     shown = (*BLOCK_KEY, "first_seen_ms", "orphaned", "split")
     labelled = with_outcomes(features, sources.read(feeds.FINALIZED_BLOCKS), test_from)
-    blocks = materialize(labelled.select(*shown, *FEATURES), "block-features")
+    blocks = materialize(labelled.select(*shown, *FEATURES))
 
     training = blocks.where(F.col("split") == "train")
     if training.isEmpty():

@@ -19,10 +19,8 @@ LARGEST_NODES = 5
 
 
 def ownership_summary(owners: DataFrame, largest: int = LARGEST_NODES) -> DataFrame:
-    nodes = materialize(
-        owners.groupBy(NETWORK, "name", "groups", "tags").agg(F.count("*").alias("validators")),
-        "nodes",
-    )
+    by_node = owners.groupBy(NETWORK, "name", "groups", "tags")
+    nodes = materialize(by_node.agg(F.count("*").alias("validators")))
 
     def distinct_in(column: str, name: str) -> DataFrame:
         labels = nodes.select(NETWORK, F.explode_outer(column).alias("label"))

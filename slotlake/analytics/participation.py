@@ -40,9 +40,7 @@ def duty_records(
 
 
 def read_duty_records(sources: Sources) -> DataFrame:
-    return duty_records(
-        sources.read(feeds.FINALIZED_COMMITTEES), sources.read(feeds.INCLUDED_VOTES)
-    )
+    return duty_records(*sources.read_all(feeds.FINALIZED_COMMITTEES, feeds.INCLUDED_VOTES))
 
 
 def participation() -> list[Column]:
@@ -146,7 +144,7 @@ def votes_seen_versus_included(spark: SparkSession, source_dir: str) -> DataFram
     inputs = (feeds.FINALIZED_COMMITTEES, feeds.INCLUDED_VOTES, feeds.VOTE_SIGHTINGS)
     seen, included = F.col("seen"), F.col("included")
     return (
-        duty_records(*map(sources.read, inputs))
+        duty_records(*sources.read_all(*inputs))
         .groupBy(*SLOT_KEY)
         .agg(
             F.count("*").alias("duties"),
@@ -168,4 +166,4 @@ def validator_missed_streaks(
 def double_votes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Validators that cast differing votes in one slot, live or on chain: a slashable offence."""
     sources = Sources(spark, source_dir)
-    return conflicting_votes(sources.read(feeds.VOTE_SIGHTINGS), sources.read(feeds.INCLUDED_VOTES))
+    return conflicting_votes(*sources.read_all(feeds.VOTE_SIGHTINGS, feeds.INCLUDED_VOTES))

@@ -8,10 +8,9 @@ from slotlake.functions.clock import utc_day
 from slotlake.models.blobs import FINALIZED_BLOB_COUNT
 from slotlake.models.propagation import timed_blobs
 from slotlake.models.votes import DUTY_KEY, single_votes
-from slotlake.operators.grouping import lowest_per_slot, stack
+from slotlake.operators.grouping import lowest_per_slot, network_last, stack
 from slotlake.operators.joins import lookup
 from slotlake.operators.percentiles import exact_percentiles
-from slotlake.session import materialize
 from slotlake.sources import feeds
 from slotlake.sources.reader import Sources
 
@@ -27,7 +26,7 @@ def vote_lags(sightings: DataFrame) -> DataFrame:
     Sightings are reduced first, so a vote's window has one row per sentry, not one per copy.
     """
     delays = single_votes(sightings).groupBy(*DUTY_KEY, SENTRY).agg(F.min(DELAY).alias("delay"))
-    vote = Window.partitionBy(*DUTY_KEY)
+    vote = Window.partitionBy(*network_last(DUTY_KEY))
     return delays.withColumns(
         {"lag": F.col("delay") - F.min("delay").over(vote), "witnesses": F.count("*").over(vote)}
     )
@@ -41,13 +40,14 @@ def regional_delays(sightings: DataFrame) -> DataFrame:
         F.col(continent).alias("continent_code"),
         DELAY,
     )
-    firsts = materialize(firsts, "first-sightings")
     region = [NETWORK, "day", "continent_code"]
     delays = exact_percentiles(firsts, region, DELAY, {"p50_ms": 50, "p95_ms": 95, "max_ms": 100})
     sizes = firsts.groupBy(*region).agg(
         F.count("*").alias("sighting_count"), F.count_distinct(SENTRY).alias("sentry_count")
     )
-    return sizes.join(delays.drop("row_count"), region)
+    # Unlike a join, stacking adds no filters, so both halves share one scan of the sightings.
+    both = stack(sizes, delays)
+    return both.groupBy(*region).agg(*(F.max(c).alias(c) for c in both.columns[len(region) :]))
 
 
 def blob_availability(blocks: DataFrame, blobs: DataFrame, blob_counts: DataFrame) -> DataFrame:

@@ -1,24 +1,22 @@
 """Aggregates that pick one value from a group, the same one whatever the order of the rows."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def known(column: str, order: Sequence[str]) -> Column:
-    """The value behind its ordering columns, or null so that ``min`` and ``max`` skip the row."""
-    return F.expr(f"IF({column} IS NULL, NULL, struct({', '.join(order)}, {column}))")
+def known(column: str, order: str) -> Column:
+    """The value behind its place in ``order``, or null so that ``min`` and ``max`` skip the row."""
+    return F.expr(_known(column, order))
 
 
-def first_known(column: str, order: Sequence[str]) -> Column:
-    """The first non-null value in ascending ``order``; ties go to the lowest value."""
-    return F.min(known(column, order))[column].alias(column)
+def first_known(column: str, order: str) -> Column:
+    """The non-null value with the lowest ``order``; ties go to the lowest value."""
+    return F.expr(f"min({_known(column, order)}).{column} AS {column}")
 
 
-def last_known(column: str, order: Sequence[str]) -> Column:
-    """The last non-null value in ascending ``order``; ties go to the greatest value."""
-    return F.max(known(column, order))[column].alias(column)
+def last_known(column: str, order: str) -> Column:
+    """The non-null value with the highest ``order``; ties go to the greatest value."""
+    return F.expr(f"max({_known(column, order)}).{column} AS {column}")
 
 
 def lowest_root() -> Column:
@@ -29,3 +27,7 @@ def lowest_root() -> Column:
 def sorted_set(column: str) -> Column:
     """The distinct values, ascending. Only for columns with few values, such as relay names."""
     return F.sort_array(F.collect_set(column))
+
+
+def _known(column: str, order: str) -> str:
+    return f"IF({column} IS NULL, NULL, struct({order}, {column}))"

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from slotlake.columns import NETWORK
 from slotlake.models.model import Model, refresh
+from slotlake.operators.grouping import network_last
 from slotlake.sources import feeds
 from slotlake.storage.tables import AccumulatedTable
 
@@ -79,7 +80,7 @@ def _storage_extreme(accesses: DataFrame, pick: Callable[..., Column]) -> DataFr
     chosen = pick(F.struct(*ACCESS_ORDER))
     return (
         storage_accesses(accesses)
-        .groupBy(*STORAGE_KEY)
+        .groupBy(*network_last(STORAGE_KEY))
         .agg(
             pick("block_number").alias("block_number"),
             *(chosen[name].alias(name) for name in (*PLACE_IN_BLOCK, "value")),

@@ -50,7 +50,7 @@ CANDIDATE = subset(
 
 def live_blocks(reports: DataFrame) -> DataFrame:
     """Merge all reports of a block. Reports are partial, so each column keeps its newest value."""
-    newest = [last_known(name, [UPDATED]) for name in BLOCK_CONTENTS]
+    newest = [last_known(name, UPDATED) for name in BLOCK_CONTENTS]
     return per_slot(reports, ["block_root"], *newest)
 
 

@@ -3,16 +3,26 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotlake.columns import NETWORK, SLOT, SLOT_KEY, VOTER
+from slotlake.columns import NETWORK, SLOT, SLOT_KEY, SLOT_TIME, VOTER
 from slotlake.functions.clock import EPOCH_SECONDS
 from slotlake.functions.picks import lowest_root
 from slotlake.models.model import Input, Model, refresh
 from slotlake.models.proposers import FINALIZED_PROPOSER, LIVE_PROPOSER, SLOT_OUTCOME
-from slotlake.models.votes import DUTY_KEY, FINALIZED_VOTE, LIVE_COMMITTEE, LIVE_VOTE, duties
+from slotlake.models.votes import (
+    DUTY_KEY,
+    FINALIZED_VOTE,
+    LIVE_COMMITTEE,
+    LIVE_VOTE,
+    duties,
+    on_chain_votes,
+    sighted_votes,
+)
 from slotlake.operators.finality import CANONICAL, MISSED, ORPHANED
-from slotlake.operators.grouping import per_slot
+from slotlake.operators.grouping import network_last, per_slot, stack
 from slotlake.operators.joins import lookup, merge_join
+from slotlake.scope import Scope
 from slotlake.sources import feeds
+from slotlake.sources.reader import Sources
 from slotlake.storage.tables import HOURLY, SlotTable
 
 # How far before a range's start blocks are read, since votes may name an older block.
@@ -33,26 +43,32 @@ DUTY_VOTE = SLOT | {VOTER: "bigint", "block_root": "string", "slot_distance": "b
 def slot_tallies(votes: DataFrame, proposals: DataFrame, committees: DataFrame) -> DataFrame:
     """Per slot of ``proposals``: its committee size, and the votes for its block and for others.
 
-    ``votes_head`` is null without a vote for the block, ``votes_other`` without any vote.
+    ``votes_head`` is null without a vote for the block, ``votes_other`` without any vote. The
+    inputs are stacked and counted together, so the votes are read once and nothing is joined.
     """
-    slots = per_slot(proposals, [], lowest_root())
-    by_root = votes.groupBy(*SLOT_KEY, "block_root").agg(F.count("*").alias("votes_head"))
-    cast = by_root.groupBy(*SLOT_KEY).agg(F.sum("votes_head").alias("votes_cast"))
-    due = duties(committees).groupBy(*SLOT_KEY).agg(F.count("*").alias("votes_max"))
-    return (
-        slots.join(due, list(SLOT_KEY), "left")
-        .join(cast, list(SLOT_KEY), "left")
-        .join(by_root, [*SLOT_KEY, "block_root"], "left")
-        .fillna(0, ["votes_max"])
-        .withColumn("votes_other", F.col("votes_cast") - F.coalesce("votes_head", F.lit(0)))
-        .drop("votes_cast")
+    facts = stack(
+        proposals.select(NETWORK, *SLOT, "block_root", F.lit(1).alias("proposed")),
+        votes.select(*SLOT_KEY, "block_root", F.lit(1).alias("cast")),
+        duties(committees).select(*SLOT_KEY, F.lit(1).alias("due")),
     )
+    counts = [F.sum(name).alias(name) for name in ("proposed", "cast", "due")]
+    by_root = per_slot(facts, ["block_root"], *counts)
+    is_block = F.col("proposed").isNotNull() & (F.col("block_root") != "")
+    block = F.min(F.when(is_block, F.struct("block_root", "cast")))
+    return per_slot(
+        by_root,
+        [],
+        block["block_root"].alias("block_root"),
+        F.coalesce(F.sum("due"), F.lit(0)).alias("votes_max"),
+        block["cast"].alias("votes_head"),
+        (F.sum("cast") - F.coalesce(block["cast"], F.lit(0))).alias("votes_other"),
+    ).where(F.col(SLOT_TIME).isNotNull())
 
 
 def duty_votes(votes: DataFrame, committees: DataFrame, distance: str) -> DataFrame:
     """Every duty with its vote of least ``distance`` (ties: lowest root), nulls if it has none."""
     best = (
-        votes.groupBy(*DUTY_KEY)
+        votes.groupBy(*network_last(DUTY_KEY))
         .agg(F.min(F.struct(distance, "block_root")).alias("vote"))
         .select(*DUTY_KEY, "vote.*")
     )
@@ -70,7 +86,7 @@ def with_voted_block(
     on = [NETWORK, "block_root", *within]
     newest = (
         blocks.where(F.col("block_root").isNotNull())
-        .groupBy(*on)
+        .groupBy(*network_last(on))
         .agg(F.max(F.struct("slot", *carried)).alias("block"))
     )
     found = {name: F.col("block")[name] for name in carried}
@@ -109,6 +125,14 @@ def finalized_duty_results(
     return with_duty_status(with_voted_block(voted, blocks, "status"))
 
 
+def _all_sighted_votes(sources: Sources, scope: Scope) -> DataFrame:
+    return sighted_votes(sources.read(feeds.VOTE_SIGHTINGS, scope))
+
+
+def _all_included_votes(sources: Sources, scope: Scope) -> DataFrame:
+    return on_chain_votes(sources.read(feeds.INCLUDED_VOTES, scope))
+
+
 LIVE_TALLY = Model(
     SlotTable("fct_attestation_correctness_head", TALLY),
     slot_tallies,
@@ -131,7 +155,7 @@ LIVE_DUTY_RESULT = Model(
         HOURLY,
     ),
     live_duty_results,
-    LIVE_VOTE,
+    Input(LIVE_VOTE, stand_in=_all_sighted_votes),
     LIVE_COMMITTEE,
     Input(feeds.BLOCK_ARRIVALS, before=LOOKBACK_SECONDS),
 )
@@ -143,7 +167,7 @@ FINALIZED_DUTY_RESULT = Model(
         HOURLY,
     ),
     finalized_duty_results,
-    FINALIZED_VOTE,
+    Input(FINALIZED_VOTE, stand_in=_all_included_votes),
     feeds.FINALIZED_COMMITTEES,
     Input(SLOT_OUTCOME, before=LOOKBACK_SECONDS),
     Input(feeds.FINALIZED_PROPOSER_DUTIES, before=LOOKBACK_SECONDS),

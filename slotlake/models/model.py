@@ -18,11 +18,16 @@ from slotlake.storage.warehouse import Warehouse
 
 @dataclass(frozen=True)
 class Input:
-    """Feeds or another model, read from ``before`` a range's start to ``after`` its end."""
+    """Feeds or another model, read from ``before`` a range's start to ``after`` its end.
+
+    Where the other model is not stored, ``stand_in`` is read in its place: rows that are cheaper
+    to come by and that this model's transformation reduces to the same result.
+    """
 
     origin: "Feeds | Model"
     before: int = 0
     after: int = 0
+    stand_in: Callable[[Sources, Scope], DataFrame] | None = None
 
     def needed_for(self, scope: Scope, horizon: float) -> Scope:
         """What must be read to compute the scope."""
@@ -94,6 +99,8 @@ class Model:
         """
         if not self.table.axis:
             scope = scope.whole_networks()
+        if not stored:
+            sources.open(*source_tables(self))
 
         def read(given: Input) -> DataFrame:
             origin, needed = given.origin, given.needed_for(scope, horizon)
@@ -101,6 +108,8 @@ class Model:
                 return sources.read(origin, needed)
             if stored:
                 return stored.read(origin.table, needed)
+            if given.stand_in:
+                return given.stand_in(sources, needed)
             return origin.compute(sources, needed, horizon=horizon).select(*origin.table.columns)
 
         return self.transform(*map(read, self.inputs), **settings)

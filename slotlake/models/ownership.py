@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from slotlake.columns import NETWORK, UPDATED
 from slotlake.functions.clock import floor_to
 from slotlake.models.model import Model, refresh
-from slotlake.operators.grouping import stack
+from slotlake.operators.grouping import network_last, stack
 from slotlake.operators.joins import lookup
 from slotlake.sources import feeds
 from slotlake.sources.inventory import inventory_nodes, warn_of_invalid_documents
@@ -50,7 +50,7 @@ def validator_owners(inventory: DataFrame, entities: DataFrame) -> DataFrame:
     listed = entities.select(*VALIDATOR_KEY, newest_first.alias("listing"))
     validators = (
         stack(claimed_validators(nodes), listed)
-        .groupBy(*VALIDATOR_KEY)
+        .groupBy(*network_last(VALIDATOR_KEY))
         .agg(F.max("node_position").alias("node_position"), F.min("listing").alias("listing"))
     )
     held = lookup(validators, nodes.drop("ranges"), [NETWORK, "node_position"], ["validator_index"])
@@ -66,11 +66,14 @@ def validator_owners(inventory: DataFrame, entities: DataFrame) -> DataFrame:
 
 
 def with_entity(rows: DataFrame, owners: DataFrame, validator: str) -> DataFrame:
-    """Add the ``entity`` that runs the validator of each slot's row, null if nobody is known."""
+    """Add the ``entity`` that runs the validator of each slot's row, null if nobody is known.
+
+    A validator has one row per slot at most, while owners are many, so two salts are enough.
+    """
     entities = owners.select(
         NETWORK, F.col("validator_index").alias(validator), F.col("source").alias("entity")
     )
-    return lookup(rows, entities, [NETWORK, validator], ["slot"])
+    return lookup(rows, entities, [NETWORK, validator], ["slot"], salts=2)
 
 
 def _checked_owners(inventory: DataFrame, entities: DataFrame) -> DataFrame:
@@ -107,4 +110,4 @@ def dim_node(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     a map and returned as entries sorted by key, since maps cannot be compared or sorted.
     """
     owners = refresh(OWNERS, spark, source_dir, **options)
-    return owners.withColumn("attributes", F.sort_array(F.map_entries("attributes")))
+    return owners.withColumn("attributes", F.map_entries("attributes"))

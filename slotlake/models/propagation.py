@@ -19,7 +19,7 @@ from slotlake.columns import (
 )
 from slotlake.functions import sentries
 from slotlake.functions.clock import DAY, SLOT_MILLIS, floor_to, seconds_before
-from slotlake.functions.picks import first_known, last_known
+from slotlake.functions.picks import last_known
 from slotlake.models.model import Model, refresh
 from slotlake.models.votes import single_votes
 from slotlake.operators.grouping import lowest_per_slot, per_slot
@@ -53,8 +53,7 @@ def first_seen(
     Each of ``details`` is taken from the earliest sighting that knows it, so a failed place
     lookup does not blank the row. It is one aggregate, which shrinks groups before the shuffle.
     """
-    known = [first_known(name, order) for name in details]
-    earliest = lowest_per_slot(as_first_sightings(sightings), key, order, *known)
+    earliest = lowest_per_slot(as_first_sightings(sightings), key, order, details)
     return earliest.withColumns(sentries.identity())
 
 
@@ -101,7 +100,7 @@ def active_sentries(sightings: DataFrame, as_of: Bound = None) -> DataFrame:
         .groupBy(NETWORK, SENTRY)
         .agg(
             F.max(SLOT_TIME).alias("last_seen_date_time"),
-            *(last_known(name, [SLOT_TIME]) for name in SENTRY_ATTRIBUTES),
+            *(last_known(name, SLOT_TIME) for name in SENTRY_ATTRIBUTES),
         )
         .withColumns(sentries.identity())
     )

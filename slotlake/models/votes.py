@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from slotlake.columns import CHECKPOINTS, DELAY, SENTRY, SLOT, SLOT_KEY, VOTER
 from slotlake.functions.clock import SLOT_MILLIS
 from slotlake.models.model import Model, refresh
-from slotlake.operators.grouping import per_slot
+from slotlake.operators.grouping import network_last, per_slot
 from slotlake.operators.joins import merge_join
 from slotlake.sources import feeds
 from slotlake.storage.tables import DAILY, HOURLY, SlotTable
@@ -21,6 +21,12 @@ def single_votes(sightings: DataFrame) -> DataFrame:
     return sightings.where(single).withColumnRenamed("beacon_block_root", "block_root")
 
 
+def sighted_votes(sightings: DataFrame) -> DataFrame:
+    """One row per sighting of a single vote, with its delay in whole slots."""
+    distance = F.floor(F.col(DELAY) / SLOT_MILLIS)
+    return single_votes(sightings).withColumn("propagation_distance", distance)
+
+
 def on_chain_votes(aggregates: DataFrame) -> DataFrame:
     """One row per voter of each aggregate, with the slots it took to be included."""
     return (
@@ -31,7 +37,8 @@ def on_chain_votes(aggregates: DataFrame) -> DataFrame:
 
 
 def one_row_per_validator(lists: DataFrame) -> DataFrame:
-    return lists.withColumn(VOTER, F.explode("validators")).drop("validators")
+    members = lists.withColumn(VOTER, F.explode("validators")).drop("validators")
+    return members.where(F.col(VOTER).isNotNull())
 
 
 def duties(committees: DataFrame) -> DataFrame:
@@ -55,11 +62,8 @@ def agreed_committees(reports: DataFrame) -> DataFrame:
 
 
 def live_member_votes(sightings: DataFrame, committees: DataFrame) -> DataFrame:
-    """The distinct votes that members were seen to cast, with their delay in whole slots."""
-    votes = single_votes(sightings).withColumn(
-        "propagation_distance", F.floor(F.col(DELAY) / SLOT_MILLIS)
-    )
-    return _member_votes(votes, committees, "propagation_distance")
+    """The distinct votes that members were seen to cast, at their earliest sighting."""
+    return _member_votes(sighted_votes(sightings), committees, "propagation_distance")
 
 
 def finalized_member_votes(aggregates: DataFrame, committees: DataFrame) -> DataFrame:
@@ -68,18 +72,19 @@ def finalized_member_votes(aggregates: DataFrame, committees: DataFrame) -> Data
 
 
 def by_members(votes: DataFrame, committees: DataFrame) -> DataFrame:
-    """The votes of validators that sit on one of their slot's committees."""
-    return merge_join(votes, duties(committees).select(*DUTY_KEY), DUTY_KEY, "left_semi")
+    """The votes of validators that sit on one of their slot's committees, with the slot's times.
+
+    Duties are unique, so an inner join does it. Spark would move a semi join ahead of the
+    aggregate that made ``votes``, and shuffle every sighting instead of every vote.
+    """
+    return merge_join(votes, duties(committees), DUTY_KEY, "inner")
 
 
 def _member_votes(votes: DataFrame, committees: DataFrame, distance: str) -> DataFrame:
     # The distance is an aggregate of its own, so readers that skip the checkpoints skip the sort.
     nearest = F.min(F.struct(distance, *CHECKPOINTS))
-    distinct = per_slot(
-        votes,
-        [VOTER, "block_root"],
-        F.min(distance).alias(distance),
-        *(nearest[name].alias(name) for name in CHECKPOINTS),
+    distinct = votes.groupBy(*network_last([*DUTY_KEY, "block_root"])).agg(
+        F.min(distance).alias(distance), *(nearest[name].alias(name) for name in CHECKPOINTS)
     )
     return by_members(distinct, committees)
 

@@ -32,9 +32,9 @@ def trace_roots(nodes: DataFrame, chunk: int = CHUNK) -> DataFrame:
     paths = _paths_within_chunks(nodes.select("id", "parent"), chunk)
     if _any_open(paths):
         entered = paths.where(F.col("exit").isNotNull()).select(F.col("exit").alias("id"))
-        portals = materialize(paths.join(entered.distinct(), "id", "left_semi"), "portals")
+        portals = materialize(paths.join(entered.distinct(), "id", "left_semi"))
         while _any_open(portals):
-            portals = materialize(_extend(portals, portals), "portals")
+            portals = materialize(_extend(portals, portals))
         paths = _extend(paths, portals)
     return paths.select("id", F.col("top").alias("root"), F.col("steps").alias("depth"))
 
@@ -69,7 +69,7 @@ def _paths_within_chunks(nodes: DataFrame, chunk: int) -> DataFrame:
         return {"top": columns["id"][top], "steps": steps, "exit": columns["parent"][top]}
 
     paths = _per_chunk(nodes, chunk, climb, ["top", "steps", "exit"])
-    return materialize(paths.withColumn("exit", F.nullif("exit", F.lit(_NO_PARENT))), "paths")
+    return materialize(paths.withColumn("exit", F.nullif("exit", F.lit(_NO_PARENT))))
 
 
 def _per_chunk(
@@ -116,12 +116,12 @@ def _inflow_at_portals(paths: DataFrame) -> DataFrame:
         return leaving.groupBy(F.col("exit").alias("id")).agg(F.sum(amount).alias(name))
 
     portals = paths.select("id", "exit").join(passed_up(paths, "weight", "inflow"), "id")
-    portals = materialize(portals, "portals")
+    portals = materialize(portals)
     while _any_open(portals):
         doubled = (
             _with_onward(portals, portals)
             .join(passed_up(portals, "inflow", "farther"), "id", "left")
             .withColumn("inflow", F.col("inflow") + F.coalesce("farther", F.lit(0)))
         )
-        portals = materialize(doubled.select("id", "onward.exit", "inflow"), "portals")
+        portals = materialize(doubled.select("id", "onward.exit", "inflow"))
     return portals.select("id", "inflow")

@@ -9,20 +9,35 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from slotlake.columns import SLOT_CLOCK, SLOT_KEY, UPDATED
+from slotlake.columns import NETWORK, SLOT_CLOCK, SLOT_KEY, UPDATED
+from slotlake.functions.picks import first_known
+
+
+def network_last(key: Sequence[Column | str]) -> list[Column | str]:
+    """The key in the order that sorts fastest.
+
+    Spark compares a prefix of the first column before it looks at whole rows, and the network is
+    the same for nearly all of them.
+    """
+    return sorted(key, key=lambda column: isinstance(column, str) and column == NETWORK)
 
 
 def per_slot(rows: DataFrame, key: Sequence[Column | str], *aggregates: Column) -> DataFrame:
     """Aggregate by network, slot and ``key``, carrying the slot's times and epoch along."""
     clock = [F.expr(f"min({name}) AS {name}") for name in SLOT_CLOCK]
-    return rows.groupBy(*SLOT_KEY, *key).agg(*clock, *aggregates)
+    return rows.groupBy(*network_last([*SLOT_KEY, *key])).agg(*clock, *aggregates)
 
 
 def lowest_per_slot(
-    rows: DataFrame, key: Sequence[str], order: Sequence[str], *aggregates: Column
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], details: Sequence[str] = ()
 ) -> DataFrame:
-    """Like :func:`per_slot`, with the ``order`` columns of the row that is lowest in them."""
-    lowest = per_slot(rows, key, F.min(F.struct(*order)).alias("_lowest"), *aggregates)
+    """Like :func:`per_slot`, with the ``order`` columns of the row that is lowest in them.
+
+    Each of ``details`` comes from the lowest row in which it is not null.
+    """
+    placed = rows.withColumn("_order", F.struct(*order))
+    known = [first_known(name, "_order") for name in details]
+    lowest = per_slot(placed, key, F.min("_order").alias("_lowest"), *known)
     return lowest.select("*", "_lowest.*").drop("_lowest")
 
 
@@ -30,7 +45,7 @@ def top_rows(
     rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], count: int, rank: str
 ) -> DataFrame:
     """The first ``count`` rows of each key, numbered from 1 in the column ``rank``."""
-    place = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
+    place = F.row_number().over(Window.partitionBy(*network_last(key)).orderBy(*order))
     return rows.withColumn(rank, place).where(F.col(rank) <= count)
 
 

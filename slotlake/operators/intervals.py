@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slotlake.columns import NETWORK, UPDATED
+from slotlake.functions.clock import floor_to
 from slotlake.operators.grouping import stack
+from slotlake.operators.joins import merge_join
 from slotlake.operators.scans import running
 
 PER_TABLE = (NETWORK, "table_name")
@@ -12,10 +14,10 @@ PER_TABLE = (NETWORK, "table_name")
 
 def current_ranges(ledger: DataFrame) -> DataFrame:
     """The newest version of each range (ties: the longest), with its ``end_position``."""
-    newest = F.max(F.struct(UPDATED, "interval_size"))["interval_size"]
+    newest = F.max(F.struct(UPDATED, "interval_size"))
     return (
-        ledger.groupBy(*PER_TABLE, "start_position")
-        .agg(newest.alias("interval_size"))
+        ledger.groupBy("start_position", *PER_TABLE)
+        .agg(newest["interval_size"].alias("interval_size"), newest[UPDATED].alias(UPDATED))
         .withColumn("end_position", F.col("start_position") + F.col("interval_size"))
     )
 
@@ -90,6 +92,22 @@ def uncovered(points: DataFrame, ledger: DataFrame, table_name: str) -> DataFram
     return swept.where(F.col("end_position").isNull() & beyond).drop("end_position")
 
 
+def within_ranges(points: DataFrame, ledger: DataFrame, cell: int = 512) -> DataFrame:
+    """Each point beside every range of its network and table that holds its ``position``.
+
+    Ranges are listed under each ``cell`` of positions that they touch, which makes this an
+    equi-join in which a point meets only the ranges around it.
+    """
+    cells = F.sequence(floor_to("start_position", cell), "end_position", F.lit(cell))
+    ranges = _usable_ranges(ledger).withColumn("_cell", F.explode(cells))
+    placed = points.withColumn("_cell", floor_to("position", cell))
+    return (
+        merge_join(placed, ranges, ["_cell", *PER_TABLE], "inner")
+        .where(F.col("position").between(F.col("start_position"), F.col("end_position")))
+        .drop("_cell")
+    )
+
+
 def _usable_ranges(ledger: DataFrame) -> DataFrame:
     return current_ranges(ledger).where(F.col("interval_size") >= 0)
 

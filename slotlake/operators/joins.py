@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slotlake.columns import NETWORK
+from slotlake.operators.grouping import network_last
 
 SALTS = 8
 
@@ -21,6 +22,7 @@ def lookup(
     on: Sequence[str],
     spread_by: Sequence[str],
     how: str = "left",
+    salts: int = SALTS,
 ) -> DataFrame:
     """Join to a table that has one row per key but grows with the data.
 
@@ -28,9 +30,9 @@ def lookup(
     That also gives both sides a shuffle of their own, which is what adaptive execution needs to
     split a partition that is still too large, or to broadcast a dimension that proves small.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(SALTS)))
-    repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return salted.join(repeated, [*on, "_salt"], how).drop("_salt")
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(salts)))
+    repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return salted.join(repeated, [*network_last(on), "_salt"], how).drop("_salt")
 
 
 def merge_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
@@ -39,4 +41,4 @@ def merge_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -
     Spark estimates an exploded list at the size of the file it came from, and would otherwise
     broadcast a side that is hundreds of times larger.
     """
-    return left.join(right.hint("merge"), list(on), how)
+    return left.join(right.hint("merge"), network_last(on), how)

@@ -5,24 +5,24 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slotlake.operators.joins import lookup
 from slotlake.operators.scans import running
 
 
 def exact_percentiles(
     rows: DataFrame, group: Sequence[str], value: str, percents: Mapping[str, int]
 ) -> DataFrame:
-    """Per group, ``row_count`` and a column for each entry of ``percents``.
+    """Per group, a column for each entry of ``percents``.
 
     The p-th percentile of n values is the one at ascending rank ``n * p / 100``, rounded up. It
     is read off a running count over the histogram of the values.
     """
     histogram = rows.groupBy(*group, value).agg(F.count("*").alias("_count"))
-    sizes = histogram.groupBy(*group).agg(F.sum("_count").alias("row_count"))
-    counted = running(histogram, F.sum, F.col("_count"), "_below", group=group, position=value)
+    counted = running(
+        histogram, F.sum, F.col("_count"), "_below", group=group, position=value, overall="_all"
+    )
     rank = F.coalesce("_below", F.lit(0)) + F.col("_count")
     picks = [
-        F.min(F.when(rank * 100 >= F.col("row_count") * percent, F.col(value))).alias(name)
+        F.min(F.when(rank * 100 >= F.col("_all") * percent, F.col(value))).alias(name)
         for name, percent in percents.items()
     ]
-    return lookup(counted, sizes, group, [value]).groupBy(*group, "row_count").agg(*picks)
+    return counted.groupBy(*group).agg(*picks)

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slotlake.functions.clock import floor_to
-from slotlake.operators.grouping import stack
+from slotlake.operators.grouping import network_last, stack
 from slotlake.session import materialize
 
 STRETCH = 65_536
@@ -28,31 +28,38 @@ def running(
     group: Sequence[str],
     position: str,
     ties: Sequence[Column | str] = (),
+    overall: str | None = None,
     stretch: int = STRETCH,
 ) -> DataFrame:
     """Add ``name``: ``fold`` of ``value`` over the group's earlier rows, null for the first.
 
-    ``fold`` is ``sum``, ``min`` or ``max``. Rows are ordered by the integer ``position``, then by
-    ``ties``. Aggregate first so that few rows share a position: a task then holds a small
-    multiple of ``stretch`` rows of a group, however large the group is.
+    ``fold`` is ``sum``, ``min`` or ``max``; ``overall`` names a column for it over the whole
+    group. Rows are ordered by the integer ``position``, then by ``ties``. Aggregate first so that
+    few rows share a position: a task then holds a small multiple of ``stretch`` rows of a group,
+    however large the group is.
     """
     placed = rows.withColumns({"_stretch": floor_to(position, stretch), "_value": value})
-
-    def over_earlier(partition: Sequence[str], *order: Column | str) -> Column:
-        window = Window.partitionBy(*partition).orderBy(*order)
-        return fold("_value").over(window.rowsBetween(Window.unboundedPreceding, -1))
-
-    carried_in = (
-        placed.groupBy(*group, "_stretch")
-        .agg(fold("_value").alias("_value"))
-        .withColumns({"_value": over_earlier(group, "_stretch"), "_carried": F.lit(True)})
+    in_group = Window.partitionBy(*network_last(group))
+    in_stretch = Window.partitionBy(*network_last([*group, "_stretch"])).orderBy(
+        F.desc_nulls_last("_carried"), position, *ties
     )
-    total = over_earlier([*group, "_stretch"], F.desc_nulls_last("_carried"), position, *ties)
+    earlier = (Window.unboundedPreceding, -1)
+
+    # One extra row leads each stretch and carries in what the other stretches add up to.
+    carried = {
+        "_value": fold("_value").over(in_group.orderBy("_stretch").rowsBetween(*earlier)),
+        "_overall": fold("_value").over(in_group),
+        "_carried": F.lit(True),
+    }
+    stretches = placed.groupBy(*group, "_stretch").agg(fold("_value").alias("_value"))
+    added = {name: fold("_value").over(in_stretch.rowsBetween(*earlier))}
+    if overall:
+        added[overall] = F.first("_overall").over(in_stretch.rowsBetween(*earlier))
     return (
-        stack(placed, carried_in)
-        .withColumn(name, total)
+        stack(placed, stretches.withColumns(carried))
+        .withColumns(added)
         .where(F.col("_carried").isNull())
-        .drop("_stretch", "_value", "_carried")
+        .drop("_stretch", *carried)
     )
 
 
@@ -87,7 +94,7 @@ def with_ordered_ids(rows: DataFrame, order: Sequence[Column | str], name: str)
     ``order`` must leave no ties, so that a retried task hands out the same ids.
     """
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    return materialize(ordered.withColumn(name, F.monotonically_increasing_id()), "ordered")
+    return materialize(ordered.withColumn(name, F.monotonically_increasing_id()))
 
 
 def numbered(

@@ -39,7 +39,7 @@ def repair_first_seen(sources: Sources, warehouse: Warehouse, late: DataFrame) -
     differs = F.struct(*BLOCK_ORDER) != F.struct(*(f"stored.{name}" for name in BLOCK_ORDER))
     change = _change(new="added", altered="corrected", if_altered=differs)
     # Stored before the write, which removes the files that the comparison reads.
-    changes = materialize(compared.select(*BLOCK_FIRST_SEEN.columns, change), "repair")
+    changes = materialize(compared.select(*BLOCK_FIRST_SEEN.columns, change))
     warehouse.store(BLOCK_FIRST_SEEN).replace_slots(changes)
     return _with_changes(warehouse, BLOCK_FIRST_SEEN, changes)
 
@@ -56,7 +56,7 @@ def merge_account_accesses(warehouse: Warehouse, accesses: DataFrame) -> DataFra
     later = F.col("last_block_number") > F.col("stored.last_block_number")
     change = _change(new="inserted", altered="updated", if_altered=earlier | later)
     moved = compared.select(*ACCOUNT_LIFETIME.columns, change).where(F.col("change") != UNCHANGED)
-    changes = materialize(moved, "merge")
+    changes = materialize(moved)
     warehouse.store(ACCOUNT_LIFETIME).write(changes)
     return _with_changes(warehouse, ACCOUNT_LIFETIME, changes)
 

@@ -15,12 +15,20 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from slotlake.columns import Columns, ddl
+from slotlake.storage.files import Folder, escape_glob
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 CONCURRENT_JOBS = 8
 
+STARTUP_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # A refresh of all tables uses over a thousand generated classes, and the next one the same.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+}
+
 SQL_DEFAULTS = {
     # Parquet keeps no usable min/max for the legacy INT96 type, so time filters would skip nothing.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
@@ -34,8 +42,7 @@ def create_session(master: str | None = None, settings: dict | None = None) -> S
     builder = SparkSession.builder.appName("slotlake")
     if master:
         builder = builder.master(master)
-    fixed = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
-    spark = builder.config(map=fixed | (settings or {})).getOrCreate()
+    spark = builder.config(map=STARTUP_SETTINGS | (settings or {})).getOrCreate()
     apply_defaults(spark)
     return spark
 
@@ -47,14 +54,17 @@ def apply_defaults(spark: SparkSession) -> None:
             spark.conf.set(name, value)
 
 
-def scratch_path(spark: SparkSession, label: str) -> str:
-    """A new, unused path in the folder that all executors share (``spark.checkpoint.dir``)."""
+def shared_folder(spark: SparkSession) -> Folder:
+    """The folder that all executors can reach, which the cluster names in its settings."""
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not shared:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-        shared = _single_machine_folder()
-    return f"{shared.rstrip('/')}/slotlake-{label}-{uuid.uuid4().hex}"
+    if not shared and not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
+    return Folder(spark, shared or _single_machine_folder())
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """A new path in the shared folder, for output whose place the caller left open."""
+    return (shared_folder(spark) / f"slotlake-{label}-{uuid.uuid4().hex}").path
 
 
 @functools.cache
@@ -64,12 +74,11 @@ def _single_machine_folder() -> str:
     return folder
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Cut lineage with a table in the shared folder, which outlives any executor."""
+def materialize(rows: DataFrame) -> DataFrame:
+    """Cut lineage with a table in the shared folder. It outlives any executor, but not Spark."""
     spark = rows.sparkSession
-    path = scratch_path(spark, label)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = shared_folder(spark).session_folder(rows.write.parquet)
+    return spark.read.schema(rows.schema).parquet(escape_glob(folder.path))
 
 
 @contextmanager

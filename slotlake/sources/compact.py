@@ -10,7 +10,6 @@ from slotlake.session import scratch_path
 from slotlake.sources.reader import Sources
 from slotlake.sources.schemas import ATTESTATION_SIGHTINGS
 from slotlake.storage.dataset import Dataset, Layout
-from slotlake.storage.files import Folder
 
 VOTE_SIGHTING_KEY = (
     NETWORK,
@@ -35,12 +34,16 @@ def source_compact(
 ) -> DataFrame:
     """Write a copy of the vote sightings with one row per sighting, by network and month.
 
-    The input is left as it is. Returns the key, delay and version of the rows that were kept.
+    The input is left as it is, and the copy can take its place in a source folder. Returns the
+    key, delay and version of the rows that were kept.
     """
-    table = ATTESTATION_SIGHTINGS
-    kept = current_vote_sightings(Sources(spark, source_dir).table(table))
+    table, sources = ATTESTATION_SIGHTINGS, Sources(spark, source_dir)
+    compacted = Sources(spark, output_dir or scratch_path(spark, "compacted"))
+    if compacted.folder.is_same_as(sources.folder):
+        raise ValueError("the compacted copy must not be written over its input")
+    kept = current_vote_sightings(sources.table(table))
     dataset = Dataset(
-        Folder(spark, output_dir or scratch_path(spark, "compacted")) / table.name,
+        compacted.location(table),
         {"slot_month": "string", **table.columns},
         Layout(split_by=(NETWORK, "slot_month"), sort_by=("slot", VOTER)),
     )

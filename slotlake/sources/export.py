@@ -31,7 +31,7 @@ def export_table(
     dataset = Dataset(
         output / table.name,
         {"dataset": "string", **table.columns},
-        Layout(split_by=("dataset",), sort_by=(column,)),
+        Layout(split_by=("dataset",), few_folders=True),
     )
     dataset.replace_all(rows.withColumn("dataset", F.col(FEED)))
     return dataset.read().drop("dataset")

@@ -9,6 +9,7 @@ from slotlake.columns import FEED, NETWORK
 from slotlake.functions.clock import HOUR, floor_to
 from slotlake.operators.grouping import stack
 from slotlake.scope import Range, Scope
+from slotlake.session import literal_rows
 from slotlake.sources.feeds import Feeds
 from slotlake.sources.reader import Sources
 from slotlake.sources.schemas import SourceTable
@@ -48,8 +49,10 @@ def feed_extents(
     sources: Sources, tables: Iterable[SourceTable], per: int | None = None
 ) -> DataFrame:
     """The :func:`widest` extents of the tables' feeds, from a scan of three columns."""
-    ranged = [table for table in tables if table.axis]
-    return widest(stack(*(as_extents(sources.table(table), table) for table in ranged)), per)
+    rows = [as_extents(sources.table(table), table) for table in tables if table.axis]
+    if not rows:
+        return literal_rows(sources.spark, [], {NETWORK: "string", **EXTENT})
+    return widest(stack(*rows), per)
 
 
 def occupied_ranges(rows: DataFrame, position: Column) -> Scope:

@@ -34,13 +34,16 @@ def read_inventory_files(folder: Folder) -> DataFrame:
 def inventory_nodes(inventory: DataFrame) -> DataFrame:
     """One row per node, with its ``node_position`` in the document and defaults for gaps.
 
-    Attribute values become text: strings stay, and anything else is spelled as in JSON.
+    Attributes are sorted by key, and their values become text: strings stay, and anything else
+    is spelled as in JSON.
     """
     nodes = inventory.select(
         NETWORK, F.posexplode(_parsed()["nodes"]).alias("node_position", "name", "node")
     )
     no_names = F.array().cast("array<string>")
-    attributes = F.transform_values("node.attributes", lambda _, v: F.coalesce(v, F.lit("null")))
+    as_text = F.transform_values("node.attributes", lambda _, v: F.coalesce(v, F.lit("null")))
+    keys = F.array_sort(F.array_distinct(F.map_keys("node.attributes")))
+    attributes = F.map_from_arrays(keys, F.transform(keys, lambda key: as_text[key]))
     return nodes.select(
         NETWORK,
         "node_position",

@@ -5,7 +5,7 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from slotlake.columns import FEED, NETWORK, ddl
+from slotlake.columns import FEED, NETWORK, SLOT_KEY, ddl
 from slotlake.scope import EVERYTHING, Scope
 from slotlake.session import apply_defaults, in_parallel, literal_rows
 from slotlake.sources.feeds import Feeds
@@ -39,12 +39,19 @@ class Sources:
 
     def open(self, *tables: SourceTable) -> Self:
         """List and check several tables at once, so that a bad one stops a job before it starts."""
-        in_parallel(self.spark, self.table, tables)
+        in_parallel(self.spark, self.table, set(tables) - self._opened.keys())
         return self
 
     def read(self, feeds: Feeds, scope: Scope = EVERYTHING) -> DataFrame:
         """The rows of some feeds, for some networks and ranges. All three reach the scan."""
-        return self.table(feeds.table, scope).where(feeds.predicate())
+        rows, columns = self.table(feeds.table, scope).where(feeds.predicate()), feeds.table.columns
+        # Joins add this filter to some readers of a table. With it on all, they can share a scan.
+        return rows.where(" AND ".join(f"{c} IS NOT NULL" for c in SLOT_KEY if c in columns))
+
+    def read_all(self, *selections: Feeds) -> list[DataFrame]:
+        """One DataFrame for each selection, in the order given."""
+        self.open(*(feeds.table for feeds in selections))
+        return [self.read(feeds) for feeds in selections]
 
     def table(self, table: SourceTable, scope: Scope = EVERYTHING) -> DataFrame:
         if table not in self._opened:
@@ -70,7 +77,7 @@ class Sources:
             return literal_rows(self.spark, [], table.columns)
         self._require_columns(table)
         reader = self.spark.read.schema(ddl(table.columns))
-        return reader.parquet(escape_glob(self.location(table).path))
+        return reader.parquet(escape_glob(self.location(table).path)).selectExpr(*table.columns)
 
     def _require_columns(self, table: SourceTable) -> None:
         """Spark would read a missing column as nulls, and the tables built on it would be wrong."""

@@ -29,12 +29,16 @@ class Layout:
 
     Folders follow the text columns ``split_by`` and then, with an ``axis``, the ``period`` column:
     the row's position rounded down to a multiple of ``period_size``.
+
+    A write shuffles each folder's rows together, as every task would otherwise leave a small file
+    in every folder. With ``few_folders`` that cannot happen, and the shuffle is saved.
     """
 
     split_by: tuple[str, ...] = (NETWORK,)
     axis: Axis | None = None
     period_size: int = 1
     sort_by: tuple[str, ...] = ()
+    few_folders: bool = False
 
     @property
     def folder_columns(self) -> tuple[str, ...]:
@@ -147,6 +151,8 @@ class Dataset:
         """Bring each partition's rows together; adaptive execution splits the large ones."""
         typed = [f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self.columns.items()]
         placed = self._with_period(rows.selectExpr(*typed))
+        if self.layout.few_folders:
+            return placed
         return placed.hint("rebalance", *self.layout.folder_columns)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
@@ -170,7 +176,10 @@ class Dataset:
         return Range(values.get(NETWORK), start, start + self.layout.period_size - 1)
 
     def _stored_schema(self) -> str:
-        return ddl({**self.columns, PERIOD: "bigint"} if self.layout.axis else self.columns)
+        """Folder columns go last, where a stream that starts on an empty folder will find them."""
+        folders = self.layout.folder_columns
+        in_files = {name: kind for name, kind in self.columns.items() if name not in folders}
+        return ddl(in_files | {name: self.columns.get(name, "bigint") for name in folders})
 
     def _load(self, folders: Sequence[Folder]) -> DataFrame:
         if not folders:

@@ -1,11 +1,12 @@
 """The few file operations that DataFrame readers and writers lack.
 
 They go through Hadoop's file system classes, so they work on every path that Spark can read.
+The only folders that can be removed from here are ones that were given a fresh name here.
 """
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
@@ -28,6 +29,11 @@ class Folder:
     def exists(self) -> bool:
         return self._file_system().exists(self._hadoop_path(self.path))
 
+    def is_same_as(self, other: "Folder") -> bool:
+        """Whether both name one place, however their paths are spelled."""
+        mine, its = (f._file_system().makeQualified(f._hadoop_path(f.path)) for f in (self, other))
+        return mine.equals(its)
+
     def find(self, pattern: str) -> list[str]:
         """The paths that match a glob pattern, relative to this folder."""
         glob = self._hadoop_path(f"{escape_glob(self.path)}/{pattern}")
@@ -66,6 +72,13 @@ class Folder:
         yield folder
         self._file_system().delete(self._hadoop_path(folder.path), True)
 
+    def session_folder(self, fill: Callable[[str], None]) -> "Folder":
+        """A new, uniquely named subfolder that ``fill`` writes and that goes when Spark exits."""
+        folder = self / f"slotlake-{uuid.uuid4().hex}"
+        fill(folder.path)
+        self._file_system().deleteOnExit(self._hadoop_path(folder.path))
+        return folder
+
     def _java(self, class_name: str):
         return getattr(self.spark._jvm, class_name)
 

@@ -73,7 +73,7 @@ class Snapshot(Table):
     keep_if_empty: bool = False
 
     def open(self, folder: Folder) -> "SnapshotStore":
-        layout = Layout(sort_by=self.unique_by)
+        layout = Layout(sort_by=self.unique_by, few_folders=True)
         return SnapshotStore(self, Dataset(folder, self.columns | {UPDATED: "timestamp"}, layout))
 
 
@@ -91,7 +91,7 @@ class AccumulatedTable(Table):
 
     def open(self, folder: Folder) -> "AccumulatedStore":
         columns = {"layer": "string", **self.columns, **self.tie_breakers}
-        layout = Layout(split_by=("layer", NETWORK), sort_by=self.unique_by)
+        layout = Layout(split_by=("layer", NETWORK), sort_by=self.unique_by, few_folders=True)
         return AccumulatedStore(self, Dataset(folder, columns, layout))
 
 
@@ -170,7 +170,7 @@ class AccumulatedStore(Store):
 
     table: AccumulatedTable
 
-    MAX_DELTA_FILES = 512
+    MAX_DELTA_FILES = 4096
     SMALL_DELTA_BYTES = 128 * 1024 * 1024
 
     def read(self, scope: Scope = EVERYTHING) -> DataFrame:

@@ -17,6 +17,7 @@ from slotlake.models.access import (
     account_lifetimes,
     storage_accesses,
 )
+from slotlake.operators.grouping import network_last
 from slotlake.sources import feeds
 from slotlake.sources.reader import Sources
 from slotlake.storage.tables import AccumulatedTable
@@ -34,7 +35,7 @@ def storage_lifetimes(accesses: DataFrame) -> DataFrame:
 
 def _outermost(spans: DataFrame) -> DataFrame:
     first, last = F.min("first"), F.max("last")
-    return spans.groupBy(*STORAGE_KEY).agg(
+    return spans.groupBy(*network_last(STORAGE_KEY)).agg(
         first["block_number"].alias("first_block_number"),
         first["value"].alias("first_access_value"),
         last["block_number"].alias("last_block_number"),

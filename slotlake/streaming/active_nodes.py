@@ -27,7 +27,7 @@ def latest_reports(sightings: DataFrame) -> DataFrame:
     return sightings.groupBy(NETWORK, SENTRY).agg(
         F.max(SLOT_TIME).alias("newest_on_any_feed"),
         F.max(F.when(counts, F.col(SLOT_TIME))).alias("last_seen_date_time"),
-        *(F.max(F.when(counts, known(c, [SLOT_TIME]))).alias(c) for c in SENTRY_ATTRIBUTES),
+        *(F.max(F.when(counts, known(c, SLOT_TIME))).alias(c) for c in SENTRY_ATTRIBUTES),
     )
 
 
@@ -48,9 +48,10 @@ def stream_active_nodes(
     warehouse = Warehouse(spark, warehouse_dir)
 
     def publish(state: DataFrame) -> None:
-        with cached(state):
-            warehouse.store(ACTIVE_NODES).write(still_active(state))
+        # Spark cannot cache a stateful batch as it is: it fails to resolve its sort order.
+        with cached(state.repartition(NETWORK, SENTRY)) as reports:
+            warehouse.store(ACTIVE_NODES).write(still_active(reports))
 
-    reports = latest_reports(sightings)
-    await_all(start(reports, publish, warehouse, ACTIVE_NODES.name, pace, output_mode="complete"))
+    state = latest_reports(sightings)
+    await_all(start(state, publish, warehouse, ACTIVE_NODES.name, pace, output_mode="complete"))
     return warehouse.read(ACTIVE_NODES)

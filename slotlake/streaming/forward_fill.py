@@ -61,6 +61,8 @@ class ForwardFill:
         self.warehouse = warehouse
         self.models = models
         self.tables = [table for table in source_tables(*models) if table.axis]
+        if not self.tables:
+            raise ValueError("no feed is behind these tables, so nothing would ever trigger them")
 
     def run(self, pace: Pace = CATCH_UP) -> None:
         landing = self._start_landing(pace)

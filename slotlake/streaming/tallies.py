@@ -117,7 +117,7 @@ def _count_bids(
 
 
 def _vote_tallies(evidence: Dataset, scope: Scope) -> DataFrame:
-    rows = evidence.read(scope)
+    rows = evidence.read(scope).where(F.col("slot").isNotNull())
 
     def of_kind(kind: str) -> DataFrame:
         return rows.where(F.col("kind") == kind)
