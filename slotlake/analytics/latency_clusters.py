@@ -15,6 +15,7 @@ LAG_PERCENTILES = {"p50_lag_ms": 50, "p90_lag_ms": 90}
 CLUSTERS = 3
 
 _SEEDS = range(20)
+_TASKS = 8
 
 
 def speed_clusters(profiles: DataFrame, clusters: int = CLUSTERS) -> DataFrame:
@@ -27,7 +28,9 @@ def speed_clusters(profiles: DataFrame, clusters: int = CLUSTERS) -> DataFrame:
         return profiles.withColumn("cluster", F.lit(0))
     point = F.array(*(F.log1p(name) for name in LAG_PERCENTILES))
     points = profiles.withColumn("features", array_to_vector(point))
-    model = _fit(points, wanted)
+    # The seeded start depends on how rows are laid out, so the layout is made to follow the values.
+    fixed = points.repartition(_TASKS, *LAG_PERCENTILES).sortWithinPartitions(*LAG_PERCENTILES)
+    model = _fit(fixed, wanted)
     centres = [tuple(centre) for centre in model.clusterCenters()]
     speed_rank = F.array(*(F.lit(sorted(centres).index(centre)) for centre in centres))
     cluster = speed_rank[F.col("prediction")].alias("cluster")

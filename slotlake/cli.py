@@ -40,7 +40,8 @@ def run_build(spark: SparkSession, args: Arguments) -> DataFrame:
 def run_forward_fill(spark: SparkSession, args: Arguments) -> DataFrame:
     """Bring the tables up to date with new source files, once or continuously."""
     pace = Pace(every=args.every, max_files=args.max_files)
-    return warehouse_forward_fill(spark, args.sources, args.warehouse, pace, tables=args.tables)
+    options = {"tables": args.tables, "snapshot_seconds": args.snapshot_seconds}
+    return warehouse_forward_fill(spark, args.sources, args.warehouse, pace, **options)
 
 
 def run_refresh(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -113,6 +114,7 @@ def parser() -> argparse.ArgumentParser:
     table_choice(sub, "--tables", nargs="+", help="only these and what they depend on")
     sub.add_argument("--every", help='keep running, with a batch every "30 seconds" or so')
     sub.add_argument("--max-files", type=int, help="source files per batch")
+    sub.add_argument("--snapshot-seconds", type=int, default=0, help="least time between snapshots")
 
     sub = command("refresh", run_refresh, "sources", "warehouse")
     table_choice(sub, "table")

@@ -3,6 +3,13 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from slotlake.columns import SLOT_CLOCK
+
+
+def slot_clock() -> list[Column]:
+    """A slot's times and epoch. They are picked, not grouped by, so that a slot stays one row."""
+    return [F.expr(f"min({name}) AS {name}") for name in SLOT_CLOCK]
+
 
 def known(column: str, order: str) -> Column:
     """The value behind its place in ``order``, or null so that ``min`` and ``max`` skip the row."""

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from slotlake.columns import CHECKPOINTS, DELAY, SENTRY, SLOT, SLOT_KEY, VOTER
 from slotlake.functions.clock import SLOT_MILLIS
 from slotlake.models.model import Model, refresh
-from slotlake.operators.grouping import network_last, per_slot
+from slotlake.operators.grouping import per_slot, sorted_aggregate
 from slotlake.operators.joins import merge_join
 from slotlake.sources import feeds
 from slotlake.storage.tables import DAILY, HOURLY, SlotTable
@@ -83,8 +83,11 @@ def by_members(votes: DataFrame, committees: DataFrame) -> DataFrame:
 def _member_votes(votes: DataFrame, committees: DataFrame, distance: str) -> DataFrame:
     # The distance is an aggregate of its own, so readers that skip the checkpoints skip the sort.
     nearest = F.min(F.struct(distance, *CHECKPOINTS))
-    distinct = votes.groupBy(*network_last([*DUTY_KEY, "block_root"])).agg(
-        F.min(distance).alias(distance), *(nearest[name].alias(name) for name in CHECKPOINTS)
+    distinct = sorted_aggregate(
+        votes,
+        [*DUTY_KEY, "block_root"],
+        F.min(distance).alias(distance),
+        *(nearest[name].alias(name) for name in CHECKPOINTS),
     )
     return by_members(distinct, committees)
 

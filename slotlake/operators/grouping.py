@@ -9,8 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from slotlake.columns import NETWORK, SLOT_CLOCK, SLOT_KEY, UPDATED
-from slotlake.functions.picks import first_known
+from slotlake.columns import NETWORK, SLOT_KEY, UPDATED, VOTER
+from slotlake.functions.picks import first_known, slot_clock
 
 
 def network_last(key: Sequence[Column | str]) -> list[Column | str]:
@@ -22,10 +22,19 @@ def network_last(key: Sequence[Column | str]) -> list[Column | str]:
     return sorted(key, key=lambda column: isinstance(column, str) and column == NETWORK)
 
 
+def sorted_aggregate(rows: DataFrame, key: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Aggregate text or structs by key, which Spark does by sorting.
+
+    A slot has tens of thousands of votes, so for those the prefix holds slot and voter together.
+    """
+    per_vote = {"slot", VOTER} <= set(key)
+    prefix = [F.expr(f"shiftleft(slot, 32) ^ {VOTER} AS _prefix")] if per_vote else []
+    return rows.groupBy(*prefix, *network_last(key)).agg(*aggregates).drop("_prefix")
+
+
 def per_slot(rows: DataFrame, key: Sequence[Column | str], *aggregates: Column) -> DataFrame:
     """Aggregate by network, slot and ``key``, carrying the slot's times and epoch along."""
-    clock = [F.expr(f"min({name}) AS {name}") for name in SLOT_CLOCK]
-    return rows.groupBy(*network_last([*SLOT_KEY, *key])).agg(*clock, *aggregates)
+    return rows.groupBy(*network_last([*SLOT_KEY, *key])).agg(*slot_clock(), *aggregates)
 
 
 def lowest_per_slot(
@@ -36,8 +45,8 @@ def lowest_per_slot(
     Each of ``details`` comes from the lowest row in which it is not null.
     """
     placed = rows.withColumn("_order", F.struct(*order))
-    known = [first_known(name, "_order") for name in details]
-    lowest = per_slot(placed, key, F.min("_order").alias("_lowest"), *known)
+    picks = [F.min("_order").alias("_lowest"), *(first_known(name, "_order") for name in details)]
+    lowest = sorted_aggregate(placed, [*SLOT_KEY, *key], *slot_clock(), *picks)
     return lowest.select("*", "_lowest.*").drop("_lowest")
 
 

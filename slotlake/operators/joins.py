@@ -38,7 +38,7 @@ def lookup(
 def merge_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     """Join two large sides by sorting them.
 
-    Spark estimates an exploded list at the size of the file it came from, and would otherwise
-    broadcast a side that is hundreds of times larger.
+    Spark estimates an exploded list at the size of the file it came from. A session that
+    broadcasts on estimates would otherwise send out a side that is hundreds of times larger.
     """
     return left.join(right.hint("merge"), network_last(on), how)

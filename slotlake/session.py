@@ -29,11 +29,20 @@ STARTUP_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "4000",
 }
 
-SQL_DEFAULTS = {
-    # Parquet keeps no usable min/max for the legacy INT96 type, so time filters would skip nothing.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Telemetry compresses a hundredfold, so even a small file is worth several tasks.
+# Parquet keeps no usable min/max for the legacy INT96 type, so time filters would skip nothing.
+SKIPPABLE_TIMESTAMPS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
+# Telemetry compresses a hundredfold, so a file's size says little about its rows. With these, a
+# side of a join is broadcast only after adaptive execution has measured it.
+MEASURED_BROADCASTS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "32m",
+}
+
+# For the same reason, even the small inputs of a single machine are worth all of its cores.
+SMALL_TASKS = {
     "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
 }
 
 
@@ -48,16 +57,18 @@ def create_session(master: str | None = None, settings: dict | None = None) -> S
 
 
 def apply_defaults(spark: SparkSession) -> None:
-    """Set the SQL options that suit this data, except those that the session already sets."""
-    for name, value in SQL_DEFAULTS.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
+    """Set the SQL options that suit this data, except where the session has made its own choice."""
+    groups = [SKIPPABLE_TIMESTAMPS, MEASURED_BROADCASTS, SMALL_TASKS if _is_local(spark) else {}]
+    for settings in groups:
+        if all(spark.conf.get(name, None) is None for name in settings):
+            for name, value in settings.items():
+                spark.conf.set(name, value)
 
 
 def shared_folder(spark: SparkSession) -> Folder:
     """The folder that all executors can reach, which the cluster names in its settings."""
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not shared and not spark.sparkContext.master.startswith("local"):
+    if not shared and not _is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
     return Folder(spark, shared or _single_machine_folder())
 
@@ -67,6 +78,10 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return (shared_folder(spark) / f"slotlake-{label}-{uuid.uuid4().hex}").path
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 @functools.cache
 def _single_machine_folder() -> str:
     folder = tempfile.mkdtemp(prefix="slotlake-")

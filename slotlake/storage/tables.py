@@ -73,7 +73,7 @@ class Snapshot(Table):
     keep_if_empty: bool = False
 
     def open(self, folder: Folder) -> "SnapshotStore":
-        layout = Layout(sort_by=self.unique_by, few_folders=True)
+        layout = Layout(sort_by=self.unique_by)
         return SnapshotStore(self, Dataset(folder, self.columns | {UPDATED: "timestamp"}, layout))
 
 
@@ -170,7 +170,7 @@ class AccumulatedStore(Store):
 
     table: AccumulatedTable
 
-    MAX_DELTA_FILES = 4096
+    MAX_DELTA_FILES = 512
     SMALL_DELTA_BYTES = 128 * 1024 * 1024
 
     def read(self, scope: Scope = EVERYTHING) -> DataFrame:
@@ -183,9 +183,11 @@ class AccumulatedStore(Store):
     def write(self, rows: DataFrame, scope: Scope = EVERYTHING, run_at: datetime | None = None):
         """Fold in rows that are already unique by key. No stored row is touched to do so."""
         self.dataset.recover()
-        layer = "delta" if self.dataset.partitions() else "base"
-        self.dataset.append(rows.withColumn("layer", F.lit(layer)))
-        if layer == "delta" and self._delta_has_grown():
+        if not self.dataset.partitions():
+            self.dataset.append(rows.withColumn("layer", F.lit("base")))
+            return
+        self.dataset.append(rows.hint("rebalance", NETWORK).withColumn("layer", F.lit("delta")))
+        if self._delta_has_grown():
             self.compact()
 
     def compact(self) -> None:

@@ -9,6 +9,7 @@ repeated row twice, so a batch that lands twice after a stop changes nothing.
 import logging
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
+from dataclasses import replace
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +28,7 @@ from slotlake.scope import NOTHING, Range, Scope
 from slotlake.session import cached, in_parallel
 from slotlake.sources.extents import EXTENT, RANGES_PER_FILTER, FeedRanges, as_extents, widest
 from slotlake.sources.reader import Sources, StoredSources
-from slotlake.sources.schemas import PROGRESS_LEDGER
+from slotlake.sources.schemas import FEED_TABLES, PROGRESS_LEDGER
 from slotlake.storage.tables import AccumulatedTable
 from slotlake.storage.warehouse import Warehouse
 from slotlake.streaming.runner import CATCH_UP, Pace, await_all, start
@@ -54,52 +55,67 @@ def stale_ranges(model: Model, arrived: FeedRanges) -> Scope:
 
 
 class ForwardFill:
-    """``models`` must be in build order."""
+    """The streams behind some ``models``, which must be in build order.
 
-    def __init__(self, raw: Sources, warehouse: Warehouse, models: Sequence[Model]):
+    A snapshot rereads whole tables. With ``snapshot_seconds``, it is only taken again once the
+    chain has moved on by that long, so that it does not hold up every batch.
+    """
+
+    def __init__(
+        self, raw: Sources, warehouse: Warehouse, models: Sequence[Model], snapshot_seconds: int = 0
+    ):
         self.raw = raw
         self.warehouse = warehouse
         self.models = models
+        self.snapshot_seconds = snapshot_seconds
         self.tables = [table for table in source_tables(*models) if table.axis]
         if not self.tables:
             raise ValueError("no feed is behind these tables, so nothing would ever trigger them")
 
     def run(self, pace: Pace = CATCH_UP) -> None:
-        landing = self._start_landing(pace)
-        if not pace.every:
-            await_all(*landing)
+        """Land the whole backlog first, so that no table is computed from a part of it."""
+        await_all(*self._start_landing(replace(pace, every=None)))
+        landing = self._start_landing(pace) if pace.every else []
         await_all(*landing, self._start_refreshing(pace))
 
     def advance(self, arrivals: DataFrame) -> None:
         """Bring every table up to date with a batch of landed rows, given as extents."""
-        warehouse, run_at = self.warehouse, datetime.now(timezone.utc)
+        known = self.warehouse.read(FEED_EXTENTS)
         with cached(widest(arrivals, per=HOUR)) as hours:
-            arrived = FeedRanges(hours)
-            warehouse.store(FEED_EXTENTS).write(widest(hours))
-        extents = warehouse.read(FEED_EXTENTS)
-        span = slot_time_span(FeedRanges(extents), self.models)
-        settled, covered = self._settled(extents), warehouse.ledger.coverage()
-        sources = StoredSources(self.raw, warehouse)
+            self._update_tables(FeedRanges(hours), before=known, now=widest(stack(known, hours)))
+            # Written last, so that a batch replayed after a stop finds the same work to do.
+            self.warehouse.store(FEED_EXTENTS).write(widest(hours))
+        ledger_files, _ = self.warehouse.ledger.dataset.folder.size()
+        if ledger_files > MAX_LEDGER_FILES:
+            self.warehouse.ledger.consolidate()
+
+    def _update_tables(self, arrived: FeedRanges, before: DataFrame, now: DataFrame) -> None:
+        warehouse, run_at = self.warehouse, datetime.now(timezone.utc)
+        sources, covered = StoredSources(self.raw, warehouse), warehouse.ledger.coverage()
+        was_settled, settled = self._settled(before), self._settled(now)
+        span = slot_time_span(FeedRanges(now), self.models)
 
         def update(model: Model) -> None:
             stale, done = stale_ranges(model, arrived), covered[model.name]
             if not model.table.axis:
-                # Lists without a position, such as the inventory, change unannounced.
-                unwatched = any(not feeds.table.axis for feeds in model.feeds)
-                if stale or unwatched or not done:
+                if not done or self._is_outdated(model, stale, span - done):
                     take_snapshot(model, sources, warehouse, span - done, run_at)
                 return
-            new = settled[model.name] - done
-            if due := new | (stale.bridged(RANGES_PER_FILTER) & done):
+            # A full build may have stored slots before they settled; those are not final either.
+            ready, final = settled[model.name], was_settled[model.name] & done
+            if due := (ready - final) | (ready & stale.bridged(RANGES_PER_FILTER)):
                 rows = model.compute(sources, due, stored=warehouse, horizon=RELAY_HORIZON)
                 warehouse.store(model.table).write(rows, due, run_at)
-                warehouse.ledger.record(model.name, new)
+                warehouse.ledger.record(model.name, ready - done)
                 log.info("stored %s for %s", model.name, due)
 
         in_parallel(warehouse.spark, update, self.models, after=lambda model: model.upstream)
-        ledger_files, _ = warehouse.ledger.dataset.folder.size()
-        if ledger_files > MAX_LEDGER_FILES:
-            warehouse.ledger.consolidate()
+
+    def _is_outdated(self, snapshot: Model, stale: Scope, behind: Scope) -> bool:
+        # Lists without a position, such as the inventory, change unannounced.
+        unwatched = any(not feeds.table.axis for feeds in snapshot.feeds)
+        waited = max((span.end - span.start for span in behind), default=0)
+        return bool(stale or unwatched) and waited >= self.snapshot_seconds
 
     def _start_landing(self, pace: Pace) -> list[StreamingQuery]:
         stored = StoredSources(self.raw, self.warehouse)
@@ -112,8 +128,9 @@ class ForwardFill:
         ]
 
     def _start_refreshing(self, pace: Pace) -> StreamingQuery:
+        """Watch all source tables, so that the checkpoint stays valid when models are added."""
         stored = StoredSources(self.raw, self.warehouse)
-        landed = stack(*(as_extents(stored.stream(table), table) for table in self.tables))
+        landed = stack(*(as_extents(stored.stream(table), table) for table in FEED_TABLES))
         return start(landed, self.advance, self.warehouse, "forward_fill", pace)
 
     def _settled(self, extents: DataFrame) -> dict[str, Scope]:
@@ -131,6 +148,7 @@ def warehouse_forward_fill(
     pace: Pace = CATCH_UP,
     *,
     tables: Iterable[str] | None = None,
+    snapshot_seconds: int = 0,
 ) -> DataFrame:
     """Keep all 40 tables current, each only as far as its inputs have settled.
 
@@ -141,7 +159,7 @@ def warehouse_forward_fill(
     """
     raw, warehouse = Sources(spark, source_dir), Warehouse(spark, warehouse_dir)
     models = build_order(tables)
-    ForwardFill(raw, warehouse, models).run(pace)
+    ForwardFill(raw, warehouse, models, snapshot_seconds).run(pace)
 
     ledger = warehouse.ledger.read()
     has_earlier = raw.location(PROGRESS_LEDGER).exists()

@@ -8,6 +8,7 @@ import pytest
 from slotlake.columns import SENTRY
 from slotlake.models import auctions, blocks, ownership, propagation
 from slotlake.models.catalog import build_order
+from slotlake.plans.build import build
 from slotlake.scope import Scope
 from slotlake.sources import feeds
 from slotlake.sources.reader import Sources
@@ -175,6 +176,28 @@ def test_forward_fill_waits_for_the_slowest_input_and_survives_a_stop(spark, tel
     assert data_files(warehouse.folder.path) == before
 
 
+def test_forward_fill_takes_over_from_a_build_and_takes_on_tables(spark, telemetry, warehouse):
+    counts, active = auctions.RELAY_BID_COUNT, propagation.ACTIVE_SENTRIES
+
+    def fill(*models):
+        sources = Sources(spark, telemetry.deliver())
+        ForwardFill(sources, warehouse, models, snapshot_seconds=60).run()
+
+    for slot in (4, 5, 7):
+        telemetry.add(feeds.RELAY_BID, slot, value=1)
+    build(Sources(spark, telemetry.deliver()), warehouse, [counts])
+    telemetry.add(feeds.RELAY_BID, 7, value=2)
+    fill(counts)
+    assert rows_of(warehouse.read(counts.table), "slot", "bid_total") == [(4, 1), (5, 1), (7, 1)]
+
+    telemetry.add(feeds.RELAY_BID, 900)
+    for slot, listed in [(900, 1), (904, 1), (905, 3)]:
+        telemetry.add(feeds.API_BLOCK, slot, sentry=str(slot))
+        fill(counts, active)
+        assert warehouse.read(active.table).count() == listed
+    assert rows_of(warehouse.read(counts.table), "slot", "bid_total") == [(4, 1), (5, 1), (7, 2)]
+
+
 def test_a_continuous_forward_fill_picks_up_files_as_they_appear(spark, telemetry, warehouse):
     model = auctions.RELAY_BID_COUNT
     job = ForwardFill(Sources(spark, telemetry.deliver()), warehouse, [model])
