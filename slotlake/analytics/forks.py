@@ -92,8 +92,8 @@ def orphan_branches(spark: SparkSession, source_dir: str) -> DataFrame:
     """Group orphaned blocks into their losing branches, and measure each reorganization."""
     sources = Sources(spark, source_dir)
     blocks = distinct_blocks(sources.read(feeds.CHAIN_BLOCKS))
-    judged = with_finality(blocks, sources.read(feeds.FINALIZED_BLOCKS))
-    return with_trees(judged.where("decided AND NOT finalized")).select(
+    marked = with_finality(blocks, sources.read(feeds.FINALIZED_BLOCKS))
+    return with_trees(marked.where("decided AND NOT finalized")).select(
         *BLOCK_KEY,
         "slot",
         F.col("oldest.block_root").alias("branch_root"),

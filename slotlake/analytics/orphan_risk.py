@@ -56,8 +56,8 @@ def with_outcomes(blocks: DataFrame, finalized: DataFrame, test_from: Bound) ->
         .when(F.col(SLOT_TIME) < BY_SLOT_TIME.value(to_position(test_from)), "train")
         .otherwise("test")
     )
-    judged = with_finality(blocks.join(kept, list(BLOCK_KEY), "left"), finalized)
-    return judged.withColumns({"orphaned": orphaned, "split": split})
+    marked = with_finality(blocks.join(kept, list(BLOCK_KEY), "left"), finalized)
+    return marked.withColumns({"orphaned": orphaned, "split": split})
 
 
 def fit(training: DataFrame) -> LogisticRegressionModel:

@@ -1,10 +1,11 @@
+-- The blocks that the orphan risk model scores, with their labels.
 WITH finalized AS (
     SELECT * FROM beacon_blocks WHERE feed = 'canonical_beacon_block'
 ), blocks AS (
     SELECT meta_network_name, slot, block_root, min(slot_start_date_time) AS slot_start_date_time,
         min(propagation_slot_start_diff) AS first_seen_ms
     FROM block_sightings WHERE block_root <> '' GROUP BY ALL
-), judged AS (
+), labelled AS (
     SELECT *, (
         SELECT NOT bool_or(f.slot = blocks.slot AND f.block_root = blocks.block_root)
         FROM finalized f
@@ -17,4 +18,4 @@ SELECT meta_network_name, slot, block_root, first_seen_ms, orphaned, CASE
     WHEN slot_start_date_time < TIMESTAMPTZ '2025-01-01 00:00:00+00' THEN 'train'
     ELSE 'test'
 END AS split
-FROM judged
+FROM labelled

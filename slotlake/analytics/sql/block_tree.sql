@@ -1,3 +1,4 @@
+-- Each block with its parent, if that is known and has a lower slot.
 WITH blocks AS (
     SELECT meta_network_name, block_root, min(slot) AS slot, min(parent_root) AS parent_root,
         bool_or(feed = 'canonical_beacon_block') AS finalized

@@ -15,14 +15,15 @@ from slotlake.operators.intervals import merged_runs
 from slotlake.plans.backfill import backfill
 from slotlake.plans.build import stored_sizes, warehouse_build
 from slotlake.quality.acceptance import AcceptanceFailure, acceptance_run
-from slotlake.quality.assertions import PASSED, parse_assertions, run_assertions
-from slotlake.serving.filters import InvalidRequest
+from slotlake.quality.assertions import PASSED, load_assertions, run_assertions
 from slotlake.serving.listing import Request
 from slotlake.serving.requests import open_listing
 from slotlake.session import create_session
 from slotlake.sources.export import SIGHTING_TABLES, source_range_export
+from slotlake.sources.feeds import TABLE_OF_FEED
 from slotlake.sources.ingest import source_ingest
-from slotlake.sources.reader import SourceError, Sources
+from slotlake.sources.reader import Sources
+from slotlake.sources.single_feed import add_feed_files
 from slotlake.storage.warehouse import Warehouse
 from slotlake.streaming.forward_fill import warehouse_forward_fill
 from slotlake.streaming.runner import Pace
@@ -65,6 +66,12 @@ def run_ingest(spark: SparkSession, args: Arguments) -> DataFrame:
     return source_ingest(spark, args.sources, warehouse_dir=args.warehouse, network=args.network)
 
 
+def run_add_feed(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Add files that hold a single feed, under its own column names, to a source folder."""
+    added = add_feed_files(Sources(spark, args.sources), args.feed, args.files, args.network)
+    return added.groupBy("meta_network_name", "feed").count()
+
+
 def run_export(spark: SparkSession, args: Arguments) -> DataFrame:
     """Export a range of one network's source rows, one data set per feed."""
     chosen = {name: getattr(args, name) for name in ("tables", "network", "column", "start", "end")}
@@ -79,12 +86,12 @@ def run_list(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 def run_check(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Run a JSON file of assertions over the stored tables and the ledger."""
+    """Run a JSON or YAML file of assertions over the stored tables and the ledger."""
     warehouse = Warehouse(spark, args.warehouse)
     stores = {name: warehouse.store(model.table) for name, model in CATALOG.items()}
     tables = {name: store.read() for name, store in stores.items() if store.dataset.folder.exists()}
     tables["progress_ledger"] = warehouse.ledger.read()
-    return run_assertions(spark, tables, parse_assertions(args.assertions.read_text("utf-8")))
+    return run_assertions(spark, tables, load_assertions(args.assertions))
 
 
 def run_accept(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -130,6 +137,11 @@ def parser() -> argparse.ArgumentParser:
     sub = command("ingest", run_ingest, "sources", "warehouse")
     sub.add_argument("--network", help="relabel all rows to this network")
 
+    sub = command("add-feed", run_add_feed, "sources")
+    sub.add_argument("feed", choices=sorted(TABLE_OF_FEED), metavar="FEED")
+    sub.add_argument("files", nargs="+")
+    sub.add_argument("--network", help="relabel all rows to this network")
+
     sub = command("export", run_export, "sources", "output")
     sub.add_argument("--network", required=True)
     sub.add_argument("--tables", nargs="+", default=SIGHTING_TABLES)
@@ -158,7 +170,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         report = args.run(SparkSession.getActiveSession() or create_session(), args)
     except AcceptanceFailure as failure:
         report = failure.report
-    except (InvalidRequest, SourceError) as problem:
+    except ValueError as problem:
         print(f"error: {problem}", file=sys.stderr)
         return 2
     # A report has a row per table, feed or assertion, or is a single page.

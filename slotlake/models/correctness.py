@@ -97,7 +97,7 @@ def with_voted_block(
     )
 
 
-def judged_blocks(outcomes: DataFrame, proposer_duties: DataFrame) -> DataFrame:
+def known_blocks(outcomes: DataFrame, proposer_duties: DataFrame) -> DataFrame:
     """Canonical blocks, and orphans of the slots for which a duty was finalized."""
     assigned = proposer_duties.groupBy(*SLOT_KEY).agg(F.lit(True).alias("assigned"))
     status = F.col("status")
@@ -121,7 +121,7 @@ def finalized_duty_results(
     votes: DataFrame, committees: DataFrame, outcomes: DataFrame, proposer_duties: DataFrame
 ) -> DataFrame:
     voted = duty_votes(votes, committees, "inclusion_distance")
-    blocks = judged_blocks(outcomes, proposer_duties)
+    blocks = known_blocks(outcomes, proposer_duties)
     return with_duty_status(with_voted_block(voted, blocks, "status"))
 
 

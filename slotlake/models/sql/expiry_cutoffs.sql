@@ -1,3 +1,4 @@
+-- Each network's first block of its last 365 finalized days.
 SELECT meta_network_name, min(execution_payload_block_number) AS cutoff
 FROM (
     SELECT * FROM beacon_blocks

@@ -1,3 +1,4 @@
+-- What each sentry's name says about who runs it.
 WITH names AS (
     SELECT meta_client_name FROM block_sightings
     UNION SELECT meta_client_name FROM blob_sidecars

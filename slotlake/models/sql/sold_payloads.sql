@@ -1,3 +1,4 @@
+-- Each delivered payload, with its relays, its terms and what was bid for it.
 WITH deliveries AS (
     SELECT * FROM relay_traces WHERE feed = 'mev_relay_proposer_payload_delivered'
 ), relays AS (

@@ -1,3 +1,4 @@
+-- Reads and writes of storage that have both a key and a value.
 SELECT * REPLACE (lower(address) AS address)
 FROM state_accesses
 WHERE feed IN ('canonical_execution_storage_reads', 'canonical_execution_storage_diffs')

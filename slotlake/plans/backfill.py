@@ -92,14 +92,14 @@ def backfill(
 def duty_results_by_epoch(
     aggregates: DataFrame, committees: DataFrame, outcomes: DataFrame, proposer_duties: DataFrame
 ) -> DataFrame:
-    """Finalized duties judged by the blocks from 768 s before their epoch to its end.
+    """Finalized duties matched with the blocks from 768 s before their epoch to its end.
 
     The window belongs to the duty, not to the range, so the cut of the ranges changes nothing.
     Each block is repeated for the few epochs that can see it, which keeps the join an equi-join.
     """
     reach = math.ceil(LOOKBACK_SECONDS / EPOCH_SECONDS)
     seen_from = F.explode(F.sequence("epoch", F.col("epoch") + reach))
-    blocks = correctness.judged_blocks(outcomes, proposer_duties).withColumn("epoch", seen_from)
+    blocks = correctness.known_blocks(outcomes, proposer_duties).withColumn("epoch", seen_from)
     voted = correctness.with_voted_block(
         correctness.duty_votes(on_chain_votes(aggregates), committees, "inclusion_distance"),
         blocks.withColumnRenamed(SLOT_TIME, "block_time"),

@@ -1,3 +1,4 @@
+-- The newest version of each ledger range.
 SELECT DISTINCT ON (meta_network_name, table_name, start_position)
     *, start_position + interval_size AS end_position
 FROM progress_ledger

@@ -13,6 +13,7 @@ import uuid
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
+from pathlib import Path
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, PySparkException
@@ -64,9 +65,16 @@ FEED_CHECKS = (
 )
 
 
-def parse_assertions(text: str) -> list[Assertion]:
-    """Assertions from a JSON list of objects with ``name``, ``sql`` and ``expected``."""
-    return [Assertion(**entry) for entry in json.loads(text, parse_int=str, parse_float=str)]
+def load_assertions(file: Path) -> list[Assertion]:
+    """Read a list of objects with ``name``, ``sql`` and ``expected``. YAML files need PyYAML."""
+    text = file.read_text(encoding="utf-8")
+    if file.suffix in (".yaml", ".yml"):
+        import yaml
+
+        entries = yaml.load(text, yaml.BaseLoader)
+    else:
+        entries = json.loads(text, parse_int=str, parse_float=str)
+    return [Assertion(**entry) for entry in entries]
 
 
 def run_assertions(
@@ -74,7 +82,7 @@ def run_assertions(
 ) -> DataFrame:
     """One verdict per assertion and expected column. No assertion can stop the others."""
     with _named(spark, tables) as preamble:
-        verdicts = in_parallel(spark, lambda check: _judge(spark, preamble, check), assertions)
+        verdicts = in_parallel(spark, lambda check: _evaluate(spark, preamble, check), assertions)
     return literal_rows(spark, [row for rows in verdicts for row in rows], VERDICT)
 
 
@@ -88,7 +96,7 @@ def assertion_verdicts(
     return run_assertions(spark, tables, assertions).drop("column")
 
 
-def _judge(spark: SparkSession, preamble: str, check: Assertion) -> list[tuple]:
+def _evaluate(spark: SparkSession, preamble: str, check: Assertion) -> list[tuple]:
     def verdicts(status: str) -> list[tuple]:
         return [(check.name, c, value, None, status) for c, value in check.expected.items()]
 

@@ -1,3 +1,4 @@
+-- Every source row that belongs to a slot.
 SELECT meta_network_name, feed, slot, slot_start_date_time, updated_date_time
 FROM (
     FROM attestation_sightings

@@ -1,8 +1,8 @@
-"""Where on the chain each feed has rows."""
+"""Where on the chain each feed has rows. An *extent* is a first and a last position."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slotlake.columns import FEED, NETWORK
@@ -14,63 +14,58 @@ from slotlake.sources.feeds import Feeds
 from slotlake.sources.reader import Sources
 from slotlake.sources.schemas import SourceTable
 
-RANGES_PER_FILTER = 8
+FIRST, LAST = "first_position", "last_position"
+PER_FEED = (NETWORK, "source_table", FEED)
+EXTENT = {"source_table": "string", FEED: "string", FIRST: "bigint", LAST: "bigint"}
 
-EXTENT = {
-    "source_table": "string",
-    FEED: "string",
-    "first_position": "bigint",
-    "last_position": "bigint",
-}
+# Scattered rows are described by this many ranges at most. Fewer ranges only ever cover more
+# positions, so the limits cost some rereading and never a row.
+RANGES_FETCHED = 64
+RANGES_PER_FILTER = 8
 
 
 def as_extents(rows: DataFrame, table: SourceTable) -> DataFrame:
     """Each row as an extent that covers only its own position."""
-    position = table.axis.position()
-    return rows.select(
-        NETWORK,
-        F.lit(table.name).alias("source_table"),
-        FEED,
-        position.alias("first_position"),
-        position.alias("last_position"),
-    )
+    position, name = table.axis.position(), F.lit(table.name).alias("source_table")
+    return rows.select(NETWORK, name, FEED, position.alias(FIRST), position.alias(LAST))
+
+
+def widest(extents: DataFrame, by: Sequence[Column | str] = PER_FEED) -> DataFrame:
+    """One extent per group that spans all of the group's."""
+    return extents.groupBy(*by).agg(F.min(FIRST).alias(FIRST), F.max(LAST).alias(LAST))
 
 
-def widest(extents: DataFrame, per: int | None = None) -> DataFrame:
-    """One extent per network and feed, or one in every ``per`` positions that hold a row."""
-    stretch = [floor_to("first_position", per).alias("stretch")] if per else []
-    return extents.groupBy(NETWORK, "source_table", FEED, *stretch).agg(
-        F.min("first_position").alias("first_position"),
-        F.max("last_position").alias("last_position"),
-    )
+def outline(extents: DataFrame, by: Sequence[str] = PER_FEED) -> DataFrame:
+    """A bounded number of extents per group that cover all of the group's and skip wide gaps."""
+    hours = widest(extents, [*by, floor_to(FIRST, HOUR)])
+    group = Window.partitionBy(*by)
+    start, end = F.min(FIRST).over(group), F.max(LAST).over(group) + 1
+    parts = hours.withColumn("part", F.width_bucket(FIRST, start, end, RANGES_FETCHED))
+    return widest(parts, [*by, "part"]).drop("part")
+
+
+def occupied_ranges(rows: DataFrame, position: Column) -> Scope:
+    """A few ranges per network that hold all the rows, to narrow the scans that follow."""
+    extents = rows.select(NETWORK, position.alias(FIRST), position.alias(LAST))
+    spans = (Range(*extent) for extent in outline(extents, [NETWORK]).collect())
+    return Scope(spans).bridged(RANGES_PER_FILTER)
 
 
 def feed_extents(
     sources: Sources, tables: Iterable[SourceTable], per: int | None = None
 ) -> DataFrame:
-    """The :func:`widest` extents of the tables' feeds, from a scan of three columns."""
+    """Each feed's extent, overall or in every ``per`` positions, from a scan of three columns."""
     rows = [as_extents(sources.table(table), table) for table in tables if table.axis]
     if not rows:
         return literal_rows(sources.spark, [], {NETWORK: "string", **EXTENT})
-    return widest(stack(*rows), per)
-
-
-def occupied_ranges(rows: DataFrame, position: Column) -> Scope:
-    """A few ranges per network that hold all the rows, to narrow the scans that follow.
-
-    One row is fetched per network and hour with rows. The narrowest gaps between those are then
-    bridged, which keeps the resulting filter short and only ever reads more than is needed.
-    """
-    hours = rows.groupBy(NETWORK, floor_to(position, HOUR)).agg(F.min(position), F.max(position))
-    spans = (Range(network, first, last) for network, _, first, last in hours.collect())
-    return Scope(spans).bridged(RANGES_PER_FILTER)
+    return widest(stack(*rows), [*PER_FEED, floor_to(FIRST, per)] if per else PER_FEED)
 
 
 class FeedRanges:
-    """Extents fetched to decide what to compute. Their number does not depend on the rows'."""
+    """Extents fetched to decide what to compute: a few per feed, or one per range to be run."""
 
     def __init__(self, extents: DataFrame):
-        self._extents = extents.select(NETWORK, *EXTENT).collect()
+        self._extents = extents.select(*PER_FEED, FIRST, LAST).collect()
 
     def of(self, *selections: Feeds) -> Scope:
         """The ranges in which any of the selections has rows."""

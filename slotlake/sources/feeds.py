@@ -112,3 +112,25 @@ ACCOUNT_ACCESSES = Feeds(
 
 INVENTORY = Feeds(schemas.NODE_INVENTORY)
 ENTITIES = Feeds(schemas.VALIDATOR_ENTITIES)
+
+TABLE_OF_FEED = {
+    name: selection.table
+    for selection in (
+        VOTE_SIGHTINGS,
+        INCLUDED_VOTES,
+        LIVE_COMMITTEES,
+        FINALIZED_COMMITTEES,
+        BLOCK_SIGHTINGS,
+        LIVE_BLOCKS,
+        CANDIDATE_BLOCKS,
+        FINALIZED_BLOCKS,
+        LIVE_PROPOSER_DUTIES,
+        FINALIZED_PROPOSER_DUTIES,
+        LIVE_SIDECARS,
+        FINALIZED_BLOBS,
+        BIDS,
+        DELIVERIES,
+        ACCOUNT_ACCESSES,
+    )
+    for name in selection.names
+}

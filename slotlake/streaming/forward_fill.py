@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from slotlake.columns import FEED, NETWORK
-from slotlake.functions.clock import EPOCH_SECONDS, HOUR
+from slotlake.functions.clock import EPOCH_SECONDS
 from slotlake.models.catalog import build_order
 from slotlake.models.model import Model, source_tables
 from slotlake.operators.grouping import stack
@@ -26,7 +26,14 @@ from slotlake.plans.build import slot_time_span, stored_sizes, take_snapshot
 from slotlake.plans.settled import settled_positions
 from slotlake.scope import NOTHING, Range, Scope
 from slotlake.session import cached, in_parallel
-from slotlake.sources.extents import EXTENT, RANGES_PER_FILTER, FeedRanges, as_extents, widest
+from slotlake.sources.extents import (
+    EXTENT,
+    RANGES_PER_FILTER,
+    FeedRanges,
+    as_extents,
+    outline,
+    widest,
+)
 from slotlake.sources.reader import Sources, StoredSources
 from slotlake.sources.schemas import FEED_TABLES, PROGRESS_LEDGER
 from slotlake.storage.tables import AccumulatedTable
@@ -81,10 +88,10 @@ class ForwardFill:
     def advance(self, arrivals: DataFrame) -> None:
         """Bring every table up to date with a batch of landed rows, given as extents."""
         known = self.warehouse.read(FEED_EXTENTS)
-        with cached(widest(arrivals, per=HOUR)) as hours:
-            self._update_tables(FeedRanges(hours), before=known, now=widest(stack(known, hours)))
+        with cached(outline(arrivals)) as fresh:
+            self._update_tables(FeedRanges(fresh), before=known, now=widest(stack(known, fresh)))
             # Written last, so that a batch replayed after a stop finds the same work to do.
-            self.warehouse.store(FEED_EXTENTS).write(widest(hours))
+            self.warehouse.store(FEED_EXTENTS).write(widest(fresh))
         ledger_files, _ = self.warehouse.ledger.dataset.folder.size()
         if ledger_files > MAX_LEDGER_FILES:
             self.warehouse.ledger.consolidate()

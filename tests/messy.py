@@ -10,7 +10,8 @@ from pathlib import Path
 
 from slotlake.columns import DELAY, NETWORK, SENTRY, VOTER
 from slotlake.sources import schemas
-from tests.telemetry import GENESIS, TABLE_OF_FEED, Telemetry, at, second_of
+from slotlake.sources.feeds import TABLE_OF_FEED
+from tests.telemetry import GENESIS, Telemetry, at, second_of
 
 YEAR_OF_SLOTS = 365 * 7200
 SLOTS = [0, 1, 2, 3, 4, 5, 31, 32, 70, 97, 130, 7300, YEAR_OF_SLOTS + 3, YEAR_OF_SLOTS + 4]

@@ -10,19 +10,13 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from slotlake.columns import DELAY, FEED, NETWORK, SENTRY, SLOT_TIME, UPDATED, VOTER
-from slotlake.sources import feeds, schemas
+from slotlake.sources import schemas
+from slotlake.sources.feeds import TABLE_OF_FEED
 from slotlake.sources.schemas import SourceTable
 
 # Slot 0 starts 29 seconds before 2025, so the first slots cross an hour, a day and a year.
 GENESIS = 1735689571
 
-TABLE_OF_FEED = {
-    name: selection.table
-    for selection in vars(feeds).values()
-    if isinstance(selection, feeds.Feeds)
-    for name in selection.names
-}
-
 _SHORT_NAMES = {"network": NETWORK, "sentry": SENTRY, "delay": DELAY, "voter": VOTER}
 _ARROW_TYPES = {
     "bigint": pa.int64(),

@@ -31,6 +31,8 @@ def test_a_table_can_be_refreshed_listed_and_checked(run, telemetry, tmp_path):
     status, page = run("list", TABLE, json.dumps(request))
     assert (status, [row["slot"] for row in page]) == (0, [2, 1])
     assert run("list", TABLE, '{"filters": []}') == (2, [])
+    assert run("list", "fct_block", json.dumps(request)) == (2, [])
+    assert run("refresh", TABLE, "--sources", telemetry.folder, "--start", 2, "--end", 1) == (2, [])
 
     checks = tmp_path / "checks.json"
     sql = f"SELECT count(*) AS n FROM {TABLE}"

@@ -4,7 +4,7 @@ import pytest
 
 from slotlake.models import auctions
 from slotlake.quality.acceptance import AcceptanceFailure, check_sizes
-from slotlake.quality.assertions import Assertion, run_assertions
+from slotlake.quality.assertions import Assertion, load_assertions, run_assertions
 from slotlake.quality.profile import source_profile
 from slotlake.sources import feeds
 from slotlake.sources.reader import Sources
@@ -40,6 +40,13 @@ def test_assertions_cannot_stop_each_other_or_change_the_session(spark):
     assert session.table("numbers").count() == 1
 
 
+def test_assertions_in_yaml_keep_their_values_as_written(tmp_path):
+    pytest.importorskip("yaml")
+    file = tmp_path / "checks.yaml"
+    file.write_text("- {name: a, sql: SELECT 1, expected: {n: 010, at: 2025-01-01T00:00:07Z}}")
+    assert load_assertions(file)[0].expected == {"n": "010", "at": "2025-01-01T00:00:07Z"}
+
+
 def test_a_table_that_lacks_rows_fails_the_acceptance(spark, telemetry, warehouse):
     for slot in (1, 2):
         telemetry.add(feeds.RELAY_BID, slot)

@@ -7,12 +7,16 @@ import pyarrow.parquet as pq
 import pytest
 
 from slotlake.columns import NETWORK
+from slotlake.models.catalog import CATALOG
 from slotlake.sources import feeds, schemas
 from slotlake.sources.compact import source_compact
 from slotlake.sources.export import source_range_export
 from slotlake.sources.ingest import ingest, ingest_tables
 from slotlake.sources.reader import SourceError, Sources, StoredSources
+from slotlake.sources.single_feed import OWN_NAMES, add_feed_files, may_lack
+from slotlake.specs import expected_sql
 from tests.helpers import assert_matches_sql, assert_same_rows, data_files, rows_of, run_sql
+from tests.telemetry import Telemetry
 
 
 def test_loaded_rows_are_the_raw_rows(spark, messy_dir, warehouse):
@@ -55,6 +59,25 @@ def test_one_unfit_file_fails_the_whole_load(
     assert stored.table(table).isEmpty()
 
 
+def test_single_feed_files_give_the_same_tables_as_stacked_ones(spark, messy_dir, tmp_path):
+    rebuilt = Telemetry(tmp_path / "rebuilt")
+    for table in (schemas.NODE_INVENTORY, schemas.VALIDATOR_ENTITIES):
+        rebuilt.pending[table] = run_sql(messy_dir, f"FROM {table.name}").to_pylist()
+    sources = Sources(spark, rebuilt.deliver())
+    for feed, table in feeds.TABLE_OF_FEED.items():
+        own = OWN_NAMES.get(feed, {})
+        kept = [c for c in table.columns if c != "feed" and not may_lack(feed, c)]
+        columns = ", ".join(f'{name} AS "{own.get(name, name)}"' for name in kept)
+        statement = f"SELECT {columns}, 1 AS unused FROM {table.name} WHERE feed = '{feed}'"
+        pq.write_table(run_sql(messy_dir, statement), tmp_path / feed)
+        add_feed_files(sources, feed, [str(tmp_path / feed)])
+    for name in CATALOG:
+        statement = expected_sql(name)
+        assert_same_rows(run_sql(rebuilt.folder, statement), run_sql(messy_dir, statement))
+    with pytest.raises(SourceError, match="lack the column address"):
+        add_feed_files(sources, feeds.STORAGE_DIFFS, [str(tmp_path / feeds.STORAGE_READS)])
+
+
 def test_an_absent_table_is_named(spark, tmp_path):
     with pytest.raises(SourceError, match="relay_traces is absent"):
         Sources(spark, str(tmp_path)).read(feeds.BIDS)
