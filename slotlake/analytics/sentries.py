@@ -8,7 +8,7 @@ from slotlake.functions.clock import utc_day
 from slotlake.models.blobs import FINALIZED_BLOB_COUNT
 from slotlake.models.propagation import timed_blobs
 from slotlake.models.votes import DUTY_KEY, single_votes
-from slotlake.operators.grouping import lowest_per_slot, network_last, stack
+from slotlake.operators.grouping import lowest_per_slot, network_last, sorted_aggregate, stack
 from slotlake.operators.joins import lookup
 from slotlake.operators.percentiles import exact_percentiles
 from slotlake.sources import feeds
@@ -109,4 +109,6 @@ def vote_delay_quantiles_by_node(spark: SparkSession, source_dir: str) -> DataFr
     sketch = F.percentile_approx(DELAY, list(quantiles.values()), QUANTILE_ACCURACY)
     estimates = [sketch[place].alias(name) for place, name in enumerate(quantiles)]
     sightings = Sources(spark, source_dir).read(feeds.VOTE_SIGHTINGS)
-    return sightings.groupBy(*SENTRY_KEY).agg(F.count("*").alias("sighting_count"), *estimates)
+    counted = F.count("*").alias("sighting_count")
+    sketched = sorted_aggregate(sightings, SENTRY_KEY, counted, *estimates)
+    return sketched.select(*SENTRY_KEY, "sighting_count", *quantiles)

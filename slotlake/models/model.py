@@ -95,7 +95,8 @@ class Model:
         """The table's rows for a scope, as a lazy plan.
 
         Upstream tables are read from the warehouse ``stored`` or, without one, become part of
-        the same plan. ``settings`` go to the transformation.
+        the same plan. ``horizon`` is how many seconds around the scope :class:`AnySlot` inputs
+        are read. ``settings`` go to the transformation.
         """
         if not self.table.axis:
             scope = scope.whole_networks()

@@ -19,6 +19,8 @@ from slotlake.storage.warehouse import Warehouse
 GRACE_SECONDS = 60
 UNCHANGED = "unchanged"
 
+_BUILT = "_BUILT"
+
 BLOCK_FIRST_SEEN = SlotTable(
     "block_first_seen", FIRST_SIGHTING | {SENTRY: "string"}, (SENTRY,), DAILY
 )
@@ -76,8 +78,9 @@ def late_sighting_repair(
     sources, warehouse = Sources(spark, source_dir), Warehouse(spark, warehouse_dir)
     sightings, store = sources.read(feeds.BLOCK_SIGHTINGS), warehouse.store(BLOCK_FIRST_SEEN)
     on_time = seconds_before(UPDATED, grace_seconds) <= F.col(SLOT_TIME)
-    if not store.dataset.partitions():
+    if not (store.dataset.folder / _BUILT).exists():
         store.write(first_seen(sightings.where(on_time), [SENTRY], BLOCK_ORDER))
+        store.dataset.folder.mark(_BUILT)
     repaired = repair_first_seen(sources, warehouse, sightings.where(~on_time))
     return repaired.select(*BLOCK_FIRST_SEEN.key, *BLOCK_ORDER, "change")
 

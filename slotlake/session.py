@@ -25,7 +25,7 @@ CONCURRENT_JOBS = 8
 STARTUP_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
-    # A refresh of all tables uses over a thousand generated classes, and the next one the same.
+    # A refresh of all tables generates far more than the default 100 classes, and repeats them.
     "spark.sql.codegen.cache.maxEntries": "4000",
 }
 
@@ -41,7 +41,9 @@ MEASURED_BROADCASTS = {
 
 # For the same reason, even the small inputs of a single machine are worth all of its cores.
 SMALL_TASKS = {
+    "spark.sql.files.maxPartitionBytes": "4m",
     "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4m",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
 }
 

@@ -58,6 +58,8 @@ class Partition:
 
 
 class Dataset:
+    """Reads, appends and partition replacements on one folder."""
+
     def __init__(self, folder: Folder, columns: Columns, layout: Layout):
         self.folder = folder
         self.columns = columns

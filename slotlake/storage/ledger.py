@@ -24,6 +24,8 @@ LEDGER_COLUMNS = {
 
 
 class Ledger:
+    """One row per network, table and inclusive range; ranges that share a boundary join up."""
+
     def __init__(self, folder: Folder):
         layout = Layout(split_by=("table_name",), sort_by=(NETWORK, "start_position"))
         self.dataset = Dataset(folder, LEDGER_COLUMNS, layout)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from slotlake.columns import NETWORK, SLOT_KEY, UPDATED, Columns
 from slotlake.functions.clock import DAY, HOUR
+from slotlake.operators.joins import lookup
 from slotlake.scope import BY_BLOCK_NUMBER, BY_SLOT_TIME, EVERYTHING, Axis, Scope
 from slotlake.session import cached
 from slotlake.storage.dataset import Dataset, Layout
@@ -130,7 +131,7 @@ class SlotStore(Store):
 
         def swap(stored: DataFrame, fresh: DataFrame) -> DataFrame:
             slots = fresh.select(*SLOT_KEY).distinct()
-            return stored.join(slots, list(SLOT_KEY), "left_anti").unionByName(fresh)
+            return lookup(stored, slots, SLOT_KEY, self.table.key, "left_anti").unionByName(fresh)
 
         self.merge(rows, swap, run_at)
 
@@ -184,7 +185,8 @@ class AccumulatedStore(Store):
         """Fold in rows that are already unique by key. No stored row is touched to do so."""
         self.dataset.recover()
         if not self.dataset.partitions():
-            self.dataset.append(rows.withColumn("layer", F.lit("base")))
+            # Not an append, which would also commit what a killed attempt left behind.
+            self.dataset.replace(rows.withColumn("layer", F.lit("base")), [])
             return
         self.dataset.append(rows.hint("rebalance", NETWORK).withColumn("layer", F.lit("delta")))
         if self._delta_has_grown():

@@ -21,6 +21,7 @@ def spark(tmp_path_factory):
             # Far from UTC, off the hour and with daylight saving: no result may depend on it.
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.ui.showConsoleProgress": "false",
+            # The tests run thousands of tiny jobs, whose time goes to planning and compiling.
             "spark.sql.artifact.isolation.enabled": "false",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.sql.ui.retainedExecutions": "10",

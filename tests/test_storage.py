@@ -128,6 +128,20 @@ def test_accumulated_rows_are_appended_and_later_compacted(spark, warehouse, mon
     assert rows_of(warehouse.read(table)) == expected
 
 
+def test_files_that_a_killed_first_write_left_behind_are_not_adopted(spark, warehouse):
+    table = access.ACCOUNT_LIFETIME
+    store, rows = warehouse.store(table), [("mainnet", "a", 5, 5)]
+    folder = Path(store.dataset.folder.path)
+    store.write(literal_rows(spark, rows, table.columns))
+    # This is where Hadoop keeps a finished task's output until its job commits.
+    uncommitted = folder / "_temporary" / "0" / "task_0_0000_m_000000"
+    uncommitted.mkdir(parents=True)
+    (folder / "layer=base").rename(uncommitted / "layer=base")
+
+    store.write(literal_rows(spark, rows, table.columns))
+    assert rows_of(warehouse.read(table)) == rows
+
+
 def test_the_ledger_joins_ranges_and_consolidates_without_changing_them(warehouse):
     ledger = warehouse.ledger
     for bounds in [(0, 10), (10, 20), (21, 30)]:
