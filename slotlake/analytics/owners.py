@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from slotlake.analytics.participation import participation, read_duty_records
 from slotlake.columns import NETWORK, SLOT_TIME, VOTER
 from slotlake.functions.clock import utc_hour
-from slotlake.models.ownership import OWNERS, with_entity
-from slotlake.models.proposers import PROPOSER, SLOT_OUTCOME
+from slotlake.models.ownership import OWNERS, entities_by
+from slotlake.models.proposers import SLOT_OUTCOME, with_entity
 from slotlake.operators.finality import CANONICAL, MISSED, ORPHANED
 from slotlake.operators.grouping import top_rows
-from slotlake.operators.joins import with_network_values
+from slotlake.operators.joins import measured_lookup, with_network_values
 from slotlake.session import materialize
 from slotlake.sources.inventory import UNKNOWN_OWNER
 from slotlake.sources.reader import Sources
@@ -56,7 +56,8 @@ def proposer_outcomes_by_operator(spark: SparkSession, source_dir: str) -> DataF
         for status in (CANONICAL, ORPHANED, MISSED)
     ]
     return (
-        _with_operator(SLOT_OUTCOME.compute(sources), sources, PROPOSER)
+        with_entity(SLOT_OUTCOME.compute(sources), OWNERS.compute(sources))
+        .fillna(UNKNOWN_OWNER, ["entity"])
         .groupBy(NETWORK, "entity")
         .agg(F.count("*").alias("total_slots"), *counts)
     )
@@ -65,12 +66,10 @@ def proposer_outcomes_by_operator(spark: SparkSession, source_dir: str) -> DataF
 def validator_performance_by_operator_hourly(spark: SparkSession, source_dir: str) -> DataFrame:
     """Hour by hour, how many of each operator's votes reached the chain, and how promptly."""
     sources = Sources(spark, source_dir)
+    entities = entities_by(OWNERS.compute(sources), VOTER)
     return (
-        _with_operator(read_duty_records(sources), sources, VOTER)
+        measured_lookup(read_duty_records(sources), entities, [NETWORK, VOTER], ["slot"])
+        .fillna(UNKNOWN_OWNER, ["entity"])
         .groupBy(NETWORK, utc_hour(SLOT_TIME).alias("hour_start"), "entity")
         .agg(*participation(), F.avg("inclusion_distance").alias("mean_inclusion_distance"))
     )
-
-
-def _with_operator(rows: DataFrame, sources: Sources, validator: str) -> DataFrame:
-    return with_entity(rows, OWNERS.compute(sources), validator).fillna(UNKNOWN_OWNER, ["entity"])

@@ -1,6 +1,6 @@
 """The 40 derived tables.
 
-Each module holds one subject in three layers: pure DataFrame transformations, the models that
+Each module holds one subject in three layers: plain DataFrame transformations, the models that
 tie them to inputs and to a table, and one job per table that computes and stores it. The
 ``options`` of every job (warehouse, range, networks, run time) are those of
 :func:`slotlake.models.model.refresh`.

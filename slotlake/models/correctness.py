@@ -19,7 +19,7 @@ from slotlake.models.votes import (
 )
 from slotlake.operators.finality import CANONICAL, MISSED, ORPHANED
 from slotlake.operators.grouping import network_last, per_slot, stack
-from slotlake.operators.joins import lookup, merge_join
+from slotlake.operators.joins import measured_lookup, merge_join
 from slotlake.scope import Scope
 from slotlake.sources import feeds
 from slotlake.sources.reader import Sources
@@ -91,7 +91,7 @@ def with_voted_block(
     )
     found = {name: F.col("block")[name] for name in carried}
     return (
-        lookup(voted, newest, on, [VOTER])
+        measured_lookup(voted, newest, on, [VOTER])
         .withColumns({"slot_distance": F.col("slot") - F.col("block.slot"), **found})
         .drop("block")
     )

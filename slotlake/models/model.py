@@ -92,7 +92,7 @@ class Model:
         horizon: float = math.inf,
         **settings,
     ) -> DataFrame:
-        """The table's rows for a scope, as a lazy plan.
+        """The table's rows for a scope; nothing is stored.
 
         Upstream tables are read from the warehouse ``stored`` or, without one, become part of
         the same plan. ``horizon`` is how many seconds around the scope :class:`AnySlot` inputs

@@ -65,15 +65,11 @@ def validator_owners(inventory: DataFrame, entities: DataFrame) -> DataFrame:
     )
 
 
-def with_entity(rows: DataFrame, owners: DataFrame, validator: str) -> DataFrame:
-    """Add the ``entity`` that runs the validator of each slot's row, null if nobody is known.
-
-    A validator has one row per slot at most, while owners are many, so two salts are enough.
-    """
-    entities = owners.select(
+def entities_by(owners: DataFrame, validator: str) -> DataFrame:
+    """The ``entity`` that runs each validator, whose index is given the name ``validator``."""
+    return owners.select(
         NETWORK, F.col("validator_index").alias(validator), F.col("source").alias("entity")
     )
-    return lookup(rows, entities, [NETWORK, validator], ["slot"], salts=2)
 
 
 def _checked_owners(inventory: DataFrame, entities: DataFrame) -> DataFrame:

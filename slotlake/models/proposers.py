@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from slotlake.columns import FEED, NETWORK, SLOT, SLOT_KEY
 from slotlake.functions.picks import lowest_root
 from slotlake.models.model import Model, refresh
-from slotlake.models.ownership import OWNERS, with_entity
+from slotlake.models.ownership import OWNERS, entities_by
 from slotlake.operators.finality import CANONICAL, MISSED, ORPHANED
 from slotlake.operators.grouping import per_slot, stack
 from slotlake.operators.joins import lookup
@@ -67,9 +67,17 @@ def slot_outcomes(finalized: DataFrame, arrivals: DataFrame) -> DataFrame:
     )
 
 
+def with_entity(proposals: DataFrame, owners: DataFrame) -> DataFrame:
+    """Add the ``entity`` that runs each proposer, null if nobody is known.
+
+    Owners usually outnumber proposals, so they are repeated for only two salts.
+    """
+    return lookup(proposals, entities_by(owners, PROPOSER), [NETWORK, PROPOSER], ["slot"], salts=2)
+
+
 def proposer_entities(proposers: DataFrame, owners: DataFrame) -> DataFrame:
     """The operator behind each slot's proposer; of several on a fork, the lowest."""
-    return per_slot(with_entity(proposers, owners, PROPOSER), [], F.min("entity").alias("entity"))
+    return per_slot(with_entity(proposers, owners), [], F.min("entity").alias("entity"))
 
 
 LIVE_PROPOSER = Model(

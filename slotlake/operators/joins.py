@@ -9,6 +9,7 @@ from slotlake.columns import NETWORK
 from slotlake.operators.grouping import network_last
 
 SALTS = 8
+MAX_BROADCAST_BYTES = 128 * 1024 * 1024
 
 
 def with_network_values(rows: DataFrame, per_network: DataFrame) -> DataFrame:
@@ -35,6 +36,25 @@ def lookup(
     return salted.join(repeated, [*network_last(on), "_salt"], how).drop("_salt")
 
 
+def measured_lookup(
+    rows: DataFrame,
+    dimension: DataFrame,
+    on: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "left",
+) -> DataFrame:
+    """A :func:`lookup` that measures the dimension at once, and broadcasts it if it fits.
+
+    Adaptive execution often learns the size only after it has shuffled ``rows``. Where those
+    outnumber the dimension by thousands, computing the dimension one more time is far cheaper.
+    """
+    row_bytes = F.octet_length(F.struct("*").cast("string")) + 8 * len(dimension.columns)
+    size = dimension.select(F.sum(row_bytes)).first()[0] or 0
+    if size <= MAX_BROADCAST_BYTES:
+        return rows.join(F.broadcast(dimension), network_last(on), how)
+    return lookup(rows, dimension, on, spread_by, how)
+
+
 def merge_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     """Join two large sides by sorting them.
 

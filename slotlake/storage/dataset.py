@@ -18,6 +18,9 @@ from slotlake.storage.files import Folder, escape_glob
 
 PERIOD = "period"
 
+# Splitting a shuffle bucket splits every folder in it, so folders should rarely share one.
+_MIN_BUCKETS = 2000
+
 _SMALL_FILE_BYTES = 4 * 1024 * 1024
 _EMPTY_VALUE = "__HIVE_DEFAULT_PARTITION__"
 _STAGED, _READY, _PUBLISHED = "_staged", "_READY", "_PUBLISHED"
@@ -155,7 +158,8 @@ class Dataset:
         placed = self._with_period(rows.selectExpr(*typed))
         if self.layout.few_folders:
             return placed
-        return placed.hint("rebalance", *self.layout.folder_columns)
+        configured = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return placed.hint("rebalance", max(configured, _MIN_BUCKETS), *self.layout.folder_columns)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         folders = self.layout.folder_columns

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from slotlake.columns import NETWORK, SLOT_KEY, UPDATED, Columns
 from slotlake.functions.clock import DAY, HOUR
-from slotlake.operators.joins import lookup
+from slotlake.operators.joins import measured_lookup
 from slotlake.scope import BY_BLOCK_NUMBER, BY_SLOT_TIME, EVERYTHING, Axis, Scope
 from slotlake.session import cached
 from slotlake.storage.dataset import Dataset, Layout
@@ -131,7 +131,8 @@ class SlotStore(Store):
 
         def swap(stored: DataFrame, fresh: DataFrame) -> DataFrame:
             slots = fresh.select(*SLOT_KEY).distinct()
-            return lookup(stored, slots, SLOT_KEY, self.table.key, "left_anti").unionByName(fresh)
+            kept = measured_lookup(stored, slots, SLOT_KEY, self.table.key, "left_anti")
+            return kept.unionByName(fresh)
 
         self.merge(rows, swap, run_at)
 

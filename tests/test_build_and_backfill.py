@@ -12,9 +12,18 @@ from slotlake.plans.build import build, warehouse_build
 from slotlake.scope import Scope
 from slotlake.sources import feeds
 from slotlake.sources.reader import SourceError, Sources
+from slotlake.specs import expected_sql
 from slotlake.storage.ledger import Ledger
 from slotlake.storage.tables import AccumulatedStore, SlotStore
-from tests.helpers import assert_matches_sql, data_files, rows_of, stop_at
+from tests.helpers import (
+    assert_matches_sql,
+    assert_same_rows,
+    data_files,
+    rows_of,
+    run_sql,
+    run_together,
+    stop_at,
+)
 from tests.telemetry import second_of
 
 
@@ -55,6 +64,23 @@ def test_a_build_in_ranges_equals_a_build_in_one(spark, messy_dir, warehouse):
         assert_matches_sql(warehouse.read(model.table), messy_dir, model.name)
 
 
+def test_a_range_of_any_slot_table_is_that_part_of_the_whole(spark, messy_dir):
+    first, last = second_of(2), second_of(32)
+    sources = Sources(spark, messy_dir)
+
+    def compare(model):
+        part = model.compute(sources, Scope.of(first, last)).select(*model.table.columns)
+        in_range = f"epoch(slot_start_date_time) BETWEEN {first} AND {last}"
+        whole = run_sql(messy_dir, f"FROM ({expected_sql(model.name)}) WHERE {in_range}")
+        assert_same_rows(part.toArrow(), whole)
+
+    # The per-duty tables are the exception: a range sees fewer blocks than the whole input.
+    models = [m for m in CATALOG.values() if "slot" in m.table.fields]
+    models = [m for m in models if "slot_distance" not in m.table.fields]
+    for comparison in run_together(compare, models).values():
+        comparison.result()
+
+
 def test_a_missing_column_stops_the_build_before_it_writes(spark, telemetry, warehouse):
     source_dir = telemetry.deliver()
     (file,) = data_files(f"{source_dir}/state_accesses.parquet")

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from slotlake.operators.forest import subtree_sums, trace_roots
-from slotlake.operators.joins import lookup
+from slotlake.operators.joins import lookup, measured_lookup
 from slotlake.operators.percentiles import exact_percentiles
 from slotlake.operators.scans import numbered, running, trailing
 from slotlake.session import literal_rows
@@ -88,6 +88,17 @@ def test_forests_are_solved_whatever_their_shape_and_numbering(spark, chunk):
     ]
 
 
+@pytest.mark.parametrize("limit, join", [(10_000, "BroadcastHashJoin"), (100, "SortMergeJoin")])
+def test_a_dimension_is_broadcast_only_while_it_measures_small(spark, monkeypatch, limit, join):
+    monkeypatch.setattr("slotlake.operators.joins.MAX_BROADCAST_BYTES", limit)
+    session = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = numbers(session, [(0, None), (1, 1), (2, 1), (3, 2)], "id k")
+    dimension = session.range(2).selectExpr("id AS k", "repeat('x', 100) AS wide")
+    matched = measured_lookup(rows, dimension, ["k"], ["id"]).select("id", F.length("wide"))
+    assert join in final_plan(matched)
+    assert rows_of(matched) == [(0, None), (1, 100), (2, 100), (3, None)]
+
+
 def test_a_lookup_splits_a_key_that_holds_most_rows(spark):
     strained = session_with(
         spark,

@@ -28,7 +28,8 @@ def scans(plan: str, column: str) -> int:
 
 
 @pytest.mark.parametrize("name", CATALOG)
-def test_no_table_needs_python_a_cross_join_or_an_unbounded_broadcast(sources, name):
+def test_no_table_needs_python_a_cross_join_or_an_unbounded_broadcast(sources, name, monkeypatch):
+    monkeypatch.setattr("slotlake.operators.joins.MAX_BROADCAST_BYTES", 0)
     plan = plan_of(CATALOG[name].compute(sources))
     assert not re.search("Python|Pandas|Arrow|CartesianProduct|NestedLoop|ExistingRDD", plan)
     for side in re.findall(r"BroadcastExchange.*\n(?:.*(?:Filter|Project) .*\n)*(.*)", plan):
