@@ -26,6 +26,7 @@ MERGE_GROUPS = 64
 
 
 def active_accounts(accesses: DataFrame) -> DataFrame:
+    """One sketch per chunk of blocks; the trailing figure is the union of up to 100 of them."""
     chunks = (
         account_accesses(accesses)
         .groupBy(NETWORK, floor_to("block_number", CHUNK_BLOCKS).alias(CHUNK))

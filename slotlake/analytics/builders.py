@@ -14,6 +14,7 @@ from slotlake.sources.reader import Sources
 
 
 def market_shares(blocks: DataFrame, deliveries: DataFrame, bids: DataFrame) -> DataFrame:
+    """Blocks won per day and builder. Undelivered blocks count towards the day but to nobody."""
     payloads = per_slot(blocks, [F.col("execution_payload_block_hash").alias("block_hash")])
     payloads = payloads.withColumn("day", utc_day(SLOT_TIME))
     builders = deliveries.groupBy(*HASH_KEY).agg(F.min("builder_pubkey").alias("builder_pubkey"))

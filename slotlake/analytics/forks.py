@@ -57,6 +57,7 @@ def with_trees(blocks: DataFrame) -> DataFrame:
 
 
 def vote_weights(blocks: DataFrame, sightings: DataFrame) -> DataFrame:
+    """Each block's own and subtree votes, and whether no sibling's subtree has more."""
     nodes = in_slot_order(blocks)
     votes = (
         single_votes(sightings)

@@ -13,7 +13,7 @@ from slotlake.functions.clock import SLOT_MILLIS
 from slotlake.operators.finality import with_finality
 from slotlake.operators.grouping import per_slot
 from slotlake.operators.joins import lookup
-from slotlake.scope import BY_SLOT_TIME, Bound, to_position
+from slotlake.scope import BY_SLOT_TIME, EVERYTHING, Bound, Scope, to_position
 from slotlake.session import materialize
 from slotlake.sources import feeds
 from slotlake.sources.reader import Sources
@@ -87,6 +87,12 @@ def load_model(warehouse: Warehouse) -> LogisticRegressionModel:
     return LogisticRegressionModel.load((folder / max(versions)).path)
 
 
+def score_blocks(sources: Sources, warehouse: Warehouse, scope: Scope = EVERYTHING) -> DataFrame:
+    """Score the scope's blocks with the stored model. No finalized data is needed for that."""
+    features = spread_features(sources.read(feeds.BLOCK_SIGHTINGS, scope))
+    return with_risk(features, load_model(warehouse)).select(*BLOCK_KEY, "first_seen_ms", "risk")
+
+
 def orphan_risk_model(
     spark: SparkSession,
     source_dir: str,

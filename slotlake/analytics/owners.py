@@ -19,6 +19,7 @@ LARGEST_NODES = 5
 
 
 def ownership_summary(owners: DataFrame, largest: int = LARGEST_NODES) -> DataFrame:
+    """Validators are first reduced to one row per node, from which all figures are taken."""
     by_node = owners.groupBy(NETWORK, "name", "groups", "tags")
     nodes = materialize(by_node.agg(F.count("*").alias("validators")))
 

@@ -40,6 +40,7 @@ def duty_records(
 
 
 def read_duty_records(sources: Sources) -> DataFrame:
+    """The :func:`duty_records` of the whole finalized input."""
     return duty_records(*sources.read_all(feeds.FINALIZED_COMMITTEES, feeds.INCLUDED_VOTES))
 
 
@@ -54,6 +55,7 @@ def participation() -> list[Column]:
 
 
 def daily_health(duties: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Roll duty records up to slots, then to days, then to the week that ends with each day."""
     slots = duties.groupBy(*SLOT_KEY, utc_day(SLOT_TIME).alias("day")).agg(*participation())
     produced = blocks.groupBy(*SLOT_KEY).agg(F.max(F.col("block_root") != "").alias("produced"))
     days = (
@@ -111,6 +113,7 @@ def missed_streaks(duties: DataFrame, min_length: int = 2) -> DataFrame:
 
 
 def conflicting_votes(sightings: DataFrame, aggregates: DataFrame) -> DataFrame:
+    """Duties with more than one distinct vote, live and on-chain votes taken together."""
     content = (*DUTY_KEY, *VOTE_CONTENT)
     votes = stack(
         single_votes(sightings).select(*content, F.lit(False).alias("on_chain")),

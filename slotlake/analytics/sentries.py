@@ -33,6 +33,7 @@ def vote_lags(sightings: DataFrame) -> DataFrame:
 
 
 def regional_delays(sightings: DataFrame) -> DataFrame:
+    """Per day and continent, the delays of each sentry's first sighting in every slot."""
     continent = "meta_client_geo_continent_code"
     firsts = lowest_per_slot(sightings, [SENTRY], [DELAY, FEED, "block_root", continent]).select(
         *SENTRY_KEY,

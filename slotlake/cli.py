@@ -33,9 +33,8 @@ Arguments = argparse.Namespace
 
 def run_build(spark: SparkSession, args: Arguments) -> DataFrame:
     """Build the tables from a fixed input; a restart skips what is finished."""
-    return warehouse_build(
-        spark, args.sources, args.warehouse, tables=args.tables, range_days=args.range_days
-    )
+    options = {"tables": args.tables, "range_days": args.range_days, "redo": args.redo}
+    return warehouse_build(spark, args.sources, args.warehouse, **options)
 
 
 def run_forward_fill(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -116,6 +115,7 @@ def parser() -> argparse.ArgumentParser:
     sub = command("build", run_build, "sources", "warehouse")
     table_choice(sub, "--tables", nargs="+", help="only these and what they depend on")
     sub.add_argument("--range-days", type=int, help="record progress after this much slot time")
+    sub.add_argument("--redo", action="store_true", help="build even what is finished")
 
     sub = command("forward-fill", run_forward_fill, "sources", "warehouse")
     table_choice(sub, "--tables", nargs="+", help="only these and what they depend on")

@@ -34,23 +34,28 @@ def account_accesses(accesses: DataFrame) -> DataFrame:
 
 
 def storage_accesses(accesses: DataFrame) -> DataFrame:
+    """Accesses that name both a storage key and a value, under one spelling per account."""
     complete = F.col("slot_key").isNotNull() & F.col("value").isNotNull()
     return account_accesses(accesses.where(complete))
 
 
 def first_account_access(accesses: DataFrame) -> DataFrame:
+    """The lowest block that touched each account."""
     return _with_version(_account_extreme(accesses, F.min))
 
 
 def last_account_access(accesses: DataFrame) -> DataFrame:
+    """The highest block that touched each account."""
     return _account_extreme(accesses, F.max)
 
 
 def first_storage_access(accesses: DataFrame) -> DataFrame:
+    """Each storage key's earliest read or write, by block and then by place in the block."""
     return _with_version(_storage_extreme(accesses, F.min))
 
 
 def last_storage_access(accesses: DataFrame) -> DataFrame:
+    """Each storage key's latest read or write; a value of zero does not remove the key."""
     return _storage_extreme(accesses, F.max)
 
 

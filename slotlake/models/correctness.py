@@ -113,6 +113,7 @@ def with_duty_status(voted: DataFrame) -> DataFrame:
 
 
 def live_duty_results(votes: DataFrame, committees: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """Every live duty, its earliest vote, and the age of the sighted block that it names."""
     sighted = arrivals.groupBy(*SLOT_KEY).agg(lowest_root())
     return with_voted_block(duty_votes(votes, committees, "propagation_distance"), sighted)
 
@@ -120,6 +121,7 @@ def live_duty_results(votes: DataFrame, committees: DataFrame, arrivals: DataFra
 def finalized_duty_results(
     votes: DataFrame, committees: DataFrame, outcomes: DataFrame, proposer_duties: DataFrame
 ) -> DataFrame:
+    """Every finalized duty, its earliest included vote, and the fate of the block it names."""
     voted = duty_votes(votes, committees, "inclusion_distance")
     blocks = known_blocks(outcomes, proposer_duties)
     return with_duty_status(with_voted_block(voted, blocks, "status"))

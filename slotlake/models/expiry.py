@@ -42,10 +42,12 @@ def with_expiry(last_accesses: DataFrame, blocks: DataFrame, days: int = EXPIRY_
 
 
 def account_turnover(first_accesses: DataFrame, last_accesses: DataFrame) -> DataFrame:
+    """Accounts first and last touched, per chunk of blocks."""
     return _turnover(first_accessed_accounts=first_accesses, last_accessed_accounts=last_accesses)
 
 
 def storage_turnover(first_accesses: DataFrame, last_accesses: DataFrame) -> DataFrame:
+    """Storage keys first and last touched, per chunk of blocks."""
     return _turnover(first_accessed_slots=first_accesses, last_accessed_slots=last_accesses)
 
 
@@ -70,6 +72,7 @@ def account_totals(
 def storage_totals(
     last_accesses: DataFrame, blocks: DataFrame, days: int = EXPIRY_DAYS
 ) -> DataFrame:
+    """All and expired storage keys per network."""
     return (
         with_expiry(last_accesses, blocks, days)
         .groupBy(NETWORK)
@@ -81,12 +84,14 @@ def storage_totals(
 
 
 def largest_contracts(last_accesses: DataFrame) -> DataFrame:
+    """The contracts with most storage keys; ties go to the lower address."""
     return _rank_contracts(last_accesses, "total_storage_slots")
 
 
 def most_expired_contracts(
     last_accesses: DataFrame, blocks: DataFrame, days: int = EXPIRY_DAYS
 ) -> DataFrame:
+    """The contracts with most expired storage keys; ties go to the lower address."""
     expired = with_expiry(last_accesses, blocks, days).where("expired")
     return _rank_contracts(expired, "expired_slots")
 

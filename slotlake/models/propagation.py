@@ -64,10 +64,12 @@ def first_block_sightings(sightings: DataFrame) -> DataFrame:
 
 
 def timed_blobs(sidecars: DataFrame) -> DataFrame:
+    """Sightings that say both which blob arrived and when."""
     return sidecars.where(F.col("blob_index").isNotNull() & F.col(DELAY).isNotNull())
 
 
 def first_blob_sightings(sidecars: DataFrame) -> DataFrame:
+    """Each sentry's earliest sighting of each blob of each block."""
     key = ["block_root", "blob_index", SENTRY]
     return first_seen(timed_blobs(sidecars), key, [SEEN, "source"], list(SENTRY_ATTRIBUTES))
 

@@ -37,6 +37,7 @@ def on_chain_votes(aggregates: DataFrame) -> DataFrame:
 
 
 def one_row_per_validator(lists: DataFrame) -> DataFrame:
+    """Expand the ``validators`` of committees or aggregates."""
     members = lists.withColumn(VOTER, F.explode("validators")).drop("validators")
     return members.where(F.col(VOTER).isNotNull())
 

@@ -23,6 +23,7 @@ def current_ranges(ledger: DataFrame) -> DataFrame:
 
 
 def coverage_bounds(ledger: DataFrame) -> DataFrame:
+    """Each table's lowest start and highest end, whatever holes lie between them."""
     return (
         current_ranges(ledger)
         .groupBy(*PER_TABLE)

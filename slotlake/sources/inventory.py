@@ -57,6 +57,7 @@ def inventory_nodes(inventory: DataFrame) -> DataFrame:
 
 
 def warn_of_invalid_documents(inventory: DataFrame) -> None:
+    """Log each network whose document holds no nodes because it cannot be parsed."""
     for (network,) in inventory.where(_parsed().isNull()).select(NETWORK).collect():
         log.warning("the node inventory of %s is not valid JSON; going on without it", network)
 

@@ -13,6 +13,7 @@ from pyspark.sql import SparkSession
 
 
 def escape_glob(path: str) -> str:
+    """The path as a pattern that matches only itself; Spark reads every path as a pattern."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 

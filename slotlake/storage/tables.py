@@ -97,6 +97,7 @@ class AccumulatedTable(Table):
 
 
 def stamped(rows: DataFrame, run_at: datetime | None = None) -> DataFrame:
+    """Add the run time, by default now."""
     return rows.withColumn(UPDATED, F.lit(run_at or datetime.now(timezone.utc)))
 
 
@@ -117,6 +118,8 @@ class Store(ABC):
 
 
 class SlotStore(Store):
+    """Every write rewrites only the partitions that it touches."""
+
     def write(self, rows: DataFrame, scope: Scope = EVERYTHING, run_at: datetime | None = None):
         """Replace the scope. Rows outside it stay as they are, stamps included."""
         self.dataset.recover()
@@ -154,6 +157,8 @@ class SlotStore(Store):
 
 
 class SnapshotStore(Store):
+    """The old snapshot stays readable until the new one has been computed."""
+
     table: Snapshot
 
     def write(self, rows: DataFrame, scope: Scope = EVERYTHING, run_at: datetime | None = None):

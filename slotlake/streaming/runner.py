@@ -39,6 +39,7 @@ CATCH_UP = Pace()
 
 
 def read_stream(sources: Sources, feeds: Feeds, pace: Pace) -> DataFrame:
+    """The rows of some feeds, as a stream."""
     return sources.stream(feeds.table, **pace.read_options).where(feeds.predicate())
 
 

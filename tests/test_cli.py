@@ -41,6 +41,10 @@ def test_a_table_can_be_refreshed_listed_and_checked(run, telemetry, tmp_path):
     assert run("build", "--sources", telemetry.folder, "--tables", TABLE)[0] == 0
     assert run("check", checks)[0] == 0
 
+    telemetry.add(feeds.RELAY_BID, 2, relay_name="late")
+    build = ("build", "--sources", telemetry.deliver(), "--tables", TABLE)
+    assert [run(*build, *flag)[1][0]["row_count"] for flag in ([], ["--redo"])] == [3, 4]
+
 
 def test_a_table_without_feeds_can_be_built_alone(run, telemetry):
     telemetry.entity(1, "pool")

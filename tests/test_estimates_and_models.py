@@ -134,8 +134,7 @@ def test_the_risk_model_beats_the_delay_alone_on_held_out_blocks(spark, data_dir
     assert train.risk.mean() == pytest.approx(train.orphaned.mean(), abs=0.005)
     assert area_under_curve(test.risk, orphaned) >= area_under_curve(test.first_seen_ms, orphaned)
 
-    features = orphan_risk.spread_features(Sources(spark, source_dir).read(feeds.BLOCK_SIGHTINGS))
-    rescored = orphan_risk.with_risk(features, orphan_risk.load_model(warehouse))
+    rescored = orphan_risk.score_blocks(Sources(spark, source_dir), warehouse)
     assert sorted(rescored.toPandas().risk) == pytest.approx(sorted(blocks.risk))
 
 

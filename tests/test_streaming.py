@@ -176,7 +176,8 @@ def test_forward_fill_waits_for_the_slowest_input_and_survives_a_stop(spark, tel
     assert data_files(warehouse.folder.path) == before
 
 
-def test_forward_fill_takes_over_from_a_build_and_takes_on_tables(spark, telemetry, warehouse):
+def test_forward_fill_follows_a_build_and_takes_on_tables(spark, telemetry, warehouse, monkeypatch):
+    monkeypatch.setattr("slotlake.streaming.forward_fill.MAX_LEDGER_FILES", 4)
     counts, active = auctions.RELAY_BID_COUNT, propagation.ACTIVE_SENTRIES
 
     def fill(*models):
@@ -196,6 +197,8 @@ def test_forward_fill_takes_over_from_a_build_and_takes_on_tables(spark, telemet
         fill(counts, active)
         assert warehouse.read(active.table).count() == listed
     assert rows_of(warehouse.read(counts.table), "slot", "bid_total") == [(4, 1), (5, 1), (7, 2)]
+    consolidated = warehouse.ledger.read().where(f"table_name = '{counts.name}'")
+    assert rows_of(consolidated, "start_position", "interval_size") == [(second_of(4), 895 * 12)]
 
 
 def test_a_continuous_forward_fill_picks_up_files_as_they_appear(spark, telemetry, warehouse):
