@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from slotlake.columns import CHECKPOINTS, DELAY, SENTRY, SLOT, SLOT_KEY, VOTER
 from slotlake.functions.clock import SLOT_MILLIS
+from slotlake.functions.picks import slot_clock
 from slotlake.models.model import Model, refresh
 from slotlake.operators.grouping import per_slot, sorted_aggregate
 from slotlake.operators.joins import merge_join
@@ -73,12 +74,12 @@ def finalized_member_votes(aggregates: DataFrame, committees: DataFrame) -> Data
 
 
 def by_members(votes: DataFrame, committees: DataFrame) -> DataFrame:
-    """The votes of validators that sit on one of their slot's committees, with the slot's times.
+    """The votes of validators that sit on one of their slot's committees.
 
     Duties are unique, so an inner join does it. Spark would move a semi join ahead of the
     aggregate that made ``votes``, and shuffle every sighting instead of every vote.
     """
-    return merge_join(votes, duties(committees), DUTY_KEY, "inner")
+    return merge_join(votes, duties(committees).select(*DUTY_KEY), DUTY_KEY, "inner")
 
 
 def _member_votes(votes: DataFrame, committees: DataFrame, distance: str) -> DataFrame:
@@ -87,6 +88,7 @@ def _member_votes(votes: DataFrame, committees: DataFrame, distance: str) -> Dat
     distinct = sorted_aggregate(
         votes,
         [*DUTY_KEY, "block_root"],
+        *slot_clock(),
         F.min(distance).alias(distance),
         *(nearest[name].alias(name) for name in CHECKPOINTS),
     )

@@ -32,6 +32,9 @@ STARTUP_SETTINGS = {
 # Parquet keeps no usable min/max for the legacy INT96 type, so time filters would skip nothing.
 SKIPPABLE_TIMESTAMPS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
+# Streams cache small batches, which would otherwise keep one task per shuffle partition.
+COMPACT_CACHES = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
 # Telemetry compresses a hundredfold, so a file's size says little about its rows. With these, a
 # side of a join is broadcast only after adaptive execution has measured it.
 MEASURED_BROADCASTS = {
@@ -60,8 +63,8 @@ def create_session(master: str | None = None, settings: dict | None = None) -> S
 
 def apply_defaults(spark: SparkSession) -> None:
     """Set the SQL options that suit this data, except where the session has made its own choice."""
-    groups = [SKIPPABLE_TIMESTAMPS, MEASURED_BROADCASTS, SMALL_TASKS if _is_local(spark) else {}]
-    for settings in groups:
+    small_tasks = SMALL_TASKS if _is_local(spark) else {}
+    for settings in (SKIPPABLE_TIMESTAMPS, COMPACT_CACHES, MEASURED_BROADCASTS, small_tasks):
         if all(spark.conf.get(name, None) is None for name in settings):
             for name, value in settings.items():
                 spark.conf.set(name, value)

@@ -1,12 +1,19 @@
-"""A rolling view of the sentries that were active in the last 24 hours."""
+"""A rolling view of the sentries that were active in the last 24 hours.
 
-from pyspark.sql import DataFrame, SparkSession
+Behind the view is a small table of *reports*: per sentry, each attribute's latest value and the
+time of it. A batch is merged into that, and whatever has aged out is dropped from both.
+"""
+
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotlake.columns import FEED, NETWORK, SENTRY, SENTRY_ATTRIBUTES, SLOT_TIME
 from slotlake.functions import sentries
 from slotlake.functions.picks import known
 from slotlake.models.propagation import ACTIVE_SECONDS, ACTIVE_SENTRIES
+from slotlake.operators.grouping import sorted_aggregate, stack
 from slotlake.scope import BY_SLOT_TIME
 from slotlake.session import cached
 from slotlake.sources import feeds
@@ -15,43 +22,52 @@ from slotlake.storage.tables import Snapshot
 from slotlake.storage.warehouse import Warehouse
 from slotlake.streaming.runner import CATCH_UP, Pace, await_all, read_stream, start
 
+LATEST = {
+    "newest_on_any_feed": "timestamp",
+    "last_seen_date_time": "timestamp",
+    **{c: f"struct<{SLOT_TIME}:timestamp,{c}:{kind}>" for c, kind in SENTRY_ATTRIBUTES.items()},
+}
+REPORTS = Snapshot("live_node_reports", {SENTRY: "string"} | LATEST, (SENTRY,))
 ACTIVE_NODES = Snapshot("live_node_active_last_24h", ACTIVE_SENTRIES.table.fields, (SENTRY,))
 
 
-def latest_reports(sightings: DataFrame) -> DataFrame:
-    """The stream's state: per sentry, every attribute's latest value and the time of it.
-
-    It has one row per sentry, so it grows with the fleet and not with the sightings.
-    """
+def as_reports(sightings: DataFrame) -> DataFrame:
+    """Every feed moves the clock, but only block events make a sentry active."""
     counts = F.col(FEED) == feeds.API_BLOCK
-    return sightings.groupBy(NETWORK, SENTRY).agg(
-        F.max(SLOT_TIME).alias("newest_on_any_feed"),
-        F.max(F.when(counts, F.col(SLOT_TIME))).alias("last_seen_date_time"),
-        *(F.max(F.when(counts, known(c, SLOT_TIME))).alias(c) for c in SENTRY_ATTRIBUTES),
+    return sightings.select(
+        NETWORK,
+        SENTRY,
+        F.col(SLOT_TIME).alias("newest_on_any_feed"),
+        F.when(counts, F.col(SLOT_TIME)).alias("last_seen_date_time"),
+        *(F.when(counts, known(name, SLOT_TIME)).alias(name) for name in SENTRY_ATTRIBUTES),
     )
 
 
-def still_active(reports: DataFrame) -> DataFrame:
-    """Drop the sentries, and the attribute values, that are older than 24 hours."""
-    newest = reports.select(F.unix_seconds(F.max("newest_on_any_feed"))).first()[0]
-    cutoff = BY_SLOT_TIME.value((newest or 0) - ACTIVE_SECONDS)
+def active_since(reports: DataFrame, cutoff: Column) -> DataFrame:
+    """The view: without the sentries, and the attribute values, that are older than the cutoff."""
     current = {c: F.when(F.col(c)[SLOT_TIME] >= cutoff, F.col(c)[c]) for c in SENTRY_ATTRIBUTES}
     active = reports.where(F.col("last_seen_date_time") >= cutoff)
     return active.withColumns(current | sentries.identity())
 
 
+def roll_forward(warehouse: Warehouse, fresh: DataFrame) -> None:
+    """Merge new reports into the stored ones. Merging them twice changes nothing."""
+    memory = warehouse.store(REPORTS)
+    memory.dataset.recover()
+    reports = stack(warehouse.read(REPORTS), fresh)
+    newest = [F.max(name).alias(name) for name in LATEST]
+    with cached(sorted_aggregate(reports, REPORTS.key, *newest)) as merged:
+        now = merged.select(F.unix_seconds(F.max("newest_on_any_feed"))).first()[0] or 0
+        cutoff = BY_SLOT_TIME.value(now - ACTIVE_SECONDS)
+        warehouse.store(ACTIVE_NODES).write(active_since(merged, cutoff))
+        memory.write(merged.where(F.col("newest_on_any_feed") >= cutoff))
+
+
 def stream_active_nodes(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep the sentries active in the day before the newest slot, with their latest attributes."""
-    sightings = read_stream(Sources(spark, source_dir), feeds.BLOCK_SIGHTINGS, pace)
+    reports = as_reports(read_stream(Sources(spark, source_dir), feeds.BLOCK_SIGHTINGS, pace))
     warehouse = Warehouse(spark, warehouse_dir)
-
-    def publish(state: DataFrame) -> None:
-        # Spark cannot cache a stateful batch as it is: it fails to resolve its sort order.
-        with cached(state.repartition(NETWORK, SENTRY)) as reports:
-            warehouse.store(ACTIVE_NODES).write(still_active(reports))
-
-    state = latest_reports(sightings)
-    await_all(start(state, publish, warehouse, ACTIVE_NODES.name, pace, output_mode="complete"))
+    await_all(start(reports, partial(roll_forward, warehouse), warehouse, ACTIVE_NODES.name, pace))
     return warehouse.read(ACTIVE_NODES)

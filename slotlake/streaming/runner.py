@@ -49,12 +49,10 @@ def start(
     warehouse: Warehouse,
     name: str,
     pace: Pace,
-    output_mode: str = "append",
 ) -> StreamingQuery:
     """Pass every batch to ``apply_batch``, going on from the checkpoint called ``name``."""
     return (
-        stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", warehouse.checkpoint_path(name))
+        stream.writeStream.option("checkpointLocation", warehouse.checkpoint_path(name))
         .trigger(**pace.trigger)
         .foreachBatch(lambda batch, _: apply_batch(batch))
         .start()

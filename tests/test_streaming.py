@@ -108,6 +108,7 @@ def test_sentries_and_their_values_leave_the_view_after_a_day(spark, telemetry,
     assert view() == [("leaves", 1.0), ("stays", 1.0)]
     telemetry.add(feeds.API_BLOCK, 7202, sentry="stays", meta_client_geo_latitude=None)
     assert view() == [("stays", None)]
+    assert rows_of(warehouse.read(active_nodes.REPORTS), SENTRY) == [("stays",)]
 
 
 def test_settled_slots_are_emitted_once_and_never_revised(spark, telemetry, tmp_path):
