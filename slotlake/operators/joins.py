@@ -31,9 +31,12 @@ def lookup(
     That also gives both sides a shuffle of their own, which is what adaptive execution needs to
     split a partition that is still too large, or to broadcast a dimension that proves small.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(salts)))
-    repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    return salted.join(repeated, [*network_last(on), "_salt"], how).drop("_salt")
+    salt = "_salt"
+    while salt in map(str.lower, rows.columns):
+        salt += "_"
+    salted = rows.withColumn(salt, F.pmod(F.hash(*spread_by), F.lit(salts)))
+    repeated = dimension.withColumn(salt, F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return salted.join(repeated, [*network_last(on), salt], how).drop(salt)
 
 
 def measured_lookup(
