@@ -9,7 +9,7 @@ import math
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotlake.llm.frames import per_text, with_fields
@@ -19,8 +19,9 @@ MAX_TRAINING_ROWS = 20_000
 RIVALS_PER_DOCUMENT = 4
 PASS_SCORE = 0.7
 
-# The quantile is read from a histogram of all strengths, with bins of this width.
-STRENGTH_STEP = 0.01
+# The quantile is read from a histogram of all strengths, whose bins are fine only around it.
+# Features lie between 0 and 1, so the weights alone bound the number of bins.
+_COARSE_BIN, _FINE_BIN = 1e-2, 1e-6
 
 _RIDGE = 0.1
 _NEWTON_STEPS = 25
@@ -111,23 +112,31 @@ def cut_at_quantile(
     """
     strength = F.col("strength")
     bad_chance = 1 / (1 + F.exp(ranker.slope * strength + ranker.intercept))
-    # Features lie between 0 and 1, so the weights alone bound the number of bins.
-    histogram = sorted(
-        ranked.groupBy(F.round(strength / STRENGTH_STEP).cast("bigint"))
-        .agg(F.count("*"), F.sum(bad_chance.cast("decimal(20,9)")))
-        .collect()
-    )
-    cut = _quantile_edge(np.array(histogram, float), reject_share) if histogram else 0.0
+    rejected = bad_chance if reject_share is None else F.lit(reject_share)
+    cut = _quantile(ranked, rejected.cast("decimal(20,9)"))
     score = 1 / (1 + F.exp(cut - strength - math.log(PASS_SCORE / (1 - PASS_SCORE))))
     return ranked.withColumns({"score": score, "predicted": (score >= PASS_SCORE).cast("int")})
 
 
-def _quantile_edge(histogram: np.ndarray, reject_share: float | None) -> float:
-    bins, rows, expected_bad = histogram.T
-    wanted = expected_bad.sum() if reject_share is None else reject_share * rows.sum()
-    edges = np.concatenate([[bins[0] - 1], (bins[:-1] + bins[1:]) / 2, [bins[-1] + 1]])
-    rows_below = np.concatenate([[0], np.cumsum(rows)])
-    return float(edges[np.argmin(np.abs(rows_below - wanted))] * STRENGTH_STEP)
+def _quantile(ranked: DataFrame, rejected: Column) -> float:
+    """A strength that no row has, with about as many rows below it as ``rejected`` adds up to."""
+    strength = F.col("strength")
+
+    def histogram(*bins: Column) -> np.ndarray:
+        totals = F.min(strength), F.max(strength), F.count("*"), F.sum(rejected)
+        rows = ranked.groupBy(*bins).agg(*totals).collect()
+        return np.array(sorted(row[len(bins) :] for row in rows), float).reshape(-1, 4).T
+
+    coarse = F.floor(strength / _COARSE_BIN)
+    lowest, highest, rows, shares = histogram(coarse)
+    if not len(rows):
+        return 0.0
+    wanted = shares.sum()
+    around = np.searchsorted(np.cumsum(rows)[:-1], wanted)
+    fine = F.when(strength.between(lowest[around], highest[around]), F.floor(strength / _FINE_BIN))
+    lowest, highest, rows, _ = histogram(coarse, fine)
+    edges = np.concatenate([[lowest[0] - 1], (highest[:-1] + lowest[1:]) / 2, [highest[-1] + 1]])
+    return float(edges[np.argmin(np.abs(np.cumsum([0, *rows]) - wanted))])
 
 
 def _training_sample(docs: DataFrame, labels: DataFrame, max_rows: int, seed: int):
@@ -141,7 +150,9 @@ def _training_sample(docs: DataFrame, labels: DataFrame, max_rows: int, seed: in
         .orderBy(draw)
         .limit(max_rows)
     )
-    measured = per_text(lambda texts: {"features": list(text_features(texts))}, "features array<double>")
+    measured = per_text(
+        lambda texts: {"features": list(text_features(texts))}, "features array<double>"
+    )
     sample = (
         with_fields(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), measured)
         .select("doc_id", "quality", "features")
