@@ -54,7 +54,7 @@ ALLOWED = (
     # Placeholders and spelled-out alphabets.
     r"(?i)example|placeholder|changeme|abcdefgh|01234567",
     # Long words, identifiers and paths.
-    r"^(?:[A-Z]?[a-z]{2,}+|[A-Z]{2,}+(?![a-z0-9])|[0-9]{1,4}+(?![A-Za-z0-9])|[+/_-][a-z]?+)++$",
+    r"^(?:[A-Z]?[a-z]{2,}+|[A-Z]{2,}+(?![a-z0-9])|[0-9]{1,4}+(?![A-Za-z0-9])|[+/_-][a-z]*+)++$",
 )
 
 
