@@ -34,7 +34,7 @@ def _cells(prints: np.ndarray) -> np.ndarray:
 
 
 def _window_set(windows: pa.Table) -> tuple:
-    """A sieve of the fingerprints' leading bits, the fingerprints by length, each phrase's items."""
+    """A sieve of leading bits, the fingerprints by window length, and each phrase's items."""
     prints = windows["fingerprint"].to_numpy().view(np.uint64)
     lengths = windows["length"].to_numpy()
     sieve = np.zeros(1 << _SIEVE_BITS, bool)
@@ -92,7 +92,7 @@ def _scan(windows: Broadcast, cut: bool, texts: list[bytes], earlier: pa.Array |
 
 
 def _window_sets(benchmark: DataFrame, window: int, max_bytes: int) -> list[Broadcast]:
-    """The benchmark's windows, measured and then broadcast in parts of about ``max_bytes`` at most."""
+    """The benchmark's windows, measured and then broadcast in parts that fit ``max_bytes``."""
     spark = benchmark.sparkSession
     found = per_text(
         partial(_item_windows, window),
@@ -154,7 +154,8 @@ def find_contamination(
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **settings) -> DataFrame:
     """The rows that :func:`find_contamination` finds clean, unchanged."""
     packed = docs.select(F.struct("*").alias("row"), "text")
-    return find_contamination(packed, benchmark, **settings).where("NOT contaminated").select("row.*")
+    judged = find_contamination(packed, benchmark, **settings)
+    return judged.where("NOT contaminated").select("row.*")
 
 
 def cut_contaminated_spans(

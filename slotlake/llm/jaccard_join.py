@@ -82,8 +82,8 @@ def similar_pairs(
             .join(store(ids.toDF("other", "other_id")), "other")
             .selectExpr("least(id, other_id) doc_id", "greatest(id, other_id) other_id", "jaccard")
         )
-        membership = lookup(rows, ids, ["node"], ["key"]).selectExpr("doc_id", "id representative_id")
-        return materialize(pairs), materialize(membership)
+        members = lookup(rows, ids, ["node"], ["key"]).selectExpr("doc_id", "id representative_id")
+        return materialize(pairs), materialize(members)
 
 
 def _row_key() -> Column:
@@ -134,7 +134,7 @@ def _distinct_sets(docs: DataFrame, width: int, similarity: Similarity, store: S
 
 
 def _classes(docs: DataFrame, width: int, similarity: Similarity) -> DataFrame:
-    """For each row ``key``: ``n_shingles``, ``component_id``, and whether it is the one that stays."""
+    """For each row ``key``: ``n_shingles``, ``component_id``, and whether it ``stays``."""
     with scratch_tables(docs.sparkSession) as store:
         rows, sets = _distinct_sets(docs, width, similarity, store)
         roots = linked_components(sets, similarity, store)

@@ -188,10 +188,10 @@ def _automaton() -> ahocorasick.Automaton:
 
 
 def _expand_anchors(automaton: ahocorasick.Automaton, encoded: bytes) -> list[tuple]:
-    text = encoded.decode(errors="replace")
+    text, lowered = encoded.decode(errors="replace"), encoded.lower().decode(errors="replace")
     consumed: dict[str, int] = defaultdict(int)
     found = []
-    for last, (width, rank, kind, parse) in automaton.iter(encoded.lower().decode(errors="replace")):
+    for last, (width, rank, kind, parse) in automaton.iter(lowered):
         at = last + 1 - width
         if at >= consumed[kind] and (match := parse(text, at, last + 1, consumed[kind])):
             start, consumed[kind], valid = match

@@ -95,7 +95,9 @@ def with_pseudo_likelihood(docs: DataFrame, model: LanguageModel) -> DataFrame:
     parameters = docs.sparkSession.sparkContext.broadcast(model.parameters)
     score = partial(_score, replace(model, parameters=None), parameters)
     scored = with_fields(docs, per_text(score, "n_tokens bigint, log_likelihood double"))
-    return scored.withColumn("pseudo_perplexity", F.exp(-F.try_divide("log_likelihood", "n_tokens")))
+    return scored.withColumn(
+        "pseudo_perplexity", F.exp(-F.try_divide("log_likelihood", "n_tokens"))
+    )
 
 
 class _Tokens:
@@ -144,11 +146,15 @@ def _partial_counts(shape: Shape, batches: Iterator[pa.RecordBatch]) -> Iterator
 def _count_words(texts: DataFrame, shape: Shape, seed: int) -> LanguageModel:
     """An untrained model, which knows how frequent words, outlines and bytes are in all texts."""
     outlines = shape.tokens // _TOKENS_PER_OUTLINE
-    partials = texts.mapInArrow(partial(_partial_counts, shape), "key long, outline int, count long")
+    partials = texts.mapInArrow(
+        partial(_partial_counts, shape), "key long, outline int, count long"
+    )
     with scratch_tables(texts.sparkSession) as store:
         totals = store(partials.groupBy("key", "outline").agg(F.sum("count").alias("n")))
         words = totals.where(F.col("outline") != _BYTES)
-        common = sorted(words.orderBy(F.desc("n"), "key").take(shape.tokens - outlines), key=_unsigned)
+        common = sorted(
+            words.orderBy(F.desc("n"), "key").take(shape.tokens - outlines), key=_unsigned
+        )
         by_outline = words.groupBy("outline").sum("n").collect()
         by_byte = totals.where(F.col("outline") == _BYTES).select("key", "n").collect()
 

@@ -61,7 +61,7 @@ def pseudo_likelihood_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The words taken from each document when sources weigh 1, 2, 3 in turn, for 3 epochs at most."""
+    """The words taken from each document if sources weigh 1, 2, 3 in turn, up to 3 epochs."""
     docs = read_table(spark, sf_dir, "documents")
     return plan_mix(docs, cyclic_weights(SOURCE_WEIGHTS), MAX_EPOCHS).selectExpr(
         "doc_id", "size", "source_size", "target", "size * repeats AS taken", "repeats", "source"
@@ -97,7 +97,7 @@ def repeated_passage_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def near_duplicate_components(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document's family of near duplicates, at a Jaccard similarity of 0.8 on 5-word shingles."""
+    """Each document's family of near duplicates, at a similarity of 0.8 on 5-word shingles."""
     linked = with_components(read_table(spark, sf_dir, "documents"))
     return linked.select("doc_id", "n_shingles", "component_id")
 

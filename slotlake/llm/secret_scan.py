@@ -73,10 +73,11 @@ def peak_entropy(candidate: Column, characters: CharacterClass) -> Column:
         lost = F.coalesce(F.get(gain, F.get(counts, leaves) - 1), F.lit(0))
         won = F.get(gain, F.get(counts, enters) - (enters == leaves).cast("int"))
         mass = state["mass"] - lost + won
+        moved = F.transform(
+            counts, lambda n, code: n + (code == enters).cast("int") - (code == leaves).cast("int")
+        )
         return F.struct(
-            F.transform(
-                counts, lambda n, code: n + (code == enters).cast("int") - (code == leaves).cast("int")
-            ).alias("counts"),
+            moved.alias("counts"),
             mass.alias("mass"),
             F.least(state["lowest"], F.when(step["full"], mass)).alias("lowest"),
         )
@@ -104,7 +105,7 @@ def peak_entropy(candidate: Column, characters: CharacterClass) -> Column:
 
 
 def _matches(kind: str, pattern: str, accept: Callable[[Column], Column] | None = None) -> Column:
-    """The leftmost matches that ``accept`` passes. Their places are summed from the gaps' lengths."""
+    """The leftmost matches that ``accept`` passes. Places are sums of the lengths before."""
     text = whole_text()
 
     def placed(values: Column) -> Column:
@@ -163,7 +164,9 @@ def find_secrets(
     spans = F.transform(
         distinct,
         lambda span: F.struct(
-            span["start"].alias("start"), span["end"].alias("end"), kinds[span["rank"]].alias("kind")
+            span["start"].alias("start"), span["end"].alias("end"), kinds[
+                span["rank"]
+            ].alias("kind")
         ),
     )
     return docs.withColumn("spans", spans)

@@ -108,13 +108,14 @@ def minimax_cuts(groups: DataFrame, shards: int, page_size: int = PAGE_SIZE) ->
     total, largest = groups.agg(F.max("end"), F.max(F.col("end") - F.col("start"))).first()
     if total is None:
         return Cuts(0, [0] * shards)
+    edges = [F.sort_array(F.collect_list(edge)).alias(f"{edge}s") for edge in ("start", "end")]
     pages: set[int] = set()
     unproven = [total * shard // shards for shard in range(shards)]
     while unproven:
         pages |= {cut // page_size + step for cut in unproven for step in (-1, 0, 1)}
         capacity, starts, unproven = (
             groups.where(_touches(sorted(pages), page_size))
-            .agg(*(F.sort_array(F.collect_list(edge)).alias(f"{edge}s") for edge in ("start", "end")))
+            .agg(*edges)
             .withColumn("capacity", _least_capacity(total, largest, shards))
             .withColumn("cuts", _even_cuts(total, shards))
             .select("capacity", "cuts", F.array_except("cuts", F.concat("starts", "ends")))
@@ -124,7 +125,7 @@ def minimax_cuts(groups: DataFrame, shards: int, page_size: int = PAGE_SIZE) ->
 
 
 def _lay_out(pieces: DataFrame, low_bits: int) -> DataFrame:
-    """Add the ``start`` and ``first_row`` of each piece, summed stretch by stretch of the hashes."""
+    """Add the ``start`` and ``first_row`` of each piece, summed by stretches of the hashes."""
 
     def sum_before(column: str, order) -> Column:
         return F.sum(column).over(order.rowsBetween(Window.unboundedPreceding, 0)) - F.col(column)
@@ -180,7 +181,9 @@ def _forward(position: Column) -> Column:
 
 
 def _nearest(position: Column) -> Column:
-    return _snap(position, lambda at, start, end: F.when(at - start < end - at, start).otherwise(end))
+    return _snap(
+        position, lambda at, start, end: F.when(at - start < end - at, start).otherwise(end)
+    )
 
 
 def _repeat(times: int, initial: Column, step) -> Column:

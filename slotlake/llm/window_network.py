@@ -54,7 +54,9 @@ class WindowNetwork:
         layers = network.layers
         smoothed = counts.reshape(shape.blocks, shape.block_size, 1) + 0.01
         layers["embeddings"][:] = random.normal(0, 0.3, layers["embeddings"].shape)
-        layers["mixing"][:] = random.normal(0, len(layers["mixing"]) ** -0.5, layers["mixing"].shape)
+        layers["mixing"][:] = random.normal(
+            0, len(layers["mixing"]) ** -0.5, layers["mixing"].shape
+        )
         layers["block_biases"][:] = np.log(smoothed.sum(axis=1) / smoothed.sum())
         layers["token_biases"][:] = np.log(smoothed / smoothed.sum(axis=1, keepdims=True))
         return network
@@ -62,7 +64,7 @@ class WindowNetwork:
     def log_probabilities(
         self, contexts: np.ndarray, targets: np.ndarray, gradient: "WindowNetwork | None" = None
     ) -> np.ndarray:
-        """The log-probability of each target; that of their sum's slope is added to ``gradient``."""
+        """The log-probability of each target; the slope of their sum is added to ``gradient``."""
         layers = self.layers
         order = np.argsort(targets)
         contexts = contexts[order]

@@ -85,3 +85,7 @@ def run_sql(folder: str, statement: str) -> pa.Table:
         for name in ("documents", "benchmark", "labels"):
             connection.sql(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
         return pa.table(connection.sql(statement))
+
+
+def texts_of(folder: str) -> dict[int, str]:
+    return {row["doc_id"]: row["text"] for row in run_sql(folder, "FROM documents").to_pylist()}

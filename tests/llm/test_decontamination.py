@@ -89,7 +89,7 @@ def test_spans_or_whole_documents_can_be_removed(spark):
 def test_a_matching_fingerprint_with_other_words_is_no_hit(spark, monkeypatch):
     window_set = decontamination._window_set
     monkeypatch.setattr(
-        decontamination, "_window_set", lambda rows: (*window_set(rows)[:2], {b"other words": ["1"]})
+        decontamination, "_window_set", lambda rows: (*window_set(rows)[:2], {b"other": ["1"]})
     )
     rows = [(1, "same fingerprint")]
     assert drop_contaminated(documents(spark, rows), literal_rows(spark, rows, ITEM)).count() == 1

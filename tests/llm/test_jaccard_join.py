@@ -92,21 +92,28 @@ def test_every_link_between_different_sets_is_listed_once(spark, tangled):
     ]
     pairs, membership = similar_pairs(documents(spark, rows))
     assert rows_of(pairs) == sorted(links)
-    assert rows_of(membership) == sorted((n, first[s] if (s := shingles(t)) else n) for n, t in rows)
+    assert rows_of(membership) == sorted(
+        (n, first[s] if (s := shingles(t)) else n) for n, t in rows
+    )
 
 
 def test_one_row_of_a_large_family_stays_after_a_linear_number_of_comparisons(spark, monkeypatch):
     compared, verified = [], prefix_groups._verified
-    monkeypatch.setattr(
-        prefix_groups, "_verified", lambda *given: compared.append(given[0].count()) or verified(*given)
-    )
+
+    def counting(pairs, *others):
+        compared.append(pairs.count())
+        return verified(pairs, *others)
+
+    monkeypatch.setattr(prefix_groups, "_verified", counting)
     rng = random.Random(13)
     base, long = prose(rng, 200), prose(rng, 120_000)
     rows = [(n, " ".join(edited(rng, base, n % 3))) for n in range(600)]
     rows += [(700, " ".join(long)), (701, " ".join(long[9000:])), (None, rows[0][1]), *ODD_ROWS]
     kept = records(drop_near_duplicates(documents(spark, rows, clashing=True)))
 
-    assert Counter((r["doc_id"], r["text"]) for r in kept) == Counter({rows[0], rows[600], *ODD_ROWS})
+    assert Counter((r["doc_id"], r["text"]) for r in kept) == Counter(
+        {rows[0], rows[600], *ODD_ROWS}
+    )
     assert_only_outputs_changed(kept)
     assert sum(compared) < 5 * len(rows)
 

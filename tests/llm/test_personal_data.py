@@ -6,7 +6,7 @@ import re
 
 from slotlake.llm.personal_data import BASE_KINDS, find_personal_data, redact_personal_data
 from slotlake.llm.queries import personal_data_report
-from tests.llm.corpus import ODD_ROWS, assert_only_outputs_changed, documents, records, run_sql
+from tests.llm.corpus import ODD_ROWS, assert_only_outputs_changed, documents, records, texts_of
 
 
 def luhn(digits: str) -> bool:
@@ -21,7 +21,7 @@ def by_patterns(text: str | None) -> list[tuple]:
     kinds = [
         (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda match: True),
         (r"[0-9]+(\.[0-9]+){3}", lambda match: max(map(float, match.split("."))) <= 255),
-        (r"[0-9]([ -]?[0-9])+", lambda match: 12 <= len(digits(match)) <= 19 and luhn(digits(match))),
+        (r"[0-9]([ -]?[0-9])+", lambda run: 12 <= len(digits(run)) <= 19 and luhn(digits(run))),
         (r"\+[0-9][ ().0-9-]+[0-9]", lambda match: 9 <= len(digits(match)) <= 15),
     ]
     found = [
@@ -35,7 +35,8 @@ def by_patterns(text: str | None) -> list[tuple]:
 
 def test_base_spans_are_those_of_the_patterns_on_tangled_and_odd_rows(spark):
     rng = random.Random(1)
-    pieces = [*"@@..+- ()a_Z0019:İ😀٣", "255", "256", ".com", "4111 1111", "1.2.3", "+1 555", "b@c.d"]
+    pieces = [*"@@..+- ()a_Z0019:İ😀٣", "255", "256", ".com"]
+    pieces += ["4111 1111", "1.2.3", "+1 555", "b@c.d"]
     rows = [(n, "".join(rng.choices(pieces, k=40))) for n in range(3000)]
     long_text = "a@b.co 10.0.0.1 4111-1111-1111-1111 +44 20 7946 0000 x " * 4000
     rows += [(-1, long_text), (-2, "1.1.1." + "0" * 5000 + "7"), *ODD_ROWS]
@@ -74,7 +75,7 @@ def test_cues_and_schemes_add_spans_and_redaction_replaces_them(spark):
 
 
 def test_the_report_counts_and_digests_the_base_spans(spark, sample_dir):
-    texts = {row["doc_id"]: row["text"] for row in run_sql(sample_dir, "FROM documents").to_pylist()}
+    texts = texts_of(sample_dir)
     report = records(personal_data_report(spark, sample_dir))
     assert len(report) == len(texts) and sum(row["n_card"] for row in report) > 0
     for row in report:

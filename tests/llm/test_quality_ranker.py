@@ -44,7 +44,9 @@ def test_a_bounded_sample_ranks_all_rows_and_the_cut_follows_the_quantile(spark)
     result = records(cut_at_quantile(ranked, ranker))
     assert len(result) == len(rows)
     assert_only_outputs_changed(result, "strength", "score", "predicted")
-    assert all(0 <= row["score"] <= 1 and row["predicted"] == (row["score"] >= 0.7) for row in result)
+    assert all(
+        0 <= row["score"] <= 1 and row["predicted"] == (row["score"] >= 0.7) for row in result
+    )
     verdicts = {row["doc_id"]: row["predicted"] for row in result}
     assert sum(verdicts[n] != (n % 5 > 0) for n in range(200, 300)) <= 2
     assert len({row["score"] for row in result if not row["text"]}) == 1
@@ -72,5 +74,7 @@ def test_held_out_labels_are_predicted_and_never_learned_from(spark, sample_dir,
 
     for label in tested:
         label["quality"] = 1 - label["quality"]
-    flipped = write_corpus(tmp_path, run_sql(sample_dir, "FROM documents").to_pylist(), labels=labels)
+    flipped = write_corpus(
+        tmp_path, run_sql(sample_dir, "FROM documents").to_pylist(), labels=labels
+    )
     assert records(quality_scores(spark, flipped).orderBy("doc_id")) == scores

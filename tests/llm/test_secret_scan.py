@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from slotlake.llm.queries import secret_report
 from slotlake.llm.secret_scan import BASE_KINDS, CLASSES, find_secrets, peak_entropy, redact_secrets
 from tests.helpers import final_plan
-from tests.llm.corpus import ODD_ROWS, assert_only_outputs_changed, documents, records, run_sql
+from tests.llm.corpus import ODD_ROWS, assert_only_outputs_changed, documents, records, texts_of
 
 ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([a-z0-9+/_.=-]+)"""
 
@@ -30,7 +30,8 @@ def by_patterns(text: str | None) -> list[tuple]:
 
 def test_base_spans_are_those_of_the_patterns_on_tangled_and_odd_rows(spark):
     rng = random.Random(2)
-    pieces = [*"=:: '\"\né😀x", "token", "API_Key", "ſecret", "toKen", "AKIA", "Q7Q7Q7Q7", "0f" * 6]
+    pieces = [*"=:: '\"\né😀x", "token", "API_Key", "ſecret", "toKen"]
+    pieces += ["AKIA", "Q7Q7Q7Q7", "0f" * 6]
     rows = [(n, "".join(rng.choices(pieces, k=40))) for n in range(1500)]
     rows += [(-1, "token:token:abcdefg"), (-2, "é passwd = 'sesame1' " * 5000), *ODD_ROWS]
     result = records(find_secrets(documents(spark, rows, clashing=True)))
@@ -79,7 +80,7 @@ def test_random_strings_are_redacted_unless_the_allow_list_has_them(spark):
 
 
 def test_the_report_needs_no_python_and_no_shuffle(spark, sample_dir):
-    texts = {row["doc_id"]: row["text"] for row in run_sql(sample_dir, "FROM documents").to_pylist()}
+    texts = texts_of(sample_dir)
     report = secret_report(spark, sample_dir)
     assert not re.search("Python|Arrow|Exchange", final_plan(report))
     assert sum(row.n_assign for row in report.collect()) > 0

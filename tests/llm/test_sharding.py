@@ -12,14 +12,16 @@ from slotlake.llm.queries import shard_assignment
 from slotlake.llm.sharding import assign_shards, minimax_cuts, write_shards
 from slotlake.session import literal_rows
 from tests.helpers import data_files, session_with
-from tests.llm.corpus import ODD_ROWS, assert_only_outputs_changed, documents, records, run_sql
+from tests.llm.corpus import ODD_ROWS, assert_only_outputs_changed, documents, records, texts_of
 
 
 def least_capacity(sizes: list[int], shards: int) -> int:
     ends = [0, *accumulate(sizes)]
     best = ends
     for _ in range(shards - 1):
-        best = [min(max(best[j], end - ends[j]) for j in range(i + 1)) for i, end in enumerate(ends)]
+        best = [
+            min(max(best[j], end - ends[j]) for j in range(i + 1)) for i, end in enumerate(ends)
+        ]
     return best[-1]
 
 
@@ -78,7 +80,7 @@ def test_an_empty_table_has_no_shards(spark):
 
 
 def test_the_corpus_fills_all_40_shards(spark, sample_dir):
-    texts = {row["doc_id"]: row["text"] for row in run_sql(sample_dir, "FROM documents").to_pylist()}
+    texts = texts_of(sample_dir)
     report = records(shard_assignment(spark, sample_dir))
     rows = [row | {"text": texts.pop(row["doc_id"])} for row in report]
     assert not texts and len(assert_best_partition(rows, 40)) == 40
