@@ -120,8 +120,8 @@ def orphan_risk_model(
 
 
 def _in_slots(delay: str) -> Column:
-    """The delay as a share of the slot. Beyond its end, later says nothing more."""
-    return F.greatest(F.lit(0.0), F.least(F.col(delay) / SLOT_MILLIS, F.lit(1.0)))
+    """The delay in slots. It goes on rising beyond the first, but only logarithmically."""
+    return F.asinh(F.col(delay) / SLOT_MILLIS)
 
 
 def _vectorized(blocks: DataFrame) -> DataFrame:

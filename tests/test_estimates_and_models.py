@@ -17,6 +17,7 @@ from slotlake.session import literal_rows
 from slotlake.sources import feeds
 from slotlake.sources.reader import Sources
 from tests.helpers import assert_matches_sql, rows_of, run_sql
+from tests.telemetry import second_of
 
 
 @pytest.fixture(params=["large", "messy"])
@@ -138,6 +139,16 @@ def test_the_risk_model_beats_the_delay_alone_on_held_out_blocks(spark, data_dir
     assert sorted(rescored.toPandas().risk) == pytest.approx(sorted(blocks.risk))
 
 
+def test_delays_beyond_the_slot_still_tell_orphans_apart(spark, telemetry):
+    for slot in range(100):
+        telemetry.add(feeds.API_BLOCK, slot, block_root="r", delay=13_000 if slot % 2 else 30_000)
+        if slot % 2:
+            telemetry.add(feeds.CANONICAL_BLOCK, slot, block_root="r")
+    scored = orphan_risk.orphan_risk_model(spark, telemetry.deliver(), test_from=second_of(50))
+    test = scored.where("split = 'test'").toPandas()
+    assert area_under_curve(test.risk, test.orphaned.astype(bool)) == 1
+
+
 @pytest.mark.parametrize("finalized, risk", [([], 0.5), ([0, 1], 0.0), ([9], 1.0)])
 def test_blocks_get_a_risk_even_if_there_is_little_to_learn_from(spark, telemetry, finalized, risk):
     for slot in (0, 1):
