@@ -1,7 +1,8 @@
 """The first and last time that each account and each storage key was touched.
 
-Every reduction here takes either raw accesses or its own earlier results, so block ranges can
-be merged into the stored tables in any order and any number of times.
+Every reduction here also folds its own earlier results, so block ranges can be merged into the
+stored tables in any order and any number of times. A fold leaves the spelling of addresses alone,
+so that a filter on one reaches the stored files.
 """
 
 from collections.abc import Callable
@@ -41,22 +42,22 @@ def storage_accesses(accesses: DataFrame) -> DataFrame:
 
 def first_account_access(accesses: DataFrame) -> DataFrame:
     """The lowest block that touched each account."""
-    return _with_version(_account_extreme(accesses, F.min))
+    return _first_per_account(account_accesses(accesses))
 
 
 def last_account_access(accesses: DataFrame) -> DataFrame:
     """The highest block that touched each account."""
-    return _account_extreme(accesses, F.max)
+    return _last_per_account(account_accesses(accesses))
 
 
 def first_storage_access(accesses: DataFrame) -> DataFrame:
     """Each storage key's earliest read or write, by block and then by place in the block."""
-    return _with_version(_storage_extreme(accesses, F.min))
+    return _first_per_key(storage_accesses(accesses))
 
 
 def last_storage_access(accesses: DataFrame) -> DataFrame:
     """Each storage key's latest read or write; a value of zero does not remove the key."""
-    return _storage_extreme(accesses, F.max)
+    return _last_per_key(storage_accesses(accesses))
 
 
 def account_lifetimes(accesses: DataFrame) -> DataFrame:
@@ -75,21 +76,29 @@ def _widest_lifetime(spans: DataFrame) -> DataFrame:
     )
 
 
-def _account_extreme(accesses: DataFrame, pick: Callable[..., Column]) -> DataFrame:
-    by_account = account_accesses(accesses).groupBy(*ACCOUNT_KEY)
-    return by_account.agg(pick("block_number").alias("block_number"))
+def _first_per_account(accesses: DataFrame) -> DataFrame:
+    firsts = accesses.groupBy(*ACCOUNT_KEY).agg(F.min("block_number").alias("block_number"))
+    return _with_version(firsts)
+
+
+def _last_per_account(accesses: DataFrame) -> DataFrame:
+    return accesses.groupBy(*ACCOUNT_KEY).agg(F.max("block_number").alias("block_number"))
+
+
+def _first_per_key(accesses: DataFrame) -> DataFrame:
+    return _with_version(_storage_extreme(accesses, F.min))
+
+
+def _last_per_key(accesses: DataFrame) -> DataFrame:
+    return _storage_extreme(accesses, F.max)
 
 
 def _storage_extreme(accesses: DataFrame, pick: Callable[..., Column]) -> DataFrame:
     # The block is an aggregate of its own, so readers that skip the value skip the sort.
     chosen = pick(F.struct(*ACCESS_ORDER))
-    return (
-        storage_accesses(accesses)
-        .groupBy(*network_last(STORAGE_KEY))
-        .agg(
-            pick("block_number").alias("block_number"),
-            *(chosen[name].alias(name) for name in (*PLACE_IN_BLOCK, "value")),
-        )
+    return accesses.groupBy(*network_last(STORAGE_KEY)).agg(
+        pick("block_number").alias("block_number"),
+        *(chosen[name].alias(name) for name in (*PLACE_IN_BLOCK, "value")),
     )
 
 
@@ -109,13 +118,13 @@ FIRST_ACCOUNT_ACCESS = Model(
         "int_address_first_access",
         _ACCOUNT | {"version": "bigint"},
         ("address",),
-        fold=first_account_access,
+        fold=_first_per_account,
     ),
     first_account_access,
     feeds.ACCOUNT_ACCESSES,
 )
 LAST_ACCOUNT_ACCESS = Model(
-    AccumulatedTable("int_address_last_access", _ACCOUNT, ("address",), fold=last_account_access),
+    AccumulatedTable("int_address_last_access", _ACCOUNT, ("address",), fold=_last_per_account),
     last_account_access,
     feeds.ACCOUNT_ACCESSES,
 )
@@ -124,7 +133,7 @@ FIRST_STORAGE_ACCESS = Model(
         "int_address_storage_slot_first_access",
         _STORAGE | {"version": "bigint"},
         ("address", "slot_key"),
-        fold=first_storage_access,
+        fold=_first_per_key,
         tie_breakers=PLACE_IN_BLOCK,
     ),
     first_storage_access,
@@ -135,7 +144,7 @@ LAST_STORAGE_ACCESS = Model(
         "int_address_storage_slot_last_access",
         _STORAGE,
         ("address", "slot_key"),
-        fold=last_storage_access,
+        fold=_last_per_key,
         tie_breakers=PLACE_IN_BLOCK,
     ),
     last_storage_access,

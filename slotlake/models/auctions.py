@@ -3,15 +3,15 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotlake.columns import NETWORK, SLOT, SLOT_KEY, SLOT_TIME, WEI
+from slotlake.columns import NETWORK, SLOT, SLOT_KEY, SLOT_TIME, WEI, Columns, ddl
 from slotlake.functions.clock import SLOT_MILLIS, floor_to
 from slotlake.functions.picks import sorted_set
 from slotlake.models.blocks import BLOCK_STATUS, FINALIZED_BLOCK, LIVE_BLOCK
-from slotlake.models.model import AnySlot, Model, refresh
+from slotlake.models.model import AnySlot, Match, Model, refresh
 from slotlake.operators.grouping import first_row, per_slot
 from slotlake.operators.joins import lookup
 from slotlake.sources import feeds
-from slotlake.storage.tables import DAILY, SlotTable
+from slotlake.storage.tables import DAILY, SlotSummary, SlotTable
 
 CHUNK_MILLIS = 50
 HASH_KEY = (NETWORK, "block_hash")
@@ -41,30 +41,48 @@ DELIVERED_BLOCK = {
 
 
 def earliest_bid_time() -> Column:
-    """The time of a group's first bid. Relays write 0 when they do not know it."""
-    first = F.min("timestamp_ms")
-    return F.when(first != 0, F.timestamp_millis(first)).alias("earliest_bid_date_time")
+    """The time of a group's first bid."""
+    return _bid_time(F.min("timestamp_ms"))
 
 
-def delivered_blocks(blocks: DataFrame, deliveries: DataFrame, bids: DataFrame) -> DataFrame:
-    """The blocks that a relay delivered, with the relays, the terms and what was bid for them.
+def _bid_time(millis: Column) -> Column:
+    """Relays write 0 when they do not know the time."""
+    return F.when(millis != 0, F.timestamp_millis(millis)).alias("earliest_bid_date_time")
 
-    Deliveries and bids are reduced to one row per payload hash before anything is joined.
-    """
+
+def _price_range() -> list[Column]:
+    return [F.min("timestamp_ms").alias("timestamp_ms"), F.max("value").alias("value")]
+
+
+def payload_summaries(deliveries: DataFrame, bids: DataFrame) -> DataFrame:
+    """Per payload hash: its first bid time and highest value, and how it was delivered, if so."""
     terms = F.struct(*DELIVERY_TERMS, F.col("num_tx").alias("transaction_count"))
-    delivered = (
-        deliveries.groupBy(*HASH_KEY)
-        .agg(sorted_set("relay_name").alias("relay_names"), F.min(terms).alias("terms"))
-        .select(*HASH_KEY, "relay_names", "terms.*")
+    delivered = deliveries.groupBy(*HASH_KEY).agg(
+        sorted_set("relay_name").alias("relay_names"), F.min(terms).alias("terms")
+    )
+    return delivered.join(bids.groupBy(*HASH_KEY).agg(*_price_range()), list(HASH_KEY), "full")
+
+
+def merged_summaries(summaries: DataFrame) -> DataFrame:
+    """One summary per hash from those of several ranges, in any order and with any repeats."""
+    relays = F.sort_array(F.array_distinct(F.flatten(F.collect_set("relay_names"))))
+    return summaries.groupBy(*HASH_KEY).agg(
+        relays.alias("relay_names"), F.min("terms").alias("terms"), *_price_range()
     )
-    highest = F.max("value")
-    prices = bids.groupBy(*HASH_KEY).agg(
-        earliest_bid_time(), F.when(highest != 0, highest).alias("value")
+
+
+def delivered_blocks(blocks: DataFrame, summaries: DataFrame) -> DataFrame:
+    """The blocks that a relay delivered, with the relays, the terms and what was bid for them."""
+    sold = summaries.where(F.col("terms").isNotNull()).select(
+        *HASH_KEY,
+        "relay_names",
+        "terms.*",
+        _bid_time(F.col("timestamp_ms")),
+        F.when(F.col("value") != 0, F.col("value")).alias("value"),
     )
     payloads = blocks.withColumnsRenamed(
         {f"execution_payload_{c}": c for c in ("block_hash", "parent_hash", "block_number")}
     )
-    sold = delivered.join(prices, list(HASH_KEY), "left")
     return lookup(payloads, sold, HASH_KEY, ["slot", "block_root"], "inner")
 
 
@@ -102,26 +120,36 @@ def bidding_curves(bids: DataFrame) -> DataFrame:
     )
 
 
-_TRACES = (AnySlot(feeds.DELIVERIES), AnySlot(feeds.BIDS))
-
-LIVE_DELIVERY = Model(
-    SlotTable("fct_block_mev_head", DELIVERED_BLOCK, ("block_root",)),
-    delivered_blocks,
-    LIVE_BLOCK,
-    *_TRACES,
-)
-FINALIZED_DELIVERY = Model(
-    SlotTable("int_block_mev_canonical", DELIVERED_BLOCK, ("block_root",)),
-    delivered_blocks,
-    FINALIZED_BLOCK,
-    *_TRACES,
-)
-DELIVERY_STATUS = Model(
-    SlotTable("fct_block_mev", DELIVERED_BLOCK | {"status": "string"}, ("block_root",)),
-    delivered_blocks,
-    BLOCK_STATUS,
-    *_TRACES,
+# Traces count in any slot. With this table, each is still read only once, when it arrives.
+PAYLOADS = Model(
+    SlotSummary(
+        "payload_summaries",
+        {
+            "block_hash": "string",
+            "relay_names": "array<string>",
+            "terms": f"struct<{ddl(DELIVERY_TERMS | {'transaction_count': 'bigint'})}>",
+            "timestamp_ms": "bigint",
+            "value": WEI,
+        },
+        ("block_hash",),
+        fold=merged_summaries,
+    ),
+    payload_summaries,
+    feeds.DELIVERIES,
+    feeds.BIDS,
+    helper=True,
 )
+
+
+def _delivered(name: str, blocks: Model, fields: Columns = DELIVERED_BLOCK) -> Model:
+    by_hash = Match("block_hash", tuple(PAYLOADS.feeds), blocks, "execution_payload_block_hash")
+    table = SlotTable(name, fields, ("block_root",))
+    return Model(table, delivered_blocks, blocks, AnySlot(PAYLOADS, match=by_hash))
+
+
+LIVE_DELIVERY = _delivered("fct_block_mev_head", LIVE_BLOCK)
+FINALIZED_DELIVERY = _delivered("int_block_mev_canonical", FINALIZED_BLOCK)
+DELIVERY_STATUS = _delivered("fct_block_mev", BLOCK_STATUS, DELIVERED_BLOCK | {"status": "string"})
 RELAY_BID_COUNT = Model(
     SlotTable(
         "fct_mev_bid_count_by_relay",

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from slotlake.columns import NETWORK, SLOT, SLOT_KEY, SLOT_TIME, VOTER
 from slotlake.functions.clock import EPOCH_SECONDS
 from slotlake.functions.picks import lowest_root
-from slotlake.models.model import Input, Model, refresh
+from slotlake.models.model import AnySlot, Input, Match, Model, refresh
 from slotlake.models.proposers import FINALIZED_PROPOSER, LIVE_PROPOSER, SLOT_OUTCOME
 from slotlake.models.votes import (
     DUTY_KEY,
@@ -25,7 +25,8 @@ from slotlake.sources import feeds
 from slotlake.sources.reader import Sources
 from slotlake.storage.tables import HOURLY, SlotTable
 
-# How far before a range's start blocks are read, since votes may name an older block.
+# How far before the start of a range that a caller gives blocks are read, since votes may name an
+# older block. Ranges that the library chooses see all blocks.
 LOOKBACK_SECONDS = 2 * EPOCH_SECONDS
 
 UNKNOWN = "unknown"
@@ -112,9 +113,13 @@ def with_duty_status(voted: DataFrame) -> DataFrame:
     return voted.withColumn("status", F.coalesce("status", fallback))
 
 
-def live_duty_results(votes: DataFrame, committees: DataFrame, arrivals: DataFrame) -> DataFrame:
+def sighted_roots(arrivals: DataFrame) -> DataFrame:
+    """The root that stands for each slot's sighted blocks."""
+    return per_slot(arrivals, [], lowest_root())
+
+
+def live_duty_results(votes: DataFrame, committees: DataFrame, sighted: DataFrame) -> DataFrame:
     """Every live duty, its earliest vote, and the age of the sighted block that it names."""
-    sighted = arrivals.groupBy(*SLOT_KEY).agg(lowest_root())
     return with_voted_block(duty_votes(votes, committees, "propagation_distance"), sighted)
 
 
@@ -135,6 +140,26 @@ def _all_included_votes(sources: Sources, scope: Scope) -> DataFrame:
     return on_chain_votes(sources.read(feeds.INCLUDED_VOTES, scope))
 
 
+def _by_voted_root(name: str, votes: Input, *offered_by: feeds.Feeds) -> Match:
+    """Votes find blocks by root. A helper table lists each slot's roots, for the way back."""
+    table = SlotTable(name, SLOT | {"block_root": "string"}, ("block_root",))
+    voted = Model(table, lambda rows: per_slot(rows, ["block_root"]), votes, helper=True)
+    return Match("block_root", offered_by, voted, "block_root")
+
+
+SIGHTED_ROOT = Model(
+    SlotTable("sighted_roots", SLOT | {"block_root": "string"}),
+    sighted_roots,
+    feeds.BLOCK_ARRIVALS,
+    helper=True,
+)
+_LIVE_VOTES = Input(LIVE_VOTE, stand_in=_all_sighted_votes)
+_FINALIZED_VOTES = Input(FINALIZED_VOTE, stand_in=_all_included_votes)
+_SIGHTED = _by_voted_root("voted_roots_head", _LIVE_VOTES, feeds.BLOCK_ARRIVALS)
+_KNOWN = _by_voted_root(
+    "voted_roots_canonical", _FINALIZED_VOTES, feeds.BLOCK_ARRIVALS, feeds.FINALIZED_BLOCKS
+)
+
 LIVE_TALLY = Model(
     SlotTable("fct_attestation_correctness_head", TALLY),
     slot_tallies,
@@ -157,9 +182,9 @@ LIVE_DUTY_RESULT = Model(
         HOURLY,
     ),
     live_duty_results,
-    Input(LIVE_VOTE, stand_in=_all_sighted_votes),
+    _LIVE_VOTES,
     LIVE_COMMITTEE,
-    Input(feeds.BLOCK_ARRIVALS, before=LOOKBACK_SECONDS),
+    AnySlot(SIGHTED_ROOT, before=LOOKBACK_SECONDS, match=_SIGHTED),
 )
 FINALIZED_DUTY_RESULT = Model(
     SlotTable(
@@ -169,10 +194,10 @@ FINALIZED_DUTY_RESULT = Model(
         HOURLY,
     ),
     finalized_duty_results,
-    Input(FINALIZED_VOTE, stand_in=_all_included_votes),
+    _FINALIZED_VOTES,
     feeds.FINALIZED_COMMITTEES,
-    Input(SLOT_OUTCOME, before=LOOKBACK_SECONDS),
-    Input(feeds.FINALIZED_PROPOSER_DUTIES, before=LOOKBACK_SECONDS),
+    AnySlot(SLOT_OUTCOME, before=LOOKBACK_SECONDS, match=_KNOWN),
+    AnySlot(feeds.FINALIZED_PROPOSER_DUTIES, before=LOOKBACK_SECONDS, match=_KNOWN),
 )
 MODELS = (LIVE_TALLY, FINALIZED_TALLY, LIVE_DUTY_RESULT, FINALIZED_DUTY_RESULT)
 

@@ -6,8 +6,11 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from slotlake.scope import EVERYTHING, Bound, Scope
+from slotlake.columns import NETWORK, SLOT_KEY
+from slotlake.operators.joins import measured_lookup
+from slotlake.scope import BY_SLOT_TIME, EVERYTHING, NOTHING, Bound, Scope
 from slotlake.sources.extents import FeedRanges, feed_extents
 from slotlake.sources.feeds import Feeds
 from slotlake.sources.reader import Sources
@@ -16,6 +19,10 @@ from slotlake.storage.tables import SlotTable, Table
 from slotlake.storage.warehouse import Warehouse
 
 
+# Up to this many keys are written into a filter, which lets a scan skip the files without them.
+MAX_PUSHED_KEYS = 256
+
+
 @dataclass(frozen=True)
 class Input:
     """Feeds or another model, read from ``before`` a range's start to ``after`` its end.
@@ -29,43 +36,92 @@ class Input:
     after: int = 0
     stand_in: Callable[[Sources, Scope], DataFrame] | None = None
 
-    def needed_for(self, scope: Scope, horizon: float) -> Scope:
+    def needed_for(self, scope: Scope, sources: Sources, look_back: bool) -> Scope:
         """What must be read to compute the scope."""
         return scope.widened(self.before, self.after)
 
-    def affected_by(self, changed: Scope, horizon: float) -> Scope:
-        """What must be computed again after a change to this input."""
-        return changed.widened(self.after, self.before)
 
+@dataclass(frozen=True)
+class Match:
+    """A hash or root by which a table's rows find input rows of any slot.
 
+    Rows of the feeds ``offered_by`` carry it as ``key``. The small table ``sought_by`` tells, in
+    its column ``sought_as``, which slots look for which keys.
+    """
+
+    key: str
+    offered_by: tuple[Feeds, ...]
+    sought_by: "Model"
+    sought_as: str
+
+    def seekers(self, rows: DataFrame) -> DataFrame:
+        """Rows of ``sought_by`` as their network, key and ``position``."""
+        key, position = F.col(self.sought_as), BY_SLOT_TIME.position()
+        return rows.select(NETWORK, key.alias(self.key), position.alias("position"))
+
+    def narrow(self, rows: DataFrame, stored: Warehouse, scope: Scope) -> DataFrame:
+        """Only the rows, or if they have slots the whole slots, with a key that the scope seeks."""
+        on = [NETWORK, self.key]
+        sought = self.seekers(stored.read(self.sought_by.table, scope)).select(*on)
+        if len(few := sought.take(MAX_PUSHED_KEYS + 1)) <= MAX_PUSHED_KEYS:
+            found = rows.where(F.col(self.key).isin({key for _, key in few} - {None}))
+        else:
+            found = measured_lookup(rows, sought, on, [self.key], "left_semi")
+        if "slot" not in rows.columns:
+            return found
+        return rows.join(found.select(*SLOT_KEY), list(SLOT_KEY), "left_semi")
+
+
+@dataclass(frozen=True, kw_only=True)
 class AnySlot(Input):
-    """Rows that are matched by hash, whichever slot they are filed under, up to the horizon."""
+    """Rows that are found by a ``match``, whichever slot they are filed under.
+
+    ``before`` limits that only for a caller who asks for a look-back.
+    """
 
-    def needed_for(self, scope: Scope, horizon: float) -> Scope:
-        return scope.widened(horizon, horizon)
+    match: Match
 
-    def affected_by(self, changed: Scope, horizon: float) -> Scope:
-        return changed.widened(horizon, horizon)
+    def needed_for(self, scope: Scope, sources: Sources, look_back: bool) -> Scope:
+        if look_back and self.before:
+            return scope.widened(self.before, 0)
+        return scope.whole_networks()
 
 
 class Frontier(Input):
     """A finalized feed whose last slot, even beyond the range, is where the table ends."""
 
-    def needed_for(self, scope: Scope, horizon: float) -> Scope:
+    def needed_for(self, scope: Scope, sources: Sources, look_back: bool) -> Scope:
         return scope.widened(0, math.inf)
 
 
+class Recent(Input):
+    """At least the last ``before`` seconds of some feeds, up to the newest row of any network."""
+
+    def needed_for(self, scope: Scope, sources: Sources, look_back: bool) -> Scope:
+        return sources.newest(self.origin.table).widened(self.before, 0)
+
+
 class Model:
-    """A table, the transformation that computes it, and one input for each of its arguments."""
+    """A table, the transformation that computes it, and one input for each of its arguments.
+
+    A ``helper`` is stored only to spare other tables a scan, and takes rows before they settle.
+    """
 
     def __init__(
-        self, table: Table, transform: Callable[..., DataFrame], *inputs: "Feeds | Model | Input"
+        self,
+        table: Table,
+        transform: Callable[..., DataFrame],
+        *inputs: "Feeds | Model | Input",
+        helper: bool = False,
     ):
         self.table = table
         self.name = table.name
         self.transform = transform
+        self.helper = helper
         self.inputs = [given if isinstance(given, Input) else Input(given) for given in inputs]
-        self.upstream = [i.origin for i in self.inputs if isinstance(i.origin, Model)]
+        origins = [i.origin for i in self.inputs if isinstance(i.origin, Model)]
+        seekers = [i.match.sought_by for i in self.inputs if isinstance(i, AnySlot)]
+        self.upstream = list(dict.fromkeys(origins + seekers))
 
     def __repr__(self) -> str:
         return f"Model({self.name})"
@@ -89,31 +145,42 @@ class Model:
         scope: Scope = EVERYTHING,
         *,
         stored: Warehouse | None = None,
-        horizon: float = math.inf,
+        held_back: Callable[["Model"], Scope] = lambda model: NOTHING,
+        look_back: bool = False,
         **settings,
     ) -> DataFrame:
-        """The table's rows for a scope; nothing is stored.
+        """The scope's part of the table as the whole input makes it; nothing is stored.
 
         Upstream tables are read from the warehouse ``stored`` or, without one, become part of
-        the same plan. ``horizon`` is how many seconds around the scope :class:`AnySlot` inputs
-        are read. ``settings`` go to the transformation.
+        the same plan. So do the ranges that the warehouse has ``held_back`` as unsettled. With
+        ``look_back``, :class:`AnySlot` inputs that name a reach are read only that far.
+        ``settings`` go to the transformation.
         """
         if not self.table.axis:
             scope = scope.whole_networks()
         if not stored:
             sources.open(*source_tables(self))
 
+        def computed(model: Model, needed: Scope) -> DataFrame:
+            return model.compute(sources, needed).select(*model.table.columns)
+
         def read(given: Input) -> DataFrame:
-            origin, needed = given.origin, given.needed_for(scope, horizon)
+            origin, needed = given.origin, given.needed_for(scope, sources, look_back)
             if isinstance(origin, Feeds):
                 return sources.read(origin, needed)
-            if stored:
-                return stored.read(origin.table, needed)
-            if given.stand_in:
+            if not stored and given.stand_in:
                 return given.stand_in(sources, needed)
-            return origin.compute(sources, needed, horizon=horizon).select(*origin.table.columns)
+            if not stored:
+                return computed(origin, needed)
+            rows = stored.read(origin.table, needed)
+            if not isinstance(given, AnySlot):
+                return rows
+            if tail := needed & held_back(origin):
+                rows = rows.where(~tail.predicate(BY_SLOT_TIME)).unionByName(computed(origin, tail))
+            return given.match.narrow(rows, stored, scope)
 
-        return self.transform(*map(read, self.inputs), **settings)
+        rows = self.transform(*map(read, self.inputs), **settings)
+        return rows if self.table.axis else rows.where(scope.predicate(None))
 
 
 def source_tables(*models: Model) -> list[SourceTable]:
@@ -144,7 +211,8 @@ def refresh(
         source_dir: the folder of source tables.
         warehouse_dir: where the table is kept; by default a new folder in the shared scratch space.
         start, end: an inclusive range of slot times, or of block numbers for the access tables;
-            by default the whole input. Snapshots ignore it.
+            by default the whole input. Snapshots ignore it. In a range that is given, votes find
+            their block only from 768 seconds before its start to its end.
         networks: the networks to refresh; by default all.
         run_at: the time that rows are stamped with; by default now.
     """
@@ -153,5 +221,6 @@ def refresh(
     if isinstance(model.table, SlotTable) and not scope.is_bounded and store.dataset.partitions():
         # An open end means "as far as the input goes", so older history is not wiped.
         scope &= model.extent(available_input(sources, model))
-    store.write(model.compute(sources, scope, **settings), scope, run_at)
+    rows = model.compute(sources, scope, look_back=(start, end) != (None, None), **settings)
+    store.write(rows, scope, run_at)
     return warehouse.read(model.table)

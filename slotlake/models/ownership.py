@@ -90,6 +90,7 @@ OWNERS = Model(
         },
         ("validator_index",),
         keep_if_empty=True,
+        cadence=0,
     ),
     _checked_owners,
     feeds.INVENTORY,

@@ -20,7 +20,7 @@ from slotlake.columns import (
 from slotlake.functions import sentries
 from slotlake.functions.clock import DAY, SLOT_MILLIS, floor_to, seconds_before
 from slotlake.functions.picks import last_known
-from slotlake.models.model import Model, refresh
+from slotlake.models.model import Model, Recent, refresh
 from slotlake.models.votes import single_votes
 from slotlake.operators.grouping import lowest_per_slot, per_slot
 from slotlake.scope import BY_SLOT_TIME, Bound, to_position
@@ -51,7 +51,7 @@ def first_seen(
     """Per slot and key, the ``order`` columns of the earliest sighting, and who made it.
 
     Each of ``details`` is taken from the earliest sighting that knows it, so a failed place
-    lookup does not blank the row. It is one aggregate, which shrinks groups before the shuffle.
+    lookup does not blank the row. Groups shrink before the first shuffle.
     """
     earliest = lowest_per_slot(as_first_sightings(sightings), key, order, details)
     return earliest.withColumns(sentries.identity())
@@ -150,10 +150,13 @@ VOTE_ARRIVALS = Model(
 )
 ACTIVE_SENTRIES = Model(
     Snapshot(
-        "fct_node_active_last_24h", {"last_seen_date_time": "timestamp"} | SENTRY_DETAILS, (SENTRY,)
+        "fct_node_active_last_24h",
+        {"last_seen_date_time": "timestamp"} | SENTRY_DETAILS,
+        (SENTRY,),
+        cadence=60,
     ),
     active_sentries,
-    feeds.BLOCK_SIGHTINGS,
+    Recent(feeds.BLOCK_SIGHTINGS, before=ACTIVE_SECONDS),
 )
 MODELS = (
     FIRST_VOTE_SIGHTING,

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from slotlake.columns import NETWORK, SLOT_KEY, UPDATED, VOTER
+from slotlake.columns import NETWORK, SLOT_CLOCK, SLOT_KEY, UPDATED, VOTER
 from slotlake.functions.picks import first_known, slot_clock
 
 
@@ -23,15 +23,16 @@ def network_last(key: Sequence[Column | str]) -> list[Column | str]:
 
 
 def sorted_aggregate(rows: DataFrame, key: Sequence[str], *aggregates: Column) -> DataFrame:
-    """Aggregate text or structs by key, which Spark does by sorting.
-
-    A slot has tens of thousands of votes, so for those the prefix holds slot and voter together.
-    """
-    per_vote = {"slot", VOTER} <= set(key)
-    prefix = [F.expr(f"shiftleft(slot, 32) ^ {VOTER} AS _prefix")] if per_vote else []
+    """Aggregate text or structs by key, which Spark does by sorting."""
+    prefix = [column.alias("_prefix") for column in _prefix(key)]
     return rows.groupBy(*prefix, *network_last(key)).agg(*aggregates).drop("_prefix")
 
 
+def _prefix(key: Sequence[str]) -> list[Column]:
+    """A slot has tens of thousands of votes, so those sort by slot and voter in one number."""
+    return [F.expr(f"shiftleft(slot, 32) ^ {VOTER}")] if {"slot", VOTER} <= set(key) else []
+
+
 def per_slot(rows: DataFrame, key: Sequence[Column | str], *aggregates: Column) -> DataFrame:
     """Aggregate by network, slot and ``key``, carrying the slot's times and epoch along."""
     return rows.groupBy(*network_last([*SLOT_KEY, *key])).agg(*slot_clock(), *aggregates)
@@ -42,8 +43,16 @@ def lowest_per_slot(
 ) -> DataFrame:
     """Like :func:`per_slot`, with the ``order`` columns of the row that is lowest in them.
 
-    Each of ``details`` comes from the lowest row in which it is not null.
+    Each of ``details`` comes from the lowest row in which it is not null. Every such pick carries
+    its own copy of the order, so the picks are made after the shuffle, from the few rows that can
+    win one: for each pattern of nulls, those that are lowest.
     """
+    if details:
+        pattern = " | ".join(f"shiftleft(int({c} IS NULL), {n})" for n, c in enumerate(details))
+        alike = [*_prefix([*SLOT_KEY, *key]), *network_last([*SLOT_KEY, *key]), *SLOT_CLOCK]
+        place = F.rank().over(Window.partitionBy(*alike, F.expr(pattern)).orderBy(*order))
+        contenders = rows.withColumn("_place", place).where("_place = 1")
+        rows = contenders.repartition(*SLOT_KEY, *key)
     placed = rows.withColumn("_order", F.struct(*order))
     picks = [F.min("_order").alias("_lowest"), *(first_known(name, "_order") for name in details)]
     lowest = sorted_aggregate(placed, [*SLOT_KEY, *key], *slot_clock(), *picks)

@@ -3,22 +3,22 @@
 import logging
 import math
 from collections.abc import Iterable
-from datetime import datetime
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotlake.columns import SLOT_CLOCK, SLOT_TIME, VOTER
-from slotlake.functions.clock import EPOCH_SECONDS, seconds_before
+from slotlake.functions.clock import DAY, EPOCH_SECONDS, seconds_before
 from slotlake.models import correctness
 from slotlake.models.correctness import FINALIZED_DUTY_RESULT, LOOKBACK_SECONDS
 from slotlake.models.model import Input, Model, available_input
 from slotlake.models.proposers import SLOT_OUTCOME
 from slotlake.models.votes import on_chain_votes
+from slotlake.plans.settled import settled_scope
 from slotlake.scope import Range, Scope
 from slotlake.sources import feeds
-from slotlake.sources.extents import FeedRanges
+from slotlake.sources.extents import RANGES_PER_FILTER
 from slotlake.sources.reader import Sources
 from slotlake.storage.tables import HOURLY, SlotTable
 from slotlake.storage.warehouse import Warehouse
@@ -27,38 +27,15 @@ log = logging.getLogger(__name__)
 
 
 def cut(extent: Scope, boundaries: Iterable[int]) -> list[Scope]:
-    """Split an extent into inclusive ranges that share their boundaries, newest first."""
-    edges = pairwise([-math.inf, *sorted(set(boundaries)), math.inf])
-    parts = [extent & Scope([Range(None, start, end)]) for start, end in edges]
-    return [part for part in reversed(parts) if part]
-
-
-def ranges_of(model: Model, available: FeedRanges, size: int) -> list[Scope]:
-    """The model's extent, cut at multiples of ``size``. Stretches without rows add no range."""
-    starts = sorted({span.start - span.start % size for span in available.of(*model.feeds)})
-    return cut(model.extent(available), starts[1:])
-
-
-def unfinished(ranges: Iterable[Scope], covered: Scope) -> list[Scope]:
-    """The ranges, each narrowed to the networks for which it is not wholly covered."""
-    narrowed = (Scope(span for span in scope if Scope([span]) - covered) for scope in ranges)
-    return [scope for scope in narrowed if scope]
-
+    """Split an extent into inclusive ranges that share their boundaries, newest first.
 
-def fill(
-    model: Model,
-    sources: Sources,
-    warehouse: Warehouse,
-    scope: Scope,
-    *,
-    upstream_stored: bool = False,
-    run_at: datetime | None = None,
-) -> None:
-    """Store one range and only then record it, so that the ledger never promises too much."""
-    rows = model.compute(sources, scope, stored=warehouse if upstream_stored else None)
-    warehouse.store(model.table).write(rows, scope, run_at)
-    warehouse.ledger.record(model.name, scope)
-    log.info("stored %s for %s", model.name, scope)
+    A network that only starts or ends on a boundary gets no range of that one position.
+    """
+    edges, parts = pairwise([-math.inf, *sorted(set(boundaries)), math.inf]), []
+    for start, end in edges:
+        inside = (r for r in extent if r.start < end and (r.end > start or r.start == start))
+        parts.append(Scope(inside) & Scope([Range(None, start, end)]))
+    return [part for part in reversed(parts) if part]
 
 
 def backfill(
@@ -71,22 +48,30 @@ def backfill(
 ) -> int:
     """Fill what the ledger does not show as finished, newest first; return the ranges filled.
 
-    ``range_size`` is in seconds or blocks, and by default half of the history. The run stops
-    after ``max_ranges``, and the next one goes on from the ledger.
+    ``range_size`` is in seconds or blocks. By default a range is half of the history, up to the
+    table's own size limit. The run stops after ``max_ranges``, and the next one goes on from the
+    ledger. A range is recorded only after it is stored, and only as far as it has settled; what
+    lies beyond is filled again by every run, after all else.
     """
     if not model.table.axis:
         raise ValueError(f"{model.name} is a snapshot and has no history to fill")
-    available = available_input(sources, model, per=range_size)
+    available = available_input(sources, model, per=range_size or DAY)
+    extent, settled = model.extent(available), settled_scope(model, available, complete=True)
     if range_size:
-        ranges = ranges_of(model, available, range_size)
+        boundaries = available.cells(range_size, *model.feeds)[1:]
     else:
-        extent = model.extent(available)
         longest = sorted(extent, key=lambda span: span.end - span.start)[-1:]
-        ranges = cut(extent, [(span.start + span.end) // 2 for span in longest])
-    due = unfinished(ranges, warehouse.ledger.coverage()[model.name])[:max_ranges]
-    for scope in due:
-        fill(model, sources, warehouse, scope)
-    return len(due)
+        halves = [(span.start + span.end) // 2 for span in longest]
+        boundaries = available.cells(DAY, *model.feeds)[:: model.table.range_days][1:] or halves
+    covered = warehouse.ledger.coverage()[model.name]
+    unfinished = ((scope - covered).bridged(RANGES_PER_FILTER) for scope in cut(extent, boundaries))
+    due = sorted(filter(None, unfinished), key=lambda scope: not (scope & settled) - covered)
+    for scope in due[:max_ranges]:
+        warehouse.store(model.table).write(model.compute(sources, scope), scope)
+        warehouse.ledger.record(model.name, (scope & settled) - covered, covered=covered)
+        covered |= scope & settled
+        log.info("stored %s for %s", model.name, scope)
+    return len(due[:max_ranges])
 
 
 def duty_results_by_epoch(

@@ -4,6 +4,7 @@ Ranges are measured in *positions*: Unix seconds of slot time, or execution bloc
 """
 
 import math
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 from datetime import datetime, timezone
@@ -74,7 +75,7 @@ class Scope:
 
     def __init__(self, ranges: Iterable[Range] = ()):
         merged: list[Range] = []
-        for span in sorted(ranges, key=lambda r: (r.network is None, r.network or "", r.start)):
+        for span in sorted(ranges, key=_by_start):
             if merged and merged[-1].network == span.network and span.start <= merged[-1].end:
                 merged[-1] = replace(merged[-1], end=max(merged[-1].end, span.end))
             elif span.start <= span.end:
@@ -114,14 +115,36 @@ class Scope:
         return Scope([*self, *other])
 
     def __and__(self, other: "Scope") -> "Scope":
-        return Scope(filter(None, (mine.shared_with(its) for mine in self for its in other)))
+        return Scope(mine.shared_with(its) for mine in self for its in other.meeting(mine))
 
     def __sub__(self, done: "Scope") -> "Scope":
         """What ``done`` leaves open. Remainders keep the boundary, so recorded ranges join up."""
-        remaining = list(self)
-        for covered in done:
-            remaining = [part for span in remaining for part in _outside(span, covered)]
-        return Scope(remaining)
+        return self._outside(done, margin=0)
+
+    def without(self, done: "Scope") -> "Scope":
+        """Exactly the positions that are not in ``done``."""
+        return self._outside(done, margin=1)
+
+    def joined_to(self, done: "Scope") -> "Scope":
+        """These ranges, each taking in the boundary of a ``done`` range that is right beside it."""
+
+        def step(span: Range, position: float) -> int:
+            return 1 if done.meeting(Range(span.network, position, position)) else 0
+
+        return Scope(
+            replace(r, start=r.start - step(r, r.start - 1), end=r.end + step(r, r.end + 1))
+            for r in self
+        )
+
+    def meeting(self, span: Range) -> list[Range]:
+        """The ranges that share a position with ``span``, by start."""
+        if span.network is None:
+            return sorted(filter(span.shared_with, self), key=lambda r: r.start)
+        found = []
+        for rank in (_rank(span.network), _rank(None)):
+            low = bisect_left(self._ranges, (rank, span.start), key=_by_end)
+            found += self._ranges[low : bisect_right(self._ranges, (rank, span.end), key=_by_start)]
+        return sorted(found, key=lambda r: r.start)
 
     @property
     def is_bounded(self) -> bool:
@@ -150,13 +173,32 @@ class Scope:
             matches |= span.predicate(axis)
         return matches
 
+    def _outside(self, done: "Scope", margin: int) -> "Scope":
+        parts = []
+        for span in self:
+            reach = None
+            for covered in done.meeting(span):
+                if covered.network not in (None, span.network):
+                    continue
+                if covered.start > (span.start if reach is None else reach):
+                    start = span.start if reach is None else reach + margin
+                    parts.append(Range(span.network, start, covered.start - margin))
+                reach = covered.end if reach is None else max(reach, covered.end)
+            if reach is None or reach < span.end:
+                parts.append(span if reach is None else replace(span, start=reach + margin))
+        return Scope(parts)
+
+
+def _rank(network: str | None) -> tuple[bool, str]:
+    return network is None, network or ""
+
+
+def _by_start(span: Range) -> tuple:
+    return _rank(span.network), span.start
+
 
-def _outside(span: Range, covered: Range) -> list[Range]:
-    if covered.network not in (None, span.network) or not span.shared_with(covered):
-        return [span]
-    before = [replace(span, end=covered.start)] if span.start < covered.start else []
-    after = [replace(span, start=covered.end)] if span.end > covered.end else []
-    return before + after
+def _by_end(span: Range) -> tuple:
+    return _rank(span.network), span.end
 
 
 EVERYTHING = Scope([Range()])

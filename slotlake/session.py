@@ -101,6 +101,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(escape_glob(folder.path))
 
 
+@contextmanager
+def scratch_table(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, for the length of a block."""
+    with shared_folder(rows.sparkSession).working_folder() as folder:
+        rows.write.parquet(folder.path)
+        yield rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(folder.path))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows for the length of a block. Lineage is kept, so lost parts are recomputed."""

@@ -1,5 +1,7 @@
 """Where on the chain each feed has rows. An *extent* is a first and a last position."""
 
+import copy
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -46,7 +48,7 @@ def outline(extents: DataFrame, by: Sequence[str] = PER_FEED) -> DataFrame:
 
 def occupied_ranges(rows: DataFrame, position: Column) -> Scope:
     """A few ranges per network that hold all the rows, to narrow the scans that follow."""
-    extents = rows.select(NETWORK, position.alias(FIRST), position.alias(LAST))
+    extents = rows.select(NETWORK, position.alias(FIRST), position.alias(LAST)).dropna()
     spans = (Range(*extent) for extent in outline(extents, [NETWORK]).collect())
     return Scope(spans).bridged(RANGES_PER_FILTER)
 
@@ -62,11 +64,27 @@ def feed_extents(
 
 
 class FeedRanges:
-    """Extents fetched to decide what to compute: a few per feed, or one per range to be run."""
+    """Extents fetched to decide what to compute: a few per feed, or one per day or range."""
 
     def __init__(self, extents: DataFrame):
         self._extents = extents.select(*PER_FEED, FIRST, LAST).collect()
 
+    def __or__(self, other: "FeedRanges") -> "FeedRanges":
+        both = copy.copy(self)
+        both._extents = self._extents + other._extents
+        return both
+
+    def ends(self) -> dict[str, dict[str, int]]:
+        """For each network, the last position of each of its feeds."""
+        ends = defaultdict(dict)
+        for network, _, feed, _, last in self._extents:
+            ends[network][feed] = max(last, ends[network].get(feed, last))
+        return ends
+
+    def cells(self, size: int, *selections: Feeds) -> list[int]:
+        """The starts of the selections' extents, rounded down to ``size``, ascending."""
+        return sorted({span.start - span.start % size for span in self.of(*selections)})
+
     def of(self, *selections: Feeds) -> Scope:
         """The ranges in which any of the selections has rows."""
         return Scope(

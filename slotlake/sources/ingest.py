@@ -4,50 +4,29 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from slotlake.columns import FEED, NETWORK, UPDATED, ddl
 from slotlake.operators.grouping import stack
 from slotlake.session import in_parallel
-from slotlake.sources.reader import SourceError, Sources, StoredSources
+from slotlake.sources.footers import SourceError, files_of, require_columns
+from slotlake.sources.reader import Sources, StoredSources
 from slotlake.sources.schemas import FEED_TABLES, SourceTable
 from slotlake.storage.files import escape_glob
 from slotlake.storage.warehouse import Warehouse
 
-# For each type, a value that no feed can hold.
-_ABSENT = {
-    "bigint": "-9223372036854775807L",
-    "decimal": "-1",
-    "double": "-1E308",
-    "string": "'\\u0000absent'",
-    "timestamp": "TIMESTAMP '1901-01-01 00:00:00Z'",
-    "array<bigint>": "ARRAY(-9223372036854775807L)",
-}
-
 
 def read_checked(spark: SparkSession, table: SourceTable, *paths: str) -> DataFrame:
     """Read files with the table's schema, failing on any one file whose columns do not fit.
 
     Spark rejects a wrong type itself, but would drop an unknown column and read a missing one as
-    nulls. So each column is given an impossible default, which only shows where a file lacks it.
+    nulls.
     """
     found = spark.read.option("mergeSchema", "true").parquet(*paths).columns
-    missing = [name for name in table.columns if name not in found]
-    unknown = [name for name in found if name not in table.columns]
-    if missing or unknown:
-        raise SourceError(f"files for {table.name} lack columns {missing} and add {unknown}")
-
-    absent = {name: _ABSENT[kind.split("(")[0]] for name, kind in table.columns.items()}
-    schema = StructType.fromDDL(ddl(table.columns))
-    for field in schema:
-        field.metadata = {"EXISTS_DEFAULT": absent[field.name]}
-    lacking = F.expr(
-        "CASE " + " ".join(f"WHEN {c} = {mark} THEN '{c}'" for c, mark in absent.items()) + " END"
-    )
-    complaint = F.format_string("%s lacks the column %s", F.col("_metadata.file_path"), lacking)
-    rows = spark.read.schema(schema).parquet(*paths)
-    checked = rows.where(F.assert_true(lacking.isNull(), complaint).isNull())
-    return checked.select(*(F.col(name).alias(name, metadata={}) for name in table.columns))
+    if unknown := [name for name in found if name not in table.columns]:
+        raise SourceError(f"files for {table.name} add {unknown}")
+    rows = spark.read.schema(ddl(table.columns)).parquet(*paths)
+    require_columns(spark, table, files_of(rows))
+    return rows
 
 
 def ingest(
@@ -60,7 +39,7 @@ def ingest(
     rows = read_checked(stored.spark, table, *paths)
     if network is not None:
         rows = rows.withColumn(NETWORK, F.lit(network))
-    stored.dataset(table).append(rows)
+    stored.dataset(table).add(rows)
 
 
 def ingest_tables(

@@ -1,6 +1,9 @@
 """Reading source tables with their declared schemas, in batch or as streams."""
 
+import hashlib
 import logging
+from collections import defaultdict
+from collections.abc import Callable
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,19 +12,16 @@ from slotlake.columns import FEED, NETWORK, SLOT_KEY, ddl
 from slotlake.scope import EVERYTHING, Scope
 from slotlake.session import apply_defaults, in_parallel, literal_rows
 from slotlake.sources.feeds import Feeds
+from slotlake.sources.footers import SourceError, files_of, require_columns
 from slotlake.sources.inventory import read_inventory_files
-from slotlake.sources.schemas import NODE_INVENTORY, SourceTable
-from slotlake.storage.dataset import Dataset, Layout
+from slotlake.sources.schemas import NODE_INVENTORY, VALIDATOR_ENTITIES, SourceTable
+from slotlake.storage.dataset import PERIOD, Dataset, Layout
 from slotlake.storage.files import Folder, escape_glob
 from slotlake.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 
-class SourceError(ValueError):
-    """A source table is absent or does not have its declared columns."""
-
-
 class Sources:
     """Raw files: one Parquet file or folder ``<table>.parquet`` per source table.
 
@@ -33,6 +33,8 @@ class Sources:
         self.spark = spark
         self.folder = Folder(spark, path)
         self._opened: dict[SourceTable, DataFrame] = {}
+        self._streamed: set[SourceTable] = set()
+        self._checked: dict[SourceTable, set[str]] = defaultdict(set)
 
     def location(self, table: SourceTable) -> Folder:
         return self.folder / f"{table.name}.parquet"
@@ -59,9 +61,25 @@ class Sources:
         rows = self._opened[table]
         return rows if scope == EVERYTHING else rows.where(scope.predicate(table.axis))
 
+    def newest(self, table: SourceTable) -> Scope:
+        """A scope that holds the table's newest row, as narrow as can be told without a scan."""
+        return EVERYTHING
+
+    def lists_version(self) -> str:
+        """Changes with the files of the inventory and the entity list, which have no positions."""
+        documents = self.folder / NODE_INVENTORY.name
+        places = documents, self.location(NODE_INVENTORY), self.location(VALIDATOR_ENTITIES)
+        return hashlib.sha256(repr([place.versions() for place in places]).encode()).hexdigest()
+
+    def check_streams(self, *tables: SourceTable) -> None:
+        """Check the files that have appeared in the tables, by default all that are streamed."""
+        for table in tables or self._streamed:
+            self._scan(table)
+
     def stream(self, table: SourceTable, **options: str) -> DataFrame:
-        """The table's files, present and future, as a stream."""
-        self._require_columns(table)
+        """The table's files, present and future, as a stream; see :meth:`check_streams`."""
+        self._scan(table)
+        self._streamed.add(table)
         # A file stream wants a folder or a pattern; as a pattern, a single file works too.
         pattern = f"{escape_glob(self.folder.path)}/{{{table.name}}}.parquet"
         # Spark would otherwise ignore a file that is a week older than the newest it has seen.
@@ -75,18 +93,30 @@ class Sources:
         if table.optional and not self.location(table).exists():
             log.warning("source table %s is absent; going on without it", table.name)
             return literal_rows(self.spark, [], table.columns)
-        self._require_columns(table)
-        reader = self.spark.read.schema(ddl(table.columns))
-        return reader.parquet(escape_glob(self.location(table).path)).selectExpr(*table.columns)
+        return self._scan(table).selectExpr(*table.columns)
 
-    def _require_columns(self, table: SourceTable) -> None:
-        """Spark would read a missing column as nulls, and the tables built on it would be wrong."""
+    def _scan(self, table: SourceTable) -> DataFrame:
+        """The files that are there now, after a check of the columns of each one that is new."""
         location = self.location(table)
         if not location.exists():
             raise SourceError(f"source table {table.name} is absent from {self.folder.path}")
-        found = self.spark.read.parquet(escape_glob(location.path)).columns
-        if missing := [name for name in table.columns if name not in found]:
-            raise SourceError(f"source table {table.name} lacks columns {missing}")
+        rows = self.spark.read.schema(ddl(table.columns)).parquet(escape_glob(location.path))
+        files = set(files_of(rows))
+        require_columns(self.spark, table, sorted(files - self._checked[table]))
+        self._checked[table] = files
+        return rows
+
+
+class SelectedSources(Sources):
+    """The rows of another folder's feeds that ``select`` keeps, and its lists whole."""
+
+    def __init__(self, raw: Sources, select: Callable[[DataFrame], DataFrame]):
+        super().__init__(raw.spark, raw.folder.path)
+        self._raw, self._select = raw, select
+
+    def _open(self, table: SourceTable) -> DataFrame:
+        rows = self._raw.table(table)
+        return self._select(rows) if table.axis else rows
 
 
 class StoredSources(Sources):
@@ -103,8 +133,16 @@ class StoredSources(Sources):
         layout = Layout((FEED, NETWORK), table.axis, table.period, sort_by=(table.counter,))
         return Dataset(self._stored / table.name, table.columns, layout)
 
+    def open(self, *tables: SourceTable) -> Self:
+        """Feeds were checked when they were loaded."""
+        return super().open(*(table for table in tables if not table.axis))
+
     def table(self, table: SourceTable, scope: Scope = EVERYTHING) -> DataFrame:
         return self.dataset(table).read(scope) if table.axis else super().table(table, scope)
 
+    def newest(self, table: SourceTable) -> Scope:
+        periods = (int(part.values[PERIOD]) for part in self.dataset(table).partitions())
+        return Scope.of(max(periods, default=None))
+
     def stream(self, table: SourceTable, **options: str) -> DataFrame:
         return self.dataset(table).stream(**options)

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from slotlake.columns import DELAY, FEED, NETWORK, SENTRY_COLUMNS
 from slotlake.sources import feeds
-from slotlake.sources.reader import SourceError, Sources
+from slotlake.sources.footers import SourceError
+from slotlake.sources.reader import Sources
 
 # For each feed that needs it: the table's name for a column, and the feed's own.
 OWN_NAMES = {

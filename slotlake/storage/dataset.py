@@ -4,11 +4,15 @@ The files are plain Parquet in Hive-style folders, readable by any engine. A dat
 writer at a time.
 """
 
+from collections import defaultdict
 from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import Column, DataFrame, DataFrameWriter
+from pyspark.sql import functions as F
 
 from slotlake.columns import NETWORK, Columns, ddl
 from slotlake.functions.clock import floor_to
@@ -24,6 +28,7 @@ _MIN_BUCKETS = 2000
 _SMALL_FILE_BYTES = 4 * 1024 * 1024
 _EMPTY_VALUE = "__HIVE_DEFAULT_PARTITION__"
 _STAGED, _READY, _PUBLISHED = "_staged", "_READY", "_PUBLISHED"
+_ADDING, _ADDED = "_ADDING.", "_added"
 
 
 @dataclass(frozen=True)
@@ -71,8 +76,7 @@ class Dataset:
 
     def partitions(self, scope: Scope = EVERYTHING) -> list[Partition]:
         """The stored partitions that can hold rows of the scope."""
-        pattern = "/".join(f"{name}=*" for name in self.layout.folder_columns)
-        return self._overlapping(map(Partition, self.folder.find(pattern)), scope)
+        return self._overlapping(map(Partition, self.folder.find(self._partition_pattern())), scope)
 
     def partitions_touched_by(self, rows: DataFrame) -> list[Partition]:
         """The stored partitions in which some of the rows belong."""
@@ -80,9 +84,9 @@ class Dataset:
         touched = {tuple(map(str, home)) for home in homes}
         return [part for part in self.partitions() if tuple(part.values.values()) in touched]
 
-    def fragmented(self, scope: Scope, max_files: int) -> list[Partition]:
-        """The scope's partitions that many appends have left in more than so many small files."""
-        sizes = {part: (self.folder / part.path).size() for part in self.partitions(scope)}
+    def fragmented(self, partitions: Iterable[Partition], max_files: int) -> list[Partition]:
+        """Those partitions that many appends have left in more than so many small files."""
+        sizes = {part: (self.folder / part.path).size() for part in partitions}
         return [
             part
             for part, (files, size) in sizes.items()
@@ -110,6 +114,31 @@ class Dataset:
         self.recover()
         self._writer(self._gathered(rows)).mode("append").parquet(self.folder.path)
 
+    def add(self, rows: DataFrame, once: str = "") -> None:
+        """Append all of the rows or, after a stop, none; with the name ``once``, a single time.
+
+        The rows are written once, to a staging folder, whose files are then moved into place.
+        """
+        self.recover()
+        if once and self.was_added(once):
+            return
+        with (self.folder / _STAGED).working_folder() as folder:
+            Dataset(folder, self.columns, self.layout).append(rows)
+            folder.mark(_ADDING + once)
+            self._move_in(folder, once)
+
+    def was_added(self, once: str) -> bool:
+        return (self.folder / _ADDED / once).exists()
+
+    def inside(self, partitions: Collection[Partition]) -> Column:
+        """True for rows whose network and position belong to one of the partitions."""
+        periods = defaultdict(list)
+        for span in map(self._range_of, partitions):
+            periods[span.network].append(span.start)
+        period = floor_to(self.layout.axis.position(), self.layout.period_size)
+        tests = ((F.col(NETWORK) == network) & period.isin(own) for network, own in periods.items())
+        return reduce(or_, tests, F.lit(False))
+
     def replace(self, rows: DataFrame, partitions: Collection[Partition]) -> None:
         """Make ``rows`` the new content of ``partitions``, and add the partitions that are new.
 
@@ -134,10 +163,23 @@ class Dataset:
         self.replace(rows, self.partitions())
 
     def recover(self) -> None:
-        """Finish a replacement that was stopped after its rows had been staged."""
-        for marker in (self.folder / _STAGED).find(f"*/{_READY}"):
-            folder = self.folder / _STAGED / marker.split("/")[0]
-            self._publish(Dataset(folder, self.columns, self.layout))
+        """Finish a replacement or an addition that was stopped after its rows had been staged."""
+        for path in (self.folder / _STAGED).find(f"*/{{{_READY},{_ADDING}*}}"):
+            name, marker = path.split("/")
+            if marker == _READY:
+                self._publish(Dataset(self.folder / _STAGED / name, self.columns, self.layout))
+            else:
+                self._move_in(self.folder / _STAGED / name, marker.removeprefix(_ADDING))
+
+    def _move_in(self, staged: Folder, once: str) -> None:
+        for file in staged.find(f"{self._partition_pattern()}/*.parquet"):
+            staged.hand_over(file, self.folder)
+        if once:
+            (self.folder / _ADDED).mark(once)
+        staged.change_mark(_ADDING + once, _PUBLISHED)
+
+    def _partition_pattern(self) -> str:
+        return "/".join(f"{name}=*" for name in self.layout.folder_columns)
 
     def _publish(self, staged: "Dataset") -> None:
         self._overwrite(self._with_period(staged.read()))
@@ -159,7 +201,8 @@ class Dataset:
         if self.layout.few_folders:
             return placed
         configured = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        return placed.hint("rebalance", max(configured, _MIN_BUCKETS), *self.layout.folder_columns)
+        buckets = max(configured, _MIN_BUCKETS) if self.layout.axis else configured
+        return placed.hint("rebalance", buckets, *self.layout.folder_columns)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         folders = self.layout.folder_columns
@@ -171,7 +214,7 @@ class Dataset:
         return rows.withColumn(PERIOD, floor_to(axis.position(), size)) if axis else rows
 
     def _overlapping(self, partitions: Iterable[Partition], scope: Scope) -> list[Partition]:
-        return [part for part in partitions if any(map(self._range_of(part).shared_with, scope))]
+        return [part for part in partitions if scope.meeting(self._range_of(part))]
 
     def _range_of(self, partition: Partition) -> Range:
         values = partition.values

@@ -54,6 +54,16 @@ class Folder:
         summary = self._file_system().getContentSummary(self._hadoop_path(self.path))
         return summary.getFileCount(), summary.getLength()
 
+    def versions(self) -> list[tuple[str, int, int]]:
+        """The name, length and time of change of every file at or below this path."""
+        if not self.exists():
+            return []
+        files, found = self._file_system().listFiles(self._hadoop_path(self.path), True), []
+        while files.hasNext():
+            file = files.next()
+            found.append((file.getPath().getName(), file.getLen(), file.getModificationTime()))
+        return sorted(found)
+
     def create(self) -> None:
         self._file_system().mkdirs(self._hadoop_path(self.path))
 
@@ -62,9 +72,22 @@ class Folder:
         self._file_system().create(self._hadoop_path(f"{self.path}/{marker}")).close()
 
     def change_mark(self, old: str, new: str) -> None:
-        source, target = (self._hadoop_path(f"{self.path}/{name}") for name in (old, new))
-        if not self._file_system().rename(source, target):
-            raise OSError(f"could not rename {old} to {new} in {self.path}")
+        self._rename(f"{self.path}/{old}", f"{self.path}/{new}")
+
+    def state(self) -> str | None:
+        """The name of this folder's only marker, as left by :meth:`set_state`."""
+        return next(iter(self.find("*")), None)
+
+    def set_state(self, marker: str) -> None:
+        if (old := self.state()) is None:
+            self.mark(marker)
+        elif old != marker:
+            self.change_mark(old, marker)
+
+    def hand_over(self, file: str, target: "Folder") -> None:
+        """Move a staged file to the same relative place in the folder that it was written for."""
+        (target / file.rpartition("/")[0]).create()
+        self._rename((self / file).path, (target / file).path)
 
     @contextmanager
     def working_folder(self) -> Iterator["Folder"]:
@@ -80,6 +103,10 @@ class Folder:
         self._file_system().deleteOnExit(self._hadoop_path(folder.path))
         return folder
 
+    def _rename(self, source: str, target: str) -> None:
+        if not self._file_system().rename(self._hadoop_path(source), self._hadoop_path(target)):
+            raise OSError(f"could not rename {source} to {target}")
+
     def _java(self, class_name: str):
         return getattr(self.spark._jvm, class_name)
 

@@ -33,16 +33,20 @@ class Ledger:
     def read(self) -> DataFrame:
         return self.dataset.read()
 
-    def record(self, table_name: str, done: Scope) -> None:
+    def record(self, table_name: str, done: Scope, *, covered: Scope | None = None) -> None:
         """Note ranges as finished. Call it only after their rows are stored.
 
-        Every table appends to a folder of its own, so tables can be built side by side.
+        A row supersedes an older one with its start. So that coverage never shrinks, each range
+        is noted up to the end of the finished run that it ends in. ``covered`` is the table's
+        coverage, if the caller has it at hand. Every table appends to a folder of its own, so
+        tables can be built side by side.
         """
         if not done:
             return
+        runs = done | (self.coverage()[table_name] if covered is None else covered)
         rows = literal_rows(
             self.dataset.spark,
-            [(span.network, span.start, span.end - span.start) for span in done],
+            [(span.network, span.start, runs.meeting(span)[0].end - span.start) for span in done],
             subset(LEDGER_COLUMNS, NETWORK, "start_position", "interval_size"),
         )
         stamped(rows).coalesce(1).write.mode("append").parquet(self._folder_of(table_name).path)

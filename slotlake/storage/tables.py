@@ -6,7 +6,7 @@
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 from typing import ClassVar
@@ -16,16 +16,20 @@ from pyspark.sql import functions as F
 
 from slotlake.columns import NETWORK, SLOT_KEY, UPDATED, Columns
 from slotlake.functions.clock import DAY, HOUR
+from slotlake.operators.grouping import first_row
 from slotlake.operators.joins import measured_lookup
 from slotlake.scope import BY_BLOCK_NUMBER, BY_SLOT_TIME, EVERYTHING, Axis, Scope
-from slotlake.session import cached
-from slotlake.storage.dataset import Dataset, Layout
+from slotlake.session import cached, scratch_table
+from slotlake.storage.dataset import Dataset, Layout, Partition
 from slotlake.storage.files import Folder
 
 # Partition lengths for tables with about 30,000, 1,000 and 10 rows per slot. They keep the share
 # of a table that a small refresh must rewrite at a few million rows.
 HOURLY, DAILY, MONTHLY = HOUR, DAY, 30 * DAY
 
+# The size limit of a range, by partition length. A stop loses one range of a table at most.
+RANGE_DAYS = {HOURLY: 30, DAILY: 90, MONTHLY: 180}
+
 
 @dataclass(frozen=True, eq=False)
 class Table(ABC):
@@ -37,6 +41,11 @@ class Table(ABC):
 
     axis: ClassVar[Axis | None] = None
 
+    @property
+    def range_days(self) -> int:
+        """How many days of input, or as many times 86,400 blocks, one job of a build takes on."""
+        return RANGE_DAYS[HOURLY]
+
     @property
     def columns(self) -> dict[str, str]:
         return {NETWORK: "string", **self.fields}
@@ -58,6 +67,10 @@ class SlotTable(Table):
 
     axis: ClassVar[Axis] = BY_SLOT_TIME
 
+    @property
+    def range_days(self) -> int:
+        return RANGE_DAYS[self.period]
+
     @property
     def key(self) -> tuple[str, ...]:
         return (*SLOT_KEY, *self.unique_by)
@@ -69,9 +82,13 @@ class SlotTable(Table):
 
 @dataclass(frozen=True, eq=False)
 class Snapshot(Table):
-    """With ``keep_if_empty``, a network that gets no new rows keeps its old ones."""
+    """With ``keep_if_empty``, a network that gets no new rows keeps its old ones.
+
+    A running forward fill takes it again once the chain has moved on by ``cadence`` seconds.
+    """
 
     keep_if_empty: bool = False
+    cadence: int = DAY
 
     def open(self, folder: Folder) -> "SnapshotStore":
         layout = Layout(sort_by=self.unique_by)
@@ -96,6 +113,12 @@ class AccumulatedTable(Table):
         return AccumulatedStore(self, Dataset(folder, columns, layout))
 
 
+class SlotSummary(AccumulatedTable):
+    """An accumulated table whose input ranges over slot time."""
+
+    axis: ClassVar[Axis] = BY_SLOT_TIME
+
+
 def stamped(rows: DataFrame, run_at: datetime | None = None) -> DataFrame:
     """Add the run time, by default now."""
     return rows.withColumn(UPDATED, F.lit(run_at or datetime.now(timezone.utc)))
@@ -118,7 +141,9 @@ class Store(ABC):
 
 
 class SlotStore(Store):
-    """Every write rewrites only the partitions that it touches."""
+    """New rows are added as new files; a partition is rewritten only to change or compact it."""
+
+    MAX_SMALL_FILES = 64
 
     def write(self, rows: DataFrame, scope: Scope = EVERYTHING, run_at: datetime | None = None):
         """Replace the scope. Rows outside it stay as they are, stamps included."""
@@ -126,34 +151,61 @@ class SlotStore(Store):
         inside = scope.predicate(BY_SLOT_TIME)
         rows = stamped(rows.select(*self.table.columns).where(inside), run_at)
         if partitions := self.dataset.partitions(scope):
-            rows = rows.unionByName(self.dataset.read_partitions(partitions).where(~inside))
+            stored = self.dataset.read_partitions(partitions)
+            is_new = stored.where(inside).isEmpty()
+            if is_new and not self.dataset.fragmented(partitions, self.MAX_SMALL_FILES):
+                self.dataset.add(rows)
+                return
+            rows = rows.unionByName(stored.where(~inside))
         self.dataset.replace(rows, partitions)
 
     def replace_slots(self, rows: DataFrame, run_at: datetime | None = None) -> None:
         """Replace exactly the slots that occur in ``rows``, however scattered they are."""
 
-        def swap(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+        def swap(fresh: DataFrame, touched: list[Partition]) -> None:
+            stored = self.dataset.read_partitions(touched)
             slots = fresh.select(*SLOT_KEY).distinct()
             kept = measured_lookup(stored, slots, SLOT_KEY, self.table.key, "left_anti")
-            return kept.unionByName(fresh)
+            self.dataset.replace(kept.unionByName(fresh), touched)
+
+        self._merge(rows, swap, run_at)
+
+    def keep_lowest(self, rows: DataFrame, order: Sequence[str]) -> None:
+        """Of the stored row and the new one of each key, keep that which is lower in ``order``.
+
+        A row that loses costs no write, and one with a new key only its own.
+        """
+        key, rank = list(self.table.key), F.struct(*order)
+
+        def improve(fresh: DataFrame, touched: list[Partition]) -> None:
+            rivals = self.dataset.read_partitions(touched).select(*key, rank.alias("rival"))
+            rivals = measured_lookup(rivals, fresh.select(*key), key, key, "left_semi")
+            contest = fresh.join(rivals, key, "left")
+            with scratch_table(contest.where(F.isnull("rival") | (rank < F.col("rival")))) as won:
+                beaten = self.dataset.partitions_touched_by(won.where(F.isnotnull("rival")))
+                redone = {*beaten, *self.dataset.fragmented(touched, self.MAX_SMALL_FILES)}
+                won, inside = won.drop("rival"), self.dataset.inside(redone)
+                if redone:
+                    both = self.dataset.read_partitions(redone).unionByName(won.where(inside))
+                    self.dataset.replace(first_row(both, key, order), redone)
+                self.dataset.add(won.where(~inside))
 
-        self.merge(rows, swap, run_at)
+        self._merge(rows, improve)
 
-    def merge(
+    def _merge(
         self,
         rows: DataFrame,
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
+        combine: Callable[[DataFrame, list[Partition]], None],
         run_at: datetime | None = None,
     ) -> None:
-        """Rewrite the partitions that ``rows`` touch as ``combine(stored, rows)``."""
+        """Pass the stamped rows and the stored partitions that they touch to ``combine``."""
         self.dataset.recover()
         fresh = stamped(rows.select(*self.table.columns), run_at)
         if not self.dataset.partitions():
             self.dataset.replace(fresh, [])
             return
         with cached(fresh):
-            touched = self.dataset.partitions_touched_by(fresh)
-            self.dataset.replace(combine(self.dataset.read_partitions(touched), fresh), touched)
+            combine(fresh, self.dataset.partitions_touched_by(fresh))
 
 
 class SnapshotStore(Store):

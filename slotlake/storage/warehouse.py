@@ -1,7 +1,10 @@
 """One folder that holds derived tables, their ledger and the checkpoints of their streams."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
+from slotlake.columns import NETWORK
 from slotlake.scope import EVERYTHING, Scope
 from slotlake.session import apply_defaults, scratch_path
 from slotlake.storage.files import Folder
@@ -25,6 +28,11 @@ class Warehouse:
         """The table's declared columns. ``store(table).read()`` has the run stamp as well."""
         return self.store(table).read(scope).select(*table.columns)
 
+    def networks(self, tables: Iterable[Table], scope: Scope = EVERYTHING) -> set[str]:
+        """The scope's networks for which any of the tables has a folder."""
+        datasets = (self.store(table).dataset for table in tables)
+        return {part.values[NETWORK] for dataset in datasets for part in dataset.partitions(scope)}
+
     def checkpoint_path(self, stream_name: str) -> str:
         """A stream's progress is kept beside its output, so the two cannot drift apart."""
         return (self.folder / "checkpoints" / stream_name).path

@@ -63,6 +63,7 @@ STORAGE_LIFETIME = AccumulatedTable(
 
 
 def accumulate(
+    sources: Sources,
     accesses: DataFrame,
     reduce: Callable[[DataFrame], DataFrame],
     table: AccumulatedTable,
@@ -70,8 +71,11 @@ def accumulate(
     pace: Pace,
 ) -> DataFrame:
     """Fold ``reduce`` of every batch into the table, and return the table."""
-    store = warehouse.store(table)
-    await_all(start(accesses, lambda rows: store.write(reduce(rows)), warehouse, table.name, pace))
+
+    def apply_batch(batch: DataFrame) -> None:
+        warehouse.store(table).write(reduce(batch))
+
+    await_all(start(accesses, apply_batch, warehouse, table.name, pace, sources.check_streams))
     return warehouse.read(table)
 
 
@@ -79,17 +83,17 @@ def stream_address_access(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep the first and last block that touched every account current."""
-    accesses = read_stream(Sources(spark, source_dir), feeds.ACCOUNT_ACCESSES, pace)
+    sources, warehouse = Sources(spark, source_dir), Warehouse(spark, warehouse_dir)
+    accesses = read_stream(sources, feeds.ACCOUNT_ACCESSES, pace)
     needed = accesses.select(*ACCOUNT_KEY, "block_number")
-    warehouse = Warehouse(spark, warehouse_dir)
-    return accumulate(needed, account_lifetimes, ACCOUNT_LIFETIME, warehouse, pace)
+    return accumulate(sources, needed, account_lifetimes, ACCOUNT_LIFETIME, warehouse, pace)
 
 
 def stream_storage_access(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep the first and last access to every storage key, with their values, current."""
-    accesses = read_stream(Sources(spark, source_dir), feeds.STORAGE_ACCESSES, pace)
+    sources, warehouse = Sources(spark, source_dir), Warehouse(spark, warehouse_dir)
+    accesses = read_stream(sources, feeds.STORAGE_ACCESSES, pace)
     needed = accesses.select(*STORAGE_KEY, *ACCESS_ORDER)
-    warehouse = Warehouse(spark, warehouse_dir)
-    return accumulate(needed, storage_lifetimes, STORAGE_LIFETIME, warehouse, pace)
+    return accumulate(sources, needed, storage_lifetimes, STORAGE_LIFETIME, warehouse, pace)

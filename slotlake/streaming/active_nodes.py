@@ -67,7 +67,8 @@ def stream_active_nodes(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep the sentries active in the day before the newest slot, with their latest attributes."""
-    reports = as_reports(read_stream(Sources(spark, source_dir), feeds.BLOCK_SIGHTINGS, pace))
-    warehouse = Warehouse(spark, warehouse_dir)
-    await_all(start(reports, partial(roll_forward, warehouse), warehouse, ACTIVE_NODES.name, pace))
+    sources, warehouse = Sources(spark, source_dir), Warehouse(spark, warehouse_dir)
+    reports = as_reports(read_stream(sources, feeds.BLOCK_SIGHTINGS, pace))
+    roll = partial(roll_forward, warehouse)
+    await_all(start(reports, roll, warehouse, ACTIVE_NODES.name, pace, sources.check_streams))
     return warehouse.read(ACTIVE_NODES)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from slotlake.scope import BY_SLOT_TIME, Scope
 from slotlake.session import cached
 from slotlake.sources.extents import occupied_ranges
+from slotlake.sources.reader import Sources
 from slotlake.storage.dataset import Dataset, Layout
 from slotlake.storage.tables import SlotTable
 from slotlake.storage.warehouse import Warehouse
@@ -22,6 +23,7 @@ MAX_FILES_PER_PARTITION = 128
 
 
 def keep_current(
+    sources: Sources,
     stream: DataFrame,
     table: SlotTable,
     recompute: Callable[[Dataset, Scope], DataFrame],
@@ -34,7 +36,7 @@ def keep_current(
     """Run the stream and return the stored table.
 
     Args:
-        stream: the input, cut down to the columns that ``recompute`` needs.
+        stream: the input from ``sources``, cut down to the columns that ``recompute`` needs.
         recompute: gives the table's rows for a scope from the evidence.
         period: the length of the evidence's partitions.
         affected: widens the ranges that a batch touches, if its rows bear on other slots too.
@@ -48,8 +50,8 @@ def keep_current(
             evidence.append(fresh)
         if scope := affected(evidence, touched):
             warehouse.store(table).write(recompute(evidence, scope), scope)
-        if fragmented := evidence.fragmented(touched, MAX_FILES_PER_PARTITION):
+        if fragmented := evidence.fragmented(evidence.partitions(touched), MAX_FILES_PER_PARTITION):
             evidence.replace(evidence.read_partitions(fragmented).distinct(), fragmented)
 
-    await_all(start(stream, apply_batch, warehouse, table.name, pace))
+    await_all(start(stream, apply_batch, warehouse, table.name, pace, sources.check_streams))
     return warehouse.read(table)

@@ -1,14 +1,14 @@
 """First sightings of blocks, blobs and votes, kept current.
 
-The earliest of the earliest is the earliest, so a batch is reduced on its own and then merged
-into the stored partitions that it touches. The stored table is all the state there is.
+The earliest of the earliest is the earliest, so a batch is reduced on its own and then compared
+with the stored rows of its keys. The stored table is all the state there is.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from slotlake.columns import SENTRY, SENTRY_IDENTITY, SLOT, SLOT_CLOCK, UPDATED, VOTER
+from slotlake.columns import SENTRY, SENTRY_IDENTITY, SLOT, SLOT_CLOCK, VOTER
 from slotlake.functions import sentries
 from slotlake.models.propagation import (
     BLOCK_ORDER,
@@ -20,7 +20,7 @@ from slotlake.models.propagation import (
     timed_blobs,
 )
 from slotlake.models.votes import single_votes
-from slotlake.operators.grouping import first_row, lowest_per_slot
+from slotlake.operators.grouping import lowest_per_slot
 from slotlake.sources import feeds
 from slotlake.sources.reader import Sources
 from slotlake.storage.tables import DAILY, HOURLY, SlotTable
@@ -48,20 +48,22 @@ VOTE_FIRST_SEEN = SlotTable(
 
 
 def keep_earliest(
-    sightings: DataFrame, table: SlotTable, order: Sequence[str], warehouse: Warehouse, pace: Pace
+    sources: Sources,
+    sightings: DataFrame,
+    table: SlotTable,
+    order: Sequence[str],
+    warehouse: Warehouse,
+    pace: Pace,
 ) -> DataFrame:
     """Keep, for each key of the table, the streamed sighting that is lowest in ``order``."""
 
-    def earlier(stored: DataFrame, fresh: DataFrame) -> DataFrame:
-        return first_row(stored.unionByName(fresh), table.key, [*order, UPDATED])
-
     def apply_batch(batch: DataFrame) -> None:
         firsts = lowest_per_slot(batch, table.unique_by, order).withColumns(sentries.identity())
-        warehouse.store(table).merge(firsts, earlier)
+        warehouse.store(table).keep_lowest(firsts, order)
 
     # Columns are pruned here because a batch has already been read when it is handed over.
     needed = as_first_sightings(sightings).select(*table.key, *SLOT_CLOCK, *order)
-    await_all(start(needed, apply_batch, warehouse, table.name, pace))
+    await_all(start(needed, apply_batch, warehouse, table.name, pace, sources.check_streams))
     return warehouse.read(table)
 
 
@@ -69,23 +71,24 @@ def stream_block_first_seen(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep each sentry's first block sighting of every slot current, over all block feeds."""
-    blocks = read_stream(Sources(spark, source_dir), feeds.BLOCK_SIGHTINGS, pace)
-    warehouse = Warehouse(spark, warehouse_dir)
-    return keep_earliest(blocks, BLOCK_FIRST_SEEN, BLOCK_ORDER, warehouse, pace)
+    sources, warehouse = Sources(spark, source_dir), Warehouse(spark, warehouse_dir)
+    blocks = read_stream(sources, feeds.BLOCK_SIGHTINGS, pace)
+    return keep_earliest(sources, blocks, BLOCK_FIRST_SEEN, BLOCK_ORDER, warehouse, pace)
 
 
 def stream_blob_first_seen(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep each sentry's lowest delay for every blob current."""
-    blobs = timed_blobs(read_stream(Sources(spark, source_dir), feeds.BLOB_EVENTS, pace))
-    return keep_earliest(blobs, BLOB_FIRST_SEEN, [SEEN], Warehouse(spark, warehouse_dir), pace)
+    sources, warehouse = Sources(spark, source_dir), Warehouse(spark, warehouse_dir)
+    blobs = timed_blobs(read_stream(sources, feeds.BLOB_EVENTS, pace))
+    return keep_earliest(sources, blobs, BLOB_FIRST_SEEN, [SEEN], warehouse, pace)
 
 
 def stream_attestation_first_seen(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep the earliest sighting of every validator's vote current, over both vote feeds."""
-    votes = single_votes(read_stream(Sources(spark, source_dir), feeds.VOTE_SIGHTINGS, pace))
-    warehouse = Warehouse(spark, warehouse_dir)
-    return keep_earliest(votes, VOTE_FIRST_SEEN, [*VOTE_ORDER, COMMITTEE], warehouse, pace)
+    sources, warehouse = Sources(spark, source_dir), Warehouse(spark, warehouse_dir)
+    votes = single_votes(read_stream(sources, feeds.VOTE_SIGHTINGS, pace))
+    return keep_earliest(sources, votes, VOTE_FIRST_SEEN, [*VOTE_ORDER, COMMITTEE], warehouse, pace)

@@ -2,29 +2,30 @@
 
 Two layers of streams do the work. One stream per source table *lands* new files in the
 warehouse's partitioned source tables. A last stream watches what has landed and, for each batch,
-recomputes the ranges that have newly settled or that late rows have touched. No model counts a
-repeated row twice, so a batch that lands twice after a stop changes nothing.
+recomputes the ranges that have newly settled or that its rows bear on, in whatever slot. Up to its
+settled end, a table holds the rows of a build over all that has landed. No model counts a repeated
+row twice, so a batch that lands twice after a stop changes nothing.
 """
 
 import logging
-from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import replace
 from datetime import datetime, timezone
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from slotlake.columns import FEED, NETWORK
-from slotlake.functions.clock import EPOCH_SECONDS
-from slotlake.models.catalog import build_order
+from slotlake.columns import FEED
+from slotlake.models.catalog import CATALOG, build_order
 from slotlake.models.model import Model, source_tables
 from slotlake.operators.grouping import stack
 from slotlake.operators.intervals import PER_TABLE, coverage_bounds
 from slotlake.plans.build import slot_time_span, stored_sizes, take_snapshot
-from slotlake.plans.settled import settled_positions
-from slotlake.scope import NOTHING, Range, Scope
+from slotlake.plans.settled import settled_scope
+from slotlake.plans.staleness import Arrivals
+from slotlake.scope import Scope
 from slotlake.session import cached, in_parallel
 from slotlake.sources.extents import (
     EXTENT,
@@ -42,39 +43,41 @@ from slotlake.streaming.runner import CATCH_UP, Pace, await_all, start
 
 log = logging.getLogger(__name__)
 
-# A payload's hash commits to its slot's time, so relays file its traces under that slot. Looking
-# an epoch to either side tolerates misfiled ones without scanning all bids for every batch.
-RELAY_HORIZON = EPOCH_SECONDS
-
 MAX_LEDGER_FILES = 2000
 
 FEED_EXTENTS = AccumulatedTable("feed_extents", EXTENT, ("source_table", FEED), fold=widest)
 
+_CURRENT, _OUTDATED = "current", "outdated"
+
 
-def stale_ranges(model: Model, arrived: FeedRanges) -> Scope:
-    """The ranges of a table that the arrived rows can change, through any chain of inputs."""
-    stale = NOTHING
-    for given in model.inputs:
-        origin = given.origin
-        changed = stale_ranges(origin, arrived) if isinstance(origin, Model) else arrived.of(origin)
-        stale |= given.affected_by(changed, RELAY_HORIZON)
-    return stale
+def ready_part(model: Model, landed: FeedRanges) -> Scope:
+    """What may be stored of a table: from its first input to the end of its slowest."""
+    if model.helper and not model.upstream:
+        return model.extent(landed)
+    return model.extent(landed) & settled_scope(model, landed)
 
 
 class ForwardFill:
     """The streams behind some ``models``, which must be in build order.
 
-    A snapshot rereads whole tables. With ``snapshot_seconds``, it is only taken again once the
-    chain has moved on by that long, so that it does not hold up every batch.
+    A snapshot rereads whole tables. It is taken again only when the chain has moved on by its
+    cadence, and once more when a catch-up ends. ``snapshot_seconds`` sets one cadence for all
+    snapshots, which then holds for a catch-up too.
     """
 
     def __init__(
-        self, raw: Sources, warehouse: Warehouse, models: Sequence[Model], snapshot_seconds: int = 0
+        self,
+        raw: Sources,
+        warehouse: Warehouse,
+        models: Sequence[Model],
+        snapshot_seconds: int | None = None,
     ):
         self.raw = raw
         self.warehouse = warehouse
         self.models = models
         self.snapshot_seconds = snapshot_seconds
+        self.landed = StoredSources(raw, warehouse)
+        self.states = warehouse.folder / "forward_fill"
         self.tables = [table for table in source_tables(*models) if table.axis]
         if not self.tables:
             raise ValueError("no feed is behind these tables, so nothing would ever trigger them")
@@ -84,69 +87,97 @@ class ForwardFill:
         await_all(*self._start_landing(replace(pace, every=None)))
         landing = self._start_landing(pace) if pace.every else []
         await_all(*landing, self._start_refreshing(pace))
+        if not pace.every and self.snapshot_seconds is None:
+            self._catch_up_snapshots()
 
     def advance(self, arrivals: DataFrame) -> None:
         """Bring every table up to date with a batch of landed rows, given as extents."""
-        known = self.warehouse.read(FEED_EXTENTS)
+        known = FeedRanges(self.warehouse.read(FEED_EXTENTS))
         with cached(outline(arrivals)) as fresh:
-            self._update_tables(FeedRanges(fresh), before=known, now=widest(stack(known, fresh)))
+            self._update_tables(FeedRanges(fresh), before=known)
             # Written last, so that a batch replayed after a stop finds the same work to do.
             self.warehouse.store(FEED_EXTENTS).write(widest(fresh))
         ledger_files, _ = self.warehouse.ledger.dataset.folder.size()
         if ledger_files > MAX_LEDGER_FILES:
             self.warehouse.ledger.consolidate()
 
-    def _update_tables(self, arrived: FeedRanges, before: DataFrame, now: DataFrame) -> None:
-        warehouse, run_at = self.warehouse, datetime.now(timezone.utc)
-        sources, covered = StoredSources(self.raw, warehouse), warehouse.ledger.coverage()
-        was_settled, settled = self._settled(before), self._settled(now)
-        span = slot_time_span(FeedRanges(now), self.models)
+    def _update_tables(self, arrived: FeedRanges, before: FeedRanges) -> None:
+        warehouse, now, run_at = self.warehouse, before | arrived, datetime.now(timezone.utc)
+        covered, lists_version = warehouse.ledger.coverage(), self.raw.lists_version()
+        # Lists are read once per instance, so each batch takes a new one.
+        sources, lists = StoredSources(self.raw, warehouse), self.states / "lists"
+        arrivals = Arrivals(sources, warehouse, covered, arrived, lists.state() != lists_version)
+        span = slot_time_span(now, self.models)
+
+        def held_back(model: Model) -> Scope:
+            return model.extent(now).without(ready_part(model, now))
 
         def update(model: Model) -> None:
-            stale, done = stale_ranges(model, arrived), covered[model.name]
+            done = covered[model.name]
             if not model.table.axis:
-                if not done or self._is_outdated(model, stale, span - done):
-                    take_snapshot(model, sources, warehouse, span - done, run_at)
+                if not done or arrivals.stale(model):
+                    (self.states / model.name).set_state(_OUTDATED)
+                if self._is_outdated(model) and (not done or self._has_waited(model, span - done)):
+                    self._take_snapshot(model, sources, span, done)
                 return
             # A full build may have stored slots before they settled; those are not final either.
-            ready, final = settled[model.name], was_settled[model.name] & done
-            if due := (ready - final) | (ready & stale.bridged(RANGES_PER_FILTER)):
-                rows = model.compute(sources, due, stored=warehouse, horizon=RELAY_HORIZON)
+            ready, final = ready_part(model, now), ready_part(model, before) & done
+            due = ready.without(final) | (ready & arrivals.stale(model) if final else ready)
+            if due := due.bridged(RANGES_PER_FILTER):
+                rows = model.compute(sources, due, stored=warehouse, held_back=held_back)
                 warehouse.store(model.table).write(rows, due, run_at)
-                warehouse.ledger.record(model.name, ready - done)
+                warehouse.ledger.record(model.name, ready - done, covered=done)
                 log.info("stored %s for %s", model.name, due)
 
         in_parallel(warehouse.spark, update, self.models, after=lambda model: model.upstream)
+        lists.set_state(lists_version)
+
+    def _is_outdated(self, snapshot: Model) -> bool:
+        return (self.states / snapshot.name).state() == _OUTDATED
+
+    def _has_waited(self, snapshot: Model, behind: Scope) -> bool:
+        """A snapshot without a cadence is read by other tables, and never waits."""
+        cadence = snapshot.table.cadence
+        if cadence and self.snapshot_seconds is not None:
+            cadence = self.snapshot_seconds
+        return max((span.end - span.start for span in behind), default=0) >= cadence
 
-    def _is_outdated(self, snapshot: Model, stale: Scope, behind: Scope) -> bool:
-        # Lists without a position, such as the inventory, change unannounced.
-        unwatched = any(not feeds.table.axis for feeds in snapshot.feeds)
-        waited = max((span.end - span.start for span in behind), default=0)
-        return bool(stale or unwatched) and waited >= self.snapshot_seconds
+    def _take_snapshot(self, snapshot: Model, sources: Sources, span: Scope, done: Scope) -> None:
+        take_snapshot(snapshot, sources, self.warehouse, datetime.now(timezone.utc))
+        self.warehouse.ledger.record(snapshot.name, span - done, covered=done)
+        (self.states / snapshot.name).set_state(_CURRENT)
+
+    def _catch_up_snapshots(self) -> None:
+        if outdated := [m for m in self.models if not m.table.axis and self._is_outdated(m)]:
+            span = slot_time_span(FeedRanges(self.warehouse.read(FEED_EXTENTS)), self.models)
+            covered = self.warehouse.ledger.coverage()
+
+            def take(model: Model) -> None:
+                self._take_snapshot(model, self.landed, span, covered[model.name])
+
+            in_parallel(self.raw.spark, take, outdated, after=lambda model: model.upstream)
 
     def _start_landing(self, pace: Pace) -> list[StreamingQuery]:
-        stored = StoredSources(self.raw, self.warehouse)
         streams = in_parallel(
             self.raw.spark, lambda table: self.raw.stream(table, **pace.read_options), self.tables
         )
         return [
-            start(rows, stored.dataset(table).append, self.warehouse, f"land_{table.name}", pace)
+            start(
+                rows,
+                self.landed.dataset(table).append,
+                self.warehouse,
+                f"land_{table.name}",
+                pace,
+                partial(self.raw.check_streams, table),
+            )
             for table, rows in zip(self.tables, streams)
         ]
 
     def _start_refreshing(self, pace: Pace) -> StreamingQuery:
         """Watch all source tables, so that the checkpoint stays valid when models are added."""
-        stored = StoredSources(self.raw, self.warehouse)
-        landed = stack(*(as_extents(stored.stream(table), table) for table in FEED_TABLES))
+        landed = stack(*(as_extents(self.landed.stream(table), table) for table in FEED_TABLES))
         return start(landed, self.advance, self.warehouse, "forward_fill", pace)
 
-    def _settled(self, extents: DataFrame) -> dict[str, Scope]:
-        settled = defaultdict(Scope)
-        for row in settled_positions(extents, self.models).collect():
-            span = Range(row[NETWORK], row.first_position, row.last_position)
-            settled[row.table_name] |= Scope([span])
-        return settled
-
 
 def warehouse_forward_fill(
     spark: SparkSession,
@@ -155,7 +186,7 @@ def warehouse_forward_fill(
     pace: Pace = CATCH_UP,
     *,
     tables: Iterable[str] | None = None,
-    snapshot_seconds: int = 0,
+    snapshot_seconds: int | None = None,
 ) -> DataFrame:
     """Keep all 40 tables current, each only as far as its inputs have settled.
 
@@ -168,7 +199,7 @@ def warehouse_forward_fill(
     models = build_order(tables)
     ForwardFill(raw, warehouse, models, snapshot_seconds).run(pace)
 
-    ledger = warehouse.ledger.read()
+    ledger = warehouse.ledger.read().where(F.col("table_name").isin(list(CATALOG)))
     has_earlier = raw.location(PROGRESS_LEDGER).exists()
     earlier = coverage_bounds(raw.table(PROGRESS_LEDGER) if has_earlier else ledger.limit(0))
     previous = earlier.select(*PER_TABLE, F.col("max_position").alias("previous_max_position"))

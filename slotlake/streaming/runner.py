@@ -49,12 +49,21 @@ def start(
     warehouse: Warehouse,
     name: str,
     pace: Pace,
+    check_files: Callable[[], None] = lambda: None,
 ) -> StreamingQuery:
-    """Pass every batch to ``apply_batch``, going on from the checkpoint called ``name``."""
+    """Pass every batch to ``apply_batch``, going on from the checkpoint called ``name``.
+
+    ``check_files`` runs before each batch, so an unfit file stops the stream before it is used.
+    """
+
+    def checked(batch: DataFrame, _: int) -> None:
+        check_files()
+        apply_batch(batch)
+
     return (
         stream.writeStream.option("checkpointLocation", warehouse.checkpoint_path(name))
         .trigger(**pace.trigger)
-        .foreachBatch(lambda batch, _: apply_batch(batch))
+        .foreachBatch(checked)
         .start()
     )
 

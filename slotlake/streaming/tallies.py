@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotlake.columns import FEED, NETWORK, SENTRY, SLOT, VOTER
+from slotlake.functions.clock import DAY
 from slotlake.models import auctions, correctness, votes
 from slotlake.models.model import Model
 from slotlake.operators.finality import reconcile
@@ -33,8 +34,10 @@ def stream_block_status(
     A live block is held back until finality reaches its slot, and a stored orphan turns
     canonical if its finalized report comes late.
     """
-    reports = read_stream(Sources(spark, source_dir), feeds.CHAIN_BLOCKS, pace)
+    sources = Sources(spark, source_dir)
+    reports = read_stream(sources, feeds.CHAIN_BLOCKS, pace)
     return keep_current(
+        sources,
         reports.select(NETWORK, *SLOT, "block_root", FEED),
         BLOCK_STATUS,
         _block_statuses,
@@ -84,7 +87,7 @@ def stream_vote_correctness(
         as_evidence("proposal", read(feeds.BLOCK_ARRIVALS), "block_root"),
     )
     warehouse = Warehouse(spark, warehouse_dir)
-    return keep_current(inputs, VOTE_TALLY, _vote_tallies, warehouse, pace, period=HOURLY)
+    return keep_current(sources, inputs, VOTE_TALLY, _vote_tallies, warehouse, pace, period=HOURLY)
 
 
 def _block_statuses(evidence: Dataset, scope: Scope) -> DataFrame:
@@ -96,10 +99,14 @@ def _block_statuses(evidence: Dataset, scope: Scope) -> DataFrame:
 
 def _back_to_last_finalized(evidence: Dataset, touched: Scope) -> Scope:
     """Reach back to the last finalized block before the batch: later ones may have been held."""
-    span = touched.bridged()
-    before = Scope(Range(r.network, -math.inf, r.start - 1) for r in span)
-    finalized = evidence.read(before).where(feeds.FINALIZED_BLOCKS.predicate())
-    last = dict(finalized.groupBy(NETWORK).agg(F.max(BY_SLOT_TIME.position())).collect())
+    span, last = touched.bridged(), {}
+    # Finality lags by minutes, so older evidence is read only after it has stalled for a day.
+    for reach in (DAY, math.inf):
+        waiting = (r for r in span if r.network not in last)
+        before = Scope(Range(r.network, r.start - reach, r.start - 1) for r in waiting)
+        if evidence.partitions(before):
+            finalized = evidence.read(before).where(feeds.FINALIZED_BLOCKS.predicate())
+            last.update(finalized.groupBy(NETWORK).agg(F.max(BY_SLOT_TIME.position())).collect())
     return Scope(Range(r.network, last.get(r.network, -math.inf), r.end) for r in span)
 
 
@@ -113,7 +120,7 @@ def _count_bids(
     def recount(evidence: Dataset, scope: Scope) -> DataFrame:
         return model.transform(evidence.read(scope))
 
-    return keep_current(bids, table, recount, warehouse, pace, period=HOURLY)
+    return keep_current(sources, bids, table, recount, warehouse, pace, period=HOURLY)
 
 
 def _vote_tallies(evidence: Dataset, scope: Scope) -> DataFrame:

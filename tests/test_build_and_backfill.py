@@ -1,5 +1,8 @@
 """Builds, backfills and repairs: their results, their ledger, and restarts after a stop."""
 
+from itertools import combinations
+from unittest.mock import patch
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -11,7 +14,8 @@ from slotlake.plans.backfill import backfill, validator_duty_backfill
 from slotlake.plans.build import build, warehouse_build
 from slotlake.scope import Scope
 from slotlake.sources import feeds
-from slotlake.sources.reader import SourceError, Sources
+from slotlake.sources.footers import SourceError
+from slotlake.sources.reader import Sources
 from slotlake.specs import expected_sql
 from slotlake.storage.ledger import Ledger
 from slotlake.storage.tables import AccumulatedStore, SlotStore
@@ -29,7 +33,7 @@ from tests.telemetry import second_of
 
 def test_there_are_40_tables_and_each_comes_after_its_inputs():
     order = build_order()
-    assert len(order) == len(CATALOG) == 40
+    assert sum(not model.helper for model in order) == len(CATALOG) == 40
     assert all(set(model.upstream) <= set(order[:place]) for place, model in enumerate(order))
 
 
@@ -42,7 +46,7 @@ def test_a_second_build_rewrites_nothing_and_reports_what_is_stored(spark, built
     before = data_files(built.folder.path)
     report = warehouse_build(spark, sample_dir, built.folder.path)
     assert data_files(built.folder.path) == before
-    assert built.ledger.coverage().keys() == CATALOG.keys()
+    assert built.ledger.coverage().keys() == {model.name for model in build_order()}
     assert_matches_sql(report, sample_dir, "warehouse_build")
 
 
@@ -56,11 +60,15 @@ def test_a_stopped_build_goes_on_with_the_unfinished_tables(spark, messy_dir, wa
         assert_matches_sql(warehouse.read(model.table), messy_dir, model.name)
 
 
-def test_a_build_in_ranges_equals_a_build_in_one(spark, messy_dir, warehouse):
-    models = build_order(["fct_block_mev"])
-    build(Sources(spark, messy_dir), warehouse, models, range_days=1)
+def test_a_build_in_ranges_equals_one_and_reads_each_bid_once(spark, messy_dir, warehouse):
+    per_duty = [m.name for m in CATALOG.values() if "slot_distance" in m.table.fields]
+    models, sources = build_order(["fct_block_mev", *per_duty]), Sources(spark, messy_dir)
+    with patch.object(sources, "read", wraps=sources.read) as read:
+        build(sources, warehouse, models, range_days=1)
     assert warehouse.ledger.read().where("table_name = 'fct_block_mev'").count() > 4
-    for model in models:
+    bids_read = [call.args[1] for call in read.call_args_list if call.args[0] == feeds.BIDS]
+    assert len(bids_read) > 2 and not any(a & b for a, b in combinations(bids_read, 2))
+    for model in (model for model in models if not model.helper):
         assert_matches_sql(warehouse.read(model.table), messy_dir, model.name)
 
 
@@ -74,16 +82,18 @@ def test_a_range_of_any_slot_table_is_that_part_of_the_whole(spark, messy_dir):
         whole = run_sql(messy_dir, f"FROM ({expected_sql(model.name)}) WHERE {in_range}")
         assert_same_rows(part.toArrow(), whole)
 
-    # The per-duty tables are the exception: a range sees fewer blocks than the whole input.
     models = [m for m in CATALOG.values() if "slot" in m.table.fields]
-    models = [m for m in models if "slot_distance" not in m.table.fields]
     for comparison in run_together(compare, models).values():
         comparison.result()
 
 
-def test_a_missing_column_stops_the_build_before_it_writes(spark, telemetry, warehouse):
-    source_dir = telemetry.deliver()
-    (file,) = data_files(f"{source_dir}/state_accesses.parquet")
+@pytest.mark.parametrize("files", [1, 3])
+def test_a_missing_column_stops_the_build_before_it_writes(spark, telemetry, warehouse, files):
+    for block in range(files):
+        telemetry.add(feeds.STORAGE_READS, block)
+        source_dir = telemetry.deliver()
+    # The last file is damaged on purpose.
+    file = data_files(f"{source_dir}/state_accesses.parquet")[-1]
     pq.write_table(pq.read_table(file).drop_columns("slot_key"), file)
     with pytest.raises(SourceError, match="state_accesses lacks columns.*slot_key"):
         warehouse_build(spark, source_dir, warehouse.folder.path)
@@ -119,6 +129,15 @@ def test_block_ranges_can_be_backfilled_too(spark, messy_dir, warehouse):
     assert_matches_sql(warehouse.read(model.table), messy_dir, model.name)
 
 
+def test_a_start_on_a_boundary_is_not_recorded_over_its_range(spark, telemetry, warehouse):
+    for network, block in [("early", 5), ("early", 15_000), ("late", 10_000), ("late", 19_000)]:
+        telemetry.add(feeds.NONCE_READS, block, network=network)
+    model, sources = access.FIRST_ACCOUNT_ACCESS, Sources(spark, telemetry.deliver())
+    assert [backfill(model, sources, warehouse, range_size=10_000) for _ in range(2)] == [2, 0]
+    late = warehouse.ledger.read().where(f"{NETWORK} = 'late'")
+    assert rows_of(late, "start_position", "interval_size") == [(10_000, 9_000)]
+
+
 def test_duty_history_does_not_depend_on_the_size_of_the_ranges(spark, messy_dir):
     history = validator_duty_backfill(spark, messy_dir, epochs_per_range=3)
     assert_matches_sql(history, messy_dir, "validator_duty_backfill")
@@ -138,13 +157,18 @@ def test_resuming_fills_only_the_holes_and_then_finds_nothing(spark, telemetry,
     assert rows_of(progress.ledger_resume(spark, source_dir, **options), "slot") == missing
     assert rows_of(progress.ledger_resume(spark, source_dir, **options)) == []
     assert rows_of(warehouse.read(model.table), "slot") == missing
-    assert warehouse.ledger.read().count() == 4 + 3
+    assert Ledger(warehouse.folder / progress.RESUMED_LEDGER).read().count() == 4 + 3
+    assert not warehouse.ledger.coverage()
 
 
 def test_consolidating_twice_equals_consolidating_once(spark, messy_dir, warehouse):
+    own = Scope.of(1, 2, ["mainnet"])
+    warehouse.ledger.record("own_table", own)
     runs = progress.ledger_consolidate(spark, messy_dir, warehouse_dir=warehouse.folder.path)
-    warehouse.ledger.consolidate()
-    assert rows_of(warehouse.ledger.read().drop(UPDATED)) == rows_of(runs.drop("merged_ranges"))
+    merged = Ledger(warehouse.folder / progress.CONSOLIDATED_LEDGER)
+    merged.consolidate()
+    assert rows_of(merged.read().drop(UPDATED)) == rows_of(runs.drop("merged_ranges"))
+    assert warehouse.ledger.coverage() == {"own_table": own}
 
 
 def test_a_repair_rewrites_only_the_slots_that_late_rows_touch(spark, telemetry, warehouse):

@@ -51,13 +51,18 @@ def test_a_downstream_table_reads_and_aggregates_only_what_it_uses(sources):
 
 
 @pytest.mark.parametrize(
-    "model", [votes.LIVE_VOTE, correctness.LIVE_DUTY_RESULT, propagation.FIRST_VOTE_SIGHTING]
+    "model, step",
+    [
+        (votes.LIVE_VOTE, "partial_min"),
+        (correctness.LIVE_DUTY_RESULT, "partial_min"),
+        (propagation.FIRST_VOTE_SIGHTING, "WindowGroupLimit"),
+    ],
 )
-def test_sightings_are_aggregated_before_their_first_shuffle(spark, sample_dir, model):
+def test_sightings_are_reduced_before_their_first_shuffle(spark, sample_dir, model, step):
     on_estimates = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"})
     plan = plan_of(model.compute(Sources(on_estimates, sample_dir)))
     up_to_scan = plan[: re.search(r"FileScan parquet \[[^\]]*aggregation_bits", plan).start()]
-    assert "partial_min" in up_to_scan.rsplit("Exchange", 1)[1]
+    assert step in up_to_scan.rsplit("Exchange", 1)[1]
 
 
 @pytest.mark.parametrize("model", [blocks.FINALIZED_BLOCK, expiry.LARGEST_CONTRACTS])

@@ -23,10 +23,11 @@ def points(scope: Scope) -> set:
 
 @repeatable
 @given(scopes, scopes)
-def test_union_and_intersection_are_those_of_the_points(left, right):
+def test_union_intersection_and_difference_are_those_of_the_points(left, right):
     assert points(left | right) == points(left) | points(right)
     assert points(left & right) == points(left) & points(right)
     assert left & EVERYTHING == left
+    assert points(left.without(right)) == points(left) - points(right)
 
 
 @repeatable

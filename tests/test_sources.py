@@ -11,8 +11,9 @@ from slotlake.models.catalog import CATALOG
 from slotlake.sources import feeds, schemas
 from slotlake.sources.compact import source_compact
 from slotlake.sources.export import source_range_export
+from slotlake.sources.footers import SourceError
 from slotlake.sources.ingest import ingest, ingest_tables
-from slotlake.sources.reader import SourceError, Sources, StoredSources
+from slotlake.sources.reader import Sources, StoredSources
 from slotlake.sources.single_feed import OWN_NAMES, add_feed_files, may_lack
 from slotlake.specs import expected_sql
 from tests.helpers import assert_matches_sql, assert_same_rows, data_files, rows_of, run_sql
@@ -59,6 +60,15 @@ def test_one_unfit_file_fails_the_whole_load(
     assert stored.table(table).isEmpty()
 
 
+@pytest.mark.parametrize("value", [-1, 1 - 10**18])
+def test_no_value_is_mistaken_for_a_missing_column(spark, telemetry, warehouse, value):
+    for _ in range(2):
+        telemetry.add(feeds.RELAY_BID, 1, value=value, timestamp_ms=None)
+        source_dir = telemetry.deliver()
+    stored = ingest_tables(Sources(spark, source_dir), warehouse, [schemas.RELAY_TRACES])
+    assert rows_of(stored.table(schemas.RELAY_TRACES), "value") == [(value,)] * 2
+
+
 def test_single_feed_files_give_the_same_tables_as_stacked_ones(spark, messy_dir, tmp_path):
     rebuilt = Telemetry(tmp_path / "rebuilt")
     for table in (schemas.NODE_INVENTORY, schemas.VALIDATOR_ENTITIES):

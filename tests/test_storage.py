@@ -11,7 +11,8 @@ from slotlake.scope import Scope
 from slotlake.session import literal_rows, materialize, shared_folder
 from slotlake.sources import feeds
 from slotlake.storage.dataset import Dataset
-from slotlake.storage.tables import AccumulatedStore
+from slotlake.storage.files import Folder
+from slotlake.storage.tables import AccumulatedStore, SlotStore
 from slotlake.storage.warehouse import Warehouse
 from tests.helpers import Stop, data_files, rows_of, stop_at
 from tests.telemetry import Telemetry, at, second_of
@@ -152,6 +153,25 @@ def test_the_ledger_joins_ranges_and_consolidates_without_changing_them(warehous
     assert rows_of(ledger.read(), "start_position", "interval_size") == [(0, 20), (21, 9)]
 
 
+def test_a_shorter_range_never_shrinks_the_coverage(warehouse):
+    for end in (20, 5):
+        warehouse.ledger.record("t", Scope.of(0, end, ["mainnet"]))
+    assert warehouse.ledger.coverage() == {"t": Scope.of(0, 20, ["mainnet"])}
+
+
+def test_new_slots_are_added_without_a_rewrite_until_files_pile_up(
+    store_counts, warehouse, monkeypatch
+):
+    monkeypatch.setattr(SlotStore, "MAX_SMALL_FILES", 2)
+    store_counts("a", [4])
+    first = set(data_files(warehouse.folder.path))
+    with stop_at(Folder, "hand_over"):
+        store_counts("b", [5])
+    assert store_counts("c", [6]) == [(4, "a"), (5, "b"), (6, "c")]
+    assert first < set(data_files(warehouse.folder.path))
+    assert len(store_counts("d", [7])) == 4 and len(data_files(warehouse.folder.path)) == 1
+
+
 def test_scratch_data_goes_to_the_folder_that_the_cluster_names(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     assert Warehouse(spark).folder.path.startswith(shared)

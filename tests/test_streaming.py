@@ -2,32 +2,37 @@
 
 import time
 from concurrent.futures import ThreadPoolExecutor
+from itertools import product
 
+import pyarrow.parquet as pq
 import pytest
 
-from slotlake.columns import SENTRY
-from slotlake.models import auctions, blocks, ownership, propagation
-from slotlake.models.catalog import build_order
+from slotlake.columns import NETWORK, SENTRY, SLOT_TIME
+from slotlake.models import access as access_models
+from slotlake.models import auctions, blocks, correctness, ownership, propagation
+from slotlake.models.catalog import CATALOG, build_order
 from slotlake.plans.build import build
 from slotlake.scope import Scope
-from slotlake.sources import feeds
+from slotlake.sources import feeds, schemas
 from slotlake.sources.reader import Sources
+from slotlake.specs import expected_sql
 from slotlake.storage.dataset import Dataset
 from slotlake.storage.tables import SlotStore
 from slotlake.streaming import access, active_nodes, first_seen, settled_slots, tallies
-from slotlake.streaming.forward_fill import RELAY_HORIZON, ForwardFill, warehouse_forward_fill
+from slotlake.streaming.forward_fill import ForwardFill, warehouse_forward_fill
 from slotlake.streaming.runner import CATCH_UP, Pace, read_stream
 from tests.helpers import (
     assert_matches_sql,
     assert_same_rows,
     data_files,
     rows_of,
+    run_sql,
     run_together,
     selected_values,
     stop_at,
 )
-from tests.messy import messy_telemetry
-from tests.telemetry import second_of
+from tests.messy import BLOCKS, messy_telemetry
+from tests.telemetry import arrow_table, second_of
 
 STATEMENTS = {
     tallies.stream_vote_correctness: "fct_attestation_correctness_head",
@@ -98,6 +103,43 @@ def test_a_batch_replayed_after_a_stop_counts_once(spark, telemetry, warehouse,
     assert len(data_files(f"{warehouse.folder.path}/evidence")) == 1
 
 
+def test_first_sightings_rewrite_a_partition_only_to_improve_a_row(spark, telemetry, warehouse):
+    def sighted(sentry, delay):
+        telemetry.add(feeds.API_BLOCK, 5, sentry=sentry, delay=delay)
+        stored = first_seen.stream_block_first_seen(
+            spark, telemetry.deliver(), warehouse.folder.path
+        )
+        return rows_of(stored, SENTRY, propagation.SEEN), set(data_files(warehouse.folder.path))
+
+    rows, files = sighted("a", 500)
+    assert sighted("a", 600) == (rows, files)
+    rows, more_files = sighted("b", 700)
+    assert rows == [("a", 500), ("b", 700)] and more_files > files
+    rows, new_files = sighted("a", 400)
+    assert rows == [("a", 400), ("b", 700)] and not new_files & files
+
+
+def test_an_unfit_file_stops_a_running_stream(spark, telemetry, warehouse):
+    telemetry.add(feeds.STORAGE_READS, 1)
+    source_dir, pace = telemetry.deliver(), Pace(every="1 second")
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(
+            access.stream_storage_access, spark, source_dir, warehouse.folder.path, pace
+        )
+        try:
+            wait_for(lambda: warehouse.store(access.STORAGE_LIFETIME).dataset.partitions(), running)
+            # A file that is damaged on purpose.
+            telemetry.add(feeds.STORAGE_READS, 2)
+            table, folder = schemas.STATE_ACCESSES, telemetry.folder / "state_accesses.parquet"
+            damaged = arrow_table(table, telemetry.pending[table]).drop_columns("slot_key")
+            pq.write_table(damaged, folder / "_arriving")
+            (folder / "_arriving").rename(folder / "damaged.parquet")
+            assert "lacks the column slot_key" in str(running.exception(timeout=120))
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+
+
 def test_sentries_and_their_values_leave_the_view_after_a_day(spark, telemetry, warehouse):
     def view():
         stored = active_nodes.stream_active_nodes(spark, telemetry.deliver(), warehouse.folder.path)
@@ -137,22 +179,68 @@ def test_settled_slots_are_emitted_once_and_never_revised(spark, telemetry, tmp_
 
 def test_forward_fill_equals_the_batch_tables_as_far_as_they_settled(spark, tmp_path, warehouse):
     telemetry = messy_telemetry(tmp_path / "sources", seed=13)
+    repeats = {table: rows[:5] for table, rows in telemetry.pending.items() if table.axis}
     ForwardFill(Sources(spark, telemetry.deliver(0.5)), warehouse, build_order()).run()
-    report = warehouse_forward_fill(spark, telemetry.deliver(), warehouse.folder.path)
+    for table, rows in repeats.items():
+        telemetry.pending[table] += rows
+    # Accesses are folded over all blocks, so their tables compare only once all have settled.
+    for network, feed in product(["mainnet", "shadow-2"], feeds.ACCOUNT_ACCESSES.names):
+        telemetry.add(feed, BLOCKS[-1], network=network)
+    source_dir = telemetry.deliver()
+    report = warehouse_forward_fill(spark, source_dir, warehouse.folder.path)
     assert report.where("row_count > 0").select("table_name").distinct().count() == 40
-
-    sources, covered = Sources(spark, telemetry.folder), warehouse.ledger.coverage()
+    covered = warehouse.ledger.coverage()
 
     def compare(model):
-        scope = covered[model.name] if model.table.axis else Scope.of()
-        batch = model.compute(sources, scope, stored=warehouse, horizon=RELAY_HORIZON)
-        stored = warehouse.read(model.table)
-        assert_same_rows(stored.toArrow(), batch.select(stored.columns).toArrow())
-
-    for comparison in run_together(compare, build_order()).values():
+        ends = (
+            f"({NETWORK} = '{r.network}' AND epoch({SLOT_TIME}) <= {r.end})"
+            for r in covered[model.name]
+        )
+        settled = " OR ".join(ends) if "slot" in model.table.fields else "true"
+        whole = run_sql(source_dir, f"FROM ({expected_sql(model.name)}) WHERE {settled}")
+        assert_same_rows(warehouse.read(model.table).toArrow(), whole)
+
+    for comparison in run_together(compare, CATALOG.values()).values():
         comparison.result()
 
 
+def test_forward_fill_follows_hashes_and_roots_into_any_slot(spark, telemetry, warehouse):
+    sold, results = auctions.FINALIZED_DELIVERY, correctness.FINALIZED_DUTY_RESULT
+    firsts = access_models.FIRST_ACCOUNT_ACCESS
+    models = build_order([sold.name, results.name, firsts.name])
+
+    def fill():
+        ForwardFill(Sources(spark, telemetry.deliver()), warehouse, models).run()
+        voted = warehouse.read(results.table).where("slot = 250")
+        return rows_of(warehouse.read(sold.table), "slot", "value"), rows_of(voted, "slot_distance")
+
+    for feed in {name for own in (*sold.feeds, *results.feeds) for name in own.names}:
+        for slot in (0, 400):
+            telemetry.add(feed, slot, **({"block_hash": "idle"} if "relay" in feed else {}))
+    block = {"block_root": "old", "execution_payload_block_hash": "sold"}
+    telemetry.add(feeds.CANONICAL_BLOCK, 50, **block)
+    telemetry.add(feeds.RELAY_DELIVERY, 150, block_hash="sold")
+    telemetry.add(feeds.CANONICAL_COMMITTEE, 250, validators=[1, 2, 3])
+    for voter, root in enumerate(["old", "late", "unsettled"], 1):
+        telemetry.add(feeds.CANONICAL_ATTESTATION, 250, validators=[voter], beacon_block_root=root)
+    telemetry.add(feeds.NONCE_READS, 1, address="early")
+    telemetry.add(feeds.NONCE_READS, 51, address="unsettled")
+    for feed in feeds.ACCOUNT_ACCESSES.names:
+        telemetry.add(feed, 50, address="early")
+    assert fill() == ([(50, None)], [(None,), (None,), (200,)])
+    assert rows_of(warehouse.read(firsts.table), "block_number") == [(1,)]
+
+    telemetry.add(feeds.CANONICAL_BLOCK, 10, block_root="late")
+    telemetry.add(feeds.CANONICAL_BLOCK, 450, block_root="unsettled")
+    telemetry.add(feeds.RELAY_BID, 500, block_hash="sold", value=7)
+    corrected = ([(50, 7)], [(-200,), (200,), (240,)])
+    assert fill() == corrected
+
+    telemetry.add(feeds.CANONICAL_BLOCK, 50, **block)
+    telemetry.add(feeds.CANONICAL_COMMITTEE, 250, validators=[1, 2, 3])
+    assert fill() == corrected
+
+
 def test_forward_fill_waits_for_the_slowest_input_and_survives_a_stop(spark, telemetry, warehouse):
     def statuses():
         sources = Sources(spark, telemetry.deliver())
@@ -166,7 +254,7 @@ def test_forward_fill_waits_for_the_slowest_input_and_survives_a_stop(spark, tel
 
     for slot in (5, 9):
         telemetry.add(feeds.CANONICAL_BLOCK, slot, block_root=str(slot))
-    with stop_at(Dataset, "_overwrite", lambda data, _: data.folder.path.endswith("fct_block")):
+    with stop_at(Dataset, "_move_in", lambda data, *_: data.folder.path.endswith("fct_block")):
         statuses()
     assert statuses() == [(3, "canonical"), (4, "orphaned"), (5, "canonical"), (6, "orphaned")]
     settled = Scope.of(second_of(3), second_of(6), ["mainnet"])
