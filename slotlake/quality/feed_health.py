@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotlake.columns import FEED, NETWORK, SLOT_KEY, SLOT_TIME, UPDATED
-from slotlake.models.catalog import model_named
+from slotlake.models.catalog import CATALOG, model_named
 from slotlake.models.model import Model, source_tables
 from slotlake.operators.grouping import stack
 from slotlake.operators.intervals import PER_TABLE, within_ranges
 from slotlake.operators.joins import lookup
 from slotlake.operators.percentiles import exact_percentiles
 from slotlake.operators.scans import running
+from slotlake.quality.input_times import last_input_times
 from slotlake.scope import BY_SLOT_TIME
 from slotlake.session import materialize
 from slotlake.sources.reader import Sources
@@ -20,50 +21,34 @@ from slotlake.sources.schemas import FEED_TABLES, PROGRESS_LEDGER
 
 FEED_KEY = (NETWORK, FEED)
 SLOT_TABLES = tuple(table for table in FEED_TABLES if table.axis == BY_SLOT_TIME)
-
-# Tables that one late row is enough to change.
-LATENESS_PRONE = (
-    "fct_block_first_seen_by_node",
-    "fct_block_head",
-    "fct_mev_bid_count_by_relay",
-    "int_address_last_access",
-    "int_attestation_first_seen",
-)
+RANGED_TABLES = tuple(name for name, model in CATALOG.items() if model.table.axis)
 
 
 def outages(rows: DataFrame, min_slots: int) -> DataFrame:
-    """Pairs of a feed's neighbouring slots between which other feeds reported ``min_slots``.
+    """Each feed's silences during which other feeds reported ``min_slots`` or more.
 
     Slots are ranked among all that any feed reported, so a time when nothing at all was captured
-    is no feed's outage.
+    is no feed's outage. An outage that has not ended has a null ``first_slot_after``.
     """
-    reported = materialize(rows.select(*FEED_KEY, "slot").distinct())
-    slots = reported.select(*SLOT_KEY).distinct()
-    ranks = running(slots, F.sum, F.lit(1), "rank", group=[NETWORK], position="slot")
-    ranked = lookup(reported, ranks.fillna(0, ["rank"]), SLOT_KEY, [FEED], salts=2)
+    reported = materialize(rows.selectExpr(*FEED_KEY, "slot", "-slot AS back").distinct())
+    slots = reported.select(*SLOT_KEY, "back").distinct()
+    ranks = running(slots, F.sum, F.lit(1), "later", group=[NETWORK], position="back")
+    ranked = lookup(reported, ranks.drop("back").fillna(0, ["later"]), SLOT_KEY, [FEED], salts=2)
     paired = running(
-        ranked, F.max, F.struct("slot", "rank"), "previous", group=FEED_KEY, position="slot"
+        ranked, F.min, F.struct("slot", "later"), "next", group=FEED_KEY, position="back"
     )
-    return paired.select(
+    return paired.selectExpr(
         *FEED_KEY,
-        F.col("previous.slot").alias("last_slot_before"),
-        F.col("slot").alias("first_slot_after"),
-        (F.col("rank") - F.col("previous.rank") - 1).alias("silent_slots"),
+        "slot AS last_slot_before",
+        "next.slot AS first_slot_after",
+        "later - coalesce(next.later + 1, 0) AS silent_slots",
     ).where(F.col("silent_slots") >= min_slots)
 
 
 def stale_ranges(sources: Sources, ledger: DataFrame, models: Sequence[Model]) -> DataFrame:
-    """The ledger's ranges in which an input of their table got a row after they were processed."""
-    newest = [
-        sources.read(feeds)
-        .groupBy(NETWORK, feeds.table.axis.position().alias("position"))
-        .agg(F.lit(model.name).alias("table_name"), F.max(UPDATED).alias("arrived"))
-        for model in models
-        for feeds in model.feeds
-        if feeds.table.axis == model.table.axis
-    ]
+    """The ledger's ranges that a row bears on which was stored after they were processed."""
     return (
-        within_ranges(stack(*newest), ledger)
+        within_ranges(last_input_times(sources, models), ledger)
         .where(F.col("arrived") > F.col(UPDATED))
         .groupBy(*PER_TABLE, "start_position", "interval_size", F.col(UPDATED).alias("processed"))
         .agg(
@@ -73,11 +58,12 @@ def stale_ranges(sources: Sources, ledger: DataFrame, models: Sequence[Model]) -
     )
 
 
-def feed_outages(spark: SparkSession, source_dir: str, min_slots: int = 8) -> DataFrame:
+def feed_outages(spark: SparkSession, source_dir: str, min_slots: int = 1) -> DataFrame:
     """Stretches in which a feed was silent while the network's other feeds went on.
 
     A settled range looks only at a feed's two ends. Inside an outage, absence is still read as a
-    verdict, so these are the places to distrust.
+    verdict, so these are the places to distrust. A feed that has stopped, or trails the others,
+    has an outage without an end.
     """
     return outages(_slot_rows(Sources(spark, source_dir)), min_slots)
 
@@ -94,9 +80,13 @@ def feed_arrival_lag(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def ledger_stale_ranges(
-    spark: SparkSession, source_dir: str, tables: Sequence[str] = LATENESS_PRONE
+    spark: SparkSession, source_dir: str, tables: Sequence[str] = RANGED_TABLES
 ) -> DataFrame:
-    """Ranges that the ledger shows as done but that late rows have overtaken: a repair list."""
+    """Ranges that an earlier deployment's ledger shows as done but that late rows have overtaken.
+
+    A late row also counts against the other slots that it bears on: those that vote for its block,
+    hold the block that it bids for, or were waiting for finality.
+    """
     models = [model_named(name) for name in tables]
     if snapshots := [model.name for model in models if not model.table.axis]:
         raise ValueError(f"{snapshots} are snapshots and have no ranges")

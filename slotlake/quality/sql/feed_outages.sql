@@ -5,10 +5,9 @@ WITH reported AS (
         lead(slot) OVER (PARTITION BY meta_network_name, feed ORDER BY slot) AS first_slot_after
     FROM reported
 )
-SELECT n.*, count(DISTINCT slot) AS silent_slots
+SELECT n.*, count(*) AS silent_slots
 FROM neighbours n
-JOIN reported r
+JOIN (SELECT DISTINCT meta_network_name, slot FROM reported) r
     ON r.meta_network_name = n.meta_network_name
-    AND slot > last_slot_before AND slot < first_slot_after
+    AND slot > last_slot_before AND (slot < first_slot_after OR first_slot_after IS NULL)
 GROUP BY ALL
-HAVING silent_slots >= 8
