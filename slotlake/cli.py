@@ -9,14 +9,17 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from slotlake.models.catalog import CATALOG
+from slotlake.models.catalog import CATALOG, build_order
 from slotlake.models.model import refresh
 from slotlake.operators.intervals import merged_runs
 from slotlake.plans.backfill import backfill
 from slotlake.plans.build import stored_sizes, warehouse_build
+from slotlake.plans.late_rows import repair
+from slotlake.plans.load import load
 from slotlake.quality.acceptance import AcceptanceFailure, acceptance_run
 from slotlake.quality.assertions import PASSED, load_assertions, run_assertions
 from slotlake.serving.listing import Request
+from slotlake.serving.lookups import slot_lookup
 from slotlake.serving.requests import open_listing
 from slotlake.session import create_session
 from slotlake.sources.export import SIGHTING_TABLES, source_range_export
@@ -32,11 +35,28 @@ Arguments = argparse.Namespace
 
 
 def run_build(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Build the tables from a fixed input; a restart skips what is finished."""
-    options = {"tables": args.tables, "range_days": args.range_days, "redo": args.redo}
+    """Build the tables; a later run computes only what is unfinished or has new input."""
+    options = {name: getattr(args, name) for name in ("tables", "range_days", "redo", "ingested")}
     return warehouse_build(spark, args.sources, args.warehouse, **options)
 
 
+def run_load(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Ingest one delivery of raw files, once, and update the tables from the stored sources."""
+    delivery, warehouse = Sources(spark, args.sources), Warehouse(spark, args.warehouse)
+    return load(delivery, warehouse, args.name, build_order(args.tables))
+
+
+def run_repair(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Recompute the ranges that late rows have made stale, and count the rows that change."""
+    sources, warehouse = Sources(spark, args.sources), Warehouse(spark, args.warehouse)
+    return repair(sources, warehouse, build_order(args.tables))
+
+
+def run_slots(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Print what the stored tables know about some slots."""
+    return slot_lookup(spark, args.sources, args.warehouse, network=args.network, slots=args.slots)
+
+
 def run_forward_fill(spark: SparkSession, args: Arguments) -> DataFrame:
     """Bring the tables up to date with new source files, once or continuously."""
     pace = Pace(every=args.every, max_files=args.max_files)
@@ -116,12 +136,24 @@ def parser() -> argparse.ArgumentParser:
     table_choice(sub, "--tables", nargs="+", help="only these and what they depend on")
     sub.add_argument("--range-days", type=int, help="record progress after this much slot time")
     sub.add_argument("--redo", action="store_true", help="build even what is finished")
+    sub.add_argument("--ingested", action="store_true", help="read the feeds that were ingested")
+
+    sub = command("load", run_load, "sources", "warehouse")
+    sub.add_argument("name", help="names the delivery, such as 2025-01-31")
+    table_choice(sub, "--tables", nargs="+", help="only these and what they depend on")
+
+    sub = command("repair", run_repair, "sources", "warehouse")
+    table_choice(sub, "--tables", nargs="+", help="only these and what they depend on")
+
+    sub = command("slots", run_slots, "sources", "warehouse")
+    sub.add_argument("slots", nargs="+", type=int)
+    sub.add_argument("--network")
 
     sub = command("forward-fill", run_forward_fill, "sources", "warehouse")
     table_choice(sub, "--tables", nargs="+", help="only these and what they depend on")
     sub.add_argument("--every", help='keep running, with a batch every "30 seconds" or so')
     sub.add_argument("--max-files", type=int, help="source files per batch")
-    sub.add_argument("--snapshot-seconds", type=int, default=0, help="least time between snapshots")
+    sub.add_argument("--snapshot-seconds", type=int, help="least time between snapshots")
 
     sub = command("refresh", run_refresh, "sources", "warehouse")
     table_choice(sub, "table")
