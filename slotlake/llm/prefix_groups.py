@@ -15,6 +15,9 @@ from slotlake.llm.components import connected_components
 from slotlake.llm.frames import Store, scratch_tables
 from slotlake.operators.joins import lookup
 
+# The width, in 64-bit words, of the bitmap that rules most pairs out before their sets are fetched.
+PARITY_WORDS = 16
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -39,20 +42,30 @@ def group_by_prefix(sets: DataFrame, similarity: Similarity, store: Store) -> Da
 
     Shingles that no other set has come first in the order, and can match nothing. They take up
     their places in a prefix but are not listed, so copies with different small edits share a group.
+    A set's ``sketch`` has its size, the number of those shingles of its own, and a bitmap in which
+    each other shingle has flipped one bit.
     """
     occurrences = sets.select("node", "size", F.explode("shingles").alias("shingle"))
     with scratch_tables(sets.sparkSession) as store_briefly:
         shared = store_briefly(occurrences.groupBy("shingle").count().where("count > 1"))
         # One number sorts by frequency, on a logarithmic scale, and then by fingerprint.
         token = F.expr("shiftleft(bigint(3 * log2(count)), 56) | shiftrightunsigned(shingle, 8)")
+        word, bit = f"pmod(shingle >> 6, {PARITY_WORDS})", "1L << int(shingle & 63)"
+        flips = (F.expr(f"bit_xor(IF({word} = {n}, {bit}, 0))") for n in range(PARITY_WORDS))
         ordered = (
             occurrences.join(shared, "shingle")
             .groupBy("node", "size")
-            .agg(F.sort_array(F.collect_list(token)).alias("tokens"))
+            .agg(
+                F.sort_array(F.collect_list(token)).alias("tokens"), F.array(*flips).alias("parity")
+            )
         )
-        listed = similarity.spare(F.col("size")) + 1 - (F.col("size") - F.size("tokens"))
+        own = F.col("size") - F.size("tokens")
+        listed = similarity.spare(F.col("size")) + 1 - own
         prefixes = ordered.where(listed > 0).select(
-            "node", "size", F.slice("tokens", 1, listed.cast("int")).alias("prefix")
+            "node",
+            "size",
+            F.slice("tokens", 1, listed.cast("int")).alias("prefix"),
+            F.struct("size", own.alias("own"), "parity").alias("sketch"),
         )
         return store(prefixes.withColumn("group", F.xxhash64("size", "prefix")))
 
@@ -103,6 +116,15 @@ def _could_link(similarity: Similarity) -> Column:
     return similarity.reached(most, F.col("size"), F.col("other.size"))
 
 
+def _sketches_allow(similarity: Similarity) -> Column:
+    """Two sets differ at least by their own shingles and by one per bit in which they differ."""
+    one, other = F.col("sketch"), F.col("other_sketch")
+    bits = (one["parity"][word].bitwiseXOR(other["parity"][word]) for word in range(PARITY_WORDS))
+    distance = sum(map(F.bit_count, bits), one["own"] + other["own"])
+    most = (one["size"] + other["size"] - distance) / 2
+    return similarity.reached(most, one["size"], other["size"])
+
+
 def _leader_pairs(members: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
     """Pair each set with its tokens' leaders: the sets that have the least of their own."""
     groups = members.groupBy("group", "size", "prefix").agg(F.min("node").alias("node"))
@@ -129,16 +151,20 @@ def _open_pairs(members: DataFrame, similarity: Similarity, store: Store) -> Dat
     members = members.withColumn("cell", F.struct("group", "root"))
     cells = members.select("cell", "root", "size", "prefix").distinct()
     postings = store(_postings(cells, similarity))
-    tallies = postings.groupBy("token", "root").count()
+    tallies = postings.groupBy("token", "root").agg(
+        F.count("*").alias("count"), F.min("size").alias("smallest")
+    )
     contested = store(
         tallies.groupBy("token")
         .agg(
             F.max_by("root", F.when(F.col("root").isNotNull(), F.col("count"))).alias("commonest"),
             F.count("*").alias("roots"),
+            F.min("smallest").alias("smallest"),
         )
         .where("roots > 1 OR commonest IS NULL")
     )
-    postings = postings.join(contested, "token")
+    within_reach = similarity.reached(F.col("rest"), F.col("size"), F.col("smallest"))
+    postings = postings.join(contested, "token").where(within_reach)
     seekers = postings.where("root IS NULL OR root != commonest").select(
         "token", F.struct("cell", "root", "size", "rest").alias("other")
     )
@@ -148,11 +174,12 @@ def _open_pairs(members: DataFrame, similarity: Similarity, store: Store) -> Dat
         .selectExpr("least(cell, other.cell) AS cell", "greatest(cell, other.cell) AS other_cell")
         .distinct()
     )
-    nodes = members.select("cell", "node")
+    nodes = members.select("cell", "node", "sketch")
+    others = nodes.toDF("other_cell", "other", "other_sketch")
     half_expanded = lookup(nodes, cell_pairs, ["cell"], ["node"], "inner")
     return (
-        lookup(half_expanded, nodes.toDF("other_cell", "other"), ["other_cell"], ["node"], "inner")
-        .where("cell != other_cell OR node < other")
+        lookup(half_expanded, others, ["other_cell"], ["node"], "inner")
+        .where(F.expr("cell != other_cell OR node < other") & _sketches_allow(similarity))
         .select("node", "other")
     )
 
