@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from slotlake.llm import personal_data, secret_scan
 from slotlake.llm.decontamination import find_contamination
-from slotlake.llm.frames import read_table, whole_text
+from slotlake.llm.frames import read_table, text_bytes, whole_text
 from slotlake.llm.jaccard_join import with_components
 from slotlake.llm.mixing import cyclic_weights, plan_mix
 from slotlake.llm.pseudo_likelihood import train_language_model, with_pseudo_likelihood
@@ -43,12 +43,12 @@ def secret_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 def shard_assignment(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's place in 40 shards of nearly equal bytes that keep equal texts together.
 
-    A null text has a null checksum. ``grown_shard`` is null, since cuts by size all move when a
-    shard is added.
+    A null text counts as an empty one. ``grown_shard`` is null, since cuts by size all move when
+    a shard is added.
     """
     docs = read_table(spark, sf_dir, "documents")
-    checked = docs.select("doc_id", "text", F.crc32(F.col("text").cast("binary")).alias("crc"))
-    return assign_shards(checked, SHARDS).selectExpr(
+    checked = docs.select("doc_id", "text", F.crc32(text_bytes()).alias("crc"))
+    return assign_shards(checked, SHARDS, group=whole_text()).selectExpr(
         "doc_id", "size", "crc text_crc32", "'bytes' law", "shard", "slot", "int(NULL) grown_shard"
     )
 

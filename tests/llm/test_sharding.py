@@ -12,7 +12,14 @@ from slotlake.llm.queries import shard_assignment
 from slotlake.llm.sharding import assign_shards, minimax_cuts, write_shards
 from slotlake.session import literal_rows
 from tests.helpers import data_files, session_with
-from tests.llm.corpus import ODD_ROWS, assert_only_outputs_changed, documents, records, texts_of
+from tests.llm.corpus import (
+    ODD_ROWS,
+    assert_only_outputs_changed,
+    documents,
+    records,
+    texts_of,
+    write_corpus,
+)
 
 
 def least_capacity(sizes: list[int], shards: int) -> int:
@@ -79,6 +86,12 @@ def test_an_empty_table_has_no_shards(spark):
     assert assign_shards(documents(spark, []), 4).isEmpty()
 
 
+def test_the_report_takes_a_null_text_for_an_empty_one(spark, tmp_path):
+    folder = write_corpus(tmp_path, [{"doc_id": 1, "text": None}, {"doc_id": 2, "text": ""}])
+    report = shard_assignment(spark, folder).select("size", "text_crc32", "shard", "slot")
+    assert sorted(report.collect()) == [(16, 0, 0, 0), (16, 0, 0, 1)]
+
+
 def test_the_corpus_fills_all_40_shards(spark, sample_dir):
     texts = texts_of(sample_dir)
     report = records(shard_assignment(spark, sample_dir))
