@@ -49,13 +49,13 @@ def assign_shards(
     an id each get a slot. Shards stay empty only where groups are too few or too large to go
     round, and an empty table gives no rows. The result does not depend on the partitioning.
 
-    A group is handled in pieces, by the leading bits of its members' hashes, so that even one
-    with a third of all rows is spread over all tasks.
+    A group is handled in pieces, by the leading bits of its members' hashes. It has two per
+    shuffle partition at most, which spreads even a third of all rows over the tasks.
     """
     if shards < 1:
         raise ValueError("shards must be at least 1")
     spark = docs.sparkSession
-    low_bits = 61 - int(spark.conf.get("spark.sql.shuffle.partitions")).bit_length()
+    low_bits = 64 - int(spark.conf.get("spark.sql.shuffle.partitions")).bit_length()
     size = stored_bytes() if size is None else F.greatest(size.cast("bigint"), F.lit(1))
     member = F.xxhash64(F.lit(seed), "doc_id")
     key, place = free_name(docs, "key"), free_name(docs, "place")
@@ -130,7 +130,7 @@ def _lay_out(pieces: DataFrame, low_bits: int) -> DataFrame:
     def sum_before(column: str, order) -> Column:
         return F.sum(column).over(order.rowsBetween(Window.unboundedPreceding, 0)) - F.col(column)
 
-    pieces = pieces.withColumn("stretch", F.shiftright("key.group", low_bits))
+    pieces = pieces.withColumn("stretch", F.shiftright("key.group", low_bits - 3))
     # There are at most 16 stretches per shuffle partition, whatever the number of rows.
     stretches = pieces.groupBy("stretch").agg(
         F.sum("rows").alias("rows"), F.sum("size").alias("size")
