@@ -20,11 +20,12 @@ from slotlake.columns import (
 from slotlake.functions import sentries
 from slotlake.functions.clock import DAY, SLOT_MILLIS, floor_to, seconds_before
 from slotlake.functions.picks import last_known
-from slotlake.models.model import Model, Recent, refresh
+from slotlake.models.model import Input, Model, Recent, refresh
 from slotlake.models.votes import single_votes
 from slotlake.operators.grouping import lowest_per_slot, per_slot
-from slotlake.scope import BY_SLOT_TIME, Bound, to_position
+from slotlake.scope import BY_SLOT_TIME, Bound, Scope, to_position
 from slotlake.sources import feeds
+from slotlake.sources.reader import Sources
 from slotlake.storage.tables import DAILY, HOURLY, SlotTable, Snapshot
 
 SEEN = "seen_slot_start_diff"
@@ -80,6 +81,10 @@ def first_vote_sightings(sightings: DataFrame) -> DataFrame:
     return first_seen(votes, [VOTER], VOTE_ORDER, [COMMITTEE, *SENTRY_ATTRIBUTES])
 
 
+def _first_votes_without_details(sources: Sources, scope: Scope) -> DataFrame:
+    return first_seen(single_votes(sources.read(feeds.VOTE_SIGHTINGS, scope)), [VOTER], VOTE_ORDER)
+
+
 def vote_arrival_histogram(first_votes: DataFrame) -> DataFrame:
     """Count the votes that first arrived within their own slot, by voted block and 50 ms."""
     in_time = first_votes.where(F.col(SEEN).between(0, SLOT_MILLIS - 1))
@@ -146,7 +151,7 @@ VOTE_ARRIVALS = Model(
         DAILY,
     ),
     vote_arrival_histogram,
-    FIRST_VOTE_SIGHTING,
+    Input(FIRST_VOTE_SIGHTING, stand_in=_first_votes_without_details),
 )
 ACTIVE_SENTRIES = Model(
     Snapshot(
