@@ -1,6 +1,8 @@
 """Joins that stay balanced when one key dominates, and that never broadcast on a guess."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,7 +36,9 @@ def lookup(
     salt = "_salt"
     while salt in map(str.lower, rows.columns):
         salt += "_"
-    salted = rows.withColumn(salt, F.pmod(F.hash(*spread_by), F.lit(salts)))
+    # A row with a null in its key matches nothing, so any salt will do to spread such rows out.
+    spread, unmatched = F.hash(*spread_by), reduce(or_, map(F.isnull, on))
+    salted = rows.withColumn(salt, F.when(unmatched, spread).otherwise(F.pmod(spread, salts)))
     repeated = dimension.withColumn(salt, F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return salted.join(repeated, [*network_last(on), salt], how).drop(salt)
 
