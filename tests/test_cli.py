@@ -4,6 +4,7 @@ import pytest
 
 from slotlake.cli import main
 from slotlake.sources import feeds
+from tests.helpers import data_files
 from tests.telemetry import second_of
 
 TABLE = "fct_mev_bid_count_by_relay"
@@ -18,7 +19,7 @@ def run(spark, warehouse, capsys):
     return command
 
 
-def test_a_table_can_be_refreshed_listed_and_checked(run, telemetry, tmp_path):
+def test_a_table_can_be_refreshed_listed_and_checked(run, telemetry, warehouse, tmp_path):
     for slot in (1, 2, 3):
         telemetry.add(feeds.RELAY_BID, slot)
     status, report = run("refresh", TABLE, "--sources", telemetry.deliver(), "--end", second_of(2))
@@ -43,7 +44,21 @@ def test_a_table_can_be_refreshed_listed_and_checked(run, telemetry, tmp_path):
 
     telemetry.add(feeds.RELAY_BID, 2, relay_name="late")
     build = ("build", "--sources", telemetry.deliver(), "--tables", TABLE)
-    assert [run(*build, *flag)[1][0]["row_count"] for flag in ([], ["--redo"])] == [3, 4]
+    assert run(*build)[1][0]["row_count"] == 4
+    for flag in ([], ["--redo"]):
+        before = data_files(f"{warehouse.folder.path}/{TABLE}")
+        assert run(*build, *flag)[1][0]["row_count"] == 4
+        assert (data_files(f"{warehouse.folder.path}/{TABLE}") != before) == bool(flag)
+
+
+def test_a_delivery_can_be_loaded_and_then_repaired(run, telemetry):
+    telemetry.add(feeds.RELAY_BID, 1)
+    options = ("--sources", telemetry.deliver(), "--tables", TABLE)
+    assert run("load", "../outside", *options) == (2, [])
+    assert run("load", "2025-01-01", *options)[1][0]["row_count"] == 1
+    telemetry.add(feeds.RELAY_BID, 1, value=2)
+    telemetry.deliver()
+    assert run("repair", *options)[1][0]["updated_rows"] == 1
 
 
 def test_a_table_without_feeds_can_be_built_alone(run, telemetry):
