@@ -30,11 +30,13 @@ WITH kinds AS (
         AND later.meta_network_name = held.meta_network_name AND later.position >= held.position
     GROUP BY ALL
 ), seekers AS (
-    SELECT DISTINCT 'sighted root' AS cause, meta_network_name, slot_start_date_time,
-        beacon_block_root AS key
+    SELECT 'sighted root' AS cause, meta_network_name,
+        min(slot_start_date_time) AS slot_start_date_time, beacon_block_root AS key
     FROM attestation_sightings WHERE aggregation_bits = '' AND attesting_validator_index IS NOT NULL
-    UNION SELECT 'known root', meta_network_name, slot_start_date_time, beacon_block_root
+    GROUP BY meta_network_name, slot, key
+    UNION SELECT 'known root', meta_network_name, min(slot_start_date_time), beacon_block_root
     FROM included_attestations WHERE len(validators) > 0
+    GROUP BY meta_network_name, slot, beacon_block_root
     UNION SELECT 'live hash', meta_network_name, slot_start_date_time, execution_payload_block_hash
     FROM {{fct_block_head}}
     UNION SELECT 'final hash', meta_network_name, slot_start_date_time, execution_payload_block_hash

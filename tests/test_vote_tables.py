@@ -92,10 +92,12 @@ def test_how_far_back_a_vote_finds_its_block(telemetry, compute):
         telemetry.add(feeds.CANONICAL_BLOCK, slot, block_root=str(slot))
         include(telemetry, 100, str(slot), [slot])
 
-    def found(*args):
-        return [slot for (slot,) in rows_of(compute(*args).where("status = 'canonical'"), VOTER)]
+    def found(*args, **options):
+        known = compute(*args, **options).where("status = 'canonical'")
+        return [slot for (slot,) in rows_of(known, VOTER)]
 
     slot_100 = Scope.of(second_of(100), second_of(100))
     assert found(correctness.FINALIZED_DUTY_RESULT) == blocks
-    assert found(correctness.FINALIZED_DUTY_RESULT, slot_100) == [36]
+    assert found(correctness.FINALIZED_DUTY_RESULT, slot_100) == blocks
+    assert found(correctness.FINALIZED_DUTY_RESULT, slot_100, look_back=True) == [36]
     assert found(DUTY_HISTORY) == found(DUTY_HISTORY, slot_100) == [32, 35, 36, 127]
