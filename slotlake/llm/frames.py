@@ -17,6 +17,7 @@ from slotlake.storage.files import escape_glob
 Store = Callable[[DataFrame], DataFrame]
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -25,6 +26,15 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(escape_glob(f"{folder}/{name}.parquet"))
 
 
+def use_small_arrow_batches(spark: SparkSession) -> None:
+    """Send texts to Python 8 MB at a time, unless the session has made its own choice.
+
+    A batch is held several times over outside the executor's heap, and workers keep that memory.
+    """
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, "8m")
+
+
 def whole_text() -> Column:
     """The column ``text``, with null read as empty."""
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
@@ -57,6 +67,7 @@ def per_text(function: Callable[..., Mapping], fields: str, *others: Column) ->
     ``function`` gets a list of UTF-8 texts, then an Arrow array for each of ``others``. It
     returns the values of each field by name.
     """
+    use_small_arrow_batches(SparkSession.active())
     schema = StructType.fromDDL(fields)
     arrow_fields = list(to_arrow_type(schema))
 

@@ -20,7 +20,13 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slotlake.llm.frames import per_text, scratch_tables, text_bytes, with_fields
+from slotlake.llm.frames import (
+    per_text,
+    scratch_tables,
+    text_bytes,
+    use_small_arrow_batches,
+    with_fields,
+)
 from slotlake.llm.window_network import Adagrad, Shape, WindowNetwork
 from slotlake.llm.words import Words, find_sorted, scramble, small_batches
 
@@ -66,6 +72,7 @@ def train_language_model(
     The same seed, rows and partitioning give the same model, up to rounding.
     """
     spark, texts = docs.sparkSession, docs.select(text_bytes().alias("text"))
+    use_small_arrow_batches(spark)
     model = _count_words(texts, shape, training.seed)
     turn_of = F.pmod(F.xxhash64(F.lit(training.seed), "text"), F.lit(training.averagings_per_epoch))
     for turn in range(training.epochs * training.averagings_per_epoch):
