@@ -62,7 +62,10 @@ def assign_shards(
     piece = F.struct(
         F.xxhash64(F.lit(seed), group).alias("group"), F.shiftright(member, low_bits).alias("piece")
     )
-    keyed = docs.withColumns({key: piece, "size": size})
+    # Typed as it is read back, the key needs no cast to join, and the window reuses that shuffle.
+    keyed = docs.withColumns(
+        {key: piece.cast("struct<group: bigint, piece: bigint>"), "size": size}
+    )
 
     with scratch_tables(spark) as store:
         pieces = keyed.groupBy(F.col(key).alias("key")).agg(

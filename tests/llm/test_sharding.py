@@ -1,6 +1,7 @@
 """Shards against an exhaustive search for the best cuts."""
 
 import random
+import re
 import zlib
 from collections import Counter, defaultdict
 from itertools import accumulate, groupby, pairwise
@@ -8,10 +9,11 @@ from itertools import accumulate, groupby, pairwise
 import pyarrow.parquet as pq
 import pytest
 
+from slotlake.llm.frames import read_table
 from slotlake.llm.queries import shard_assignment
 from slotlake.llm.sharding import assign_shards, minimax_cuts, write_shards
 from slotlake.session import literal_rows
-from tests.helpers import data_files, session_with
+from tests.helpers import data_files, final_plan, session_with
 from tests.llm.corpus import (
     ODD_ROWS,
     assert_only_outputs_changed,
@@ -82,6 +84,13 @@ def test_odd_rows_and_a_hot_group_get_the_same_places_under_any_partitioning(spa
         assert (slots, size) == (list(range(count)), loads[shard])
 
 
+def test_the_rows_are_shuffled_once_and_never_reach_python(spark, corpus_dir):
+    unbroadcast = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plan = final_plan(assign_shards(read_table(unbroadcast, corpus_dir, "documents"), 4))
+    assert not re.search("Python|Arrow", plan)
+    assert plan.split("FileScan")[0].count("Exchange") == 1
+
+
 def test_an_empty_table_has_no_shards(spark):
     assert assign_shards(documents(spark, []), 4).isEmpty()
 
