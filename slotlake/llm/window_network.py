@@ -6,9 +6,13 @@ blocks of tokens and then within the token's block: exactly normalized, at a fra
 
 import math
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 
+# Logits within this distance of 0 can be exponentiated in single precision as they are.
+_SAFE_LOGIT = 80
+
 
 @dataclass(frozen=True)
 class Shape:
@@ -26,14 +30,12 @@ class Shape:
 
     @property
     def layers(self) -> dict[str, tuple[int, ...]]:
-        # The last embedding stands for the edge of the text.
+        # The last embedding stands for the edge of the text. The last weight of a row is its bias.
         return {
             "embeddings": (self.tokens + 1, self.embedding),
             "mixing": (2 * self.reach * self.embedding, self.hidden),
-            "block_weights": (self.blocks, self.hidden),
-            "block_biases": (self.blocks, 1),
-            "token_weights": (self.blocks, self.block_size, self.hidden),
-            "token_biases": (self.blocks, self.block_size, 1),
+            "blocks": (self.blocks, self.hidden + 1),
+            "tokens": (self.blocks, self.block_size, self.hidden + 1),
         }
 
 
@@ -52,13 +54,13 @@ class WindowNetwork:
         """A network that starts out predicting each token by its smoothed frequency."""
         network, random = cls(shape), np.random.default_rng(seed)
         layers = network.layers
-        smoothed = counts.reshape(shape.blocks, shape.block_size, 1) + 0.01
+        smoothed = counts.reshape(shape.blocks, shape.block_size) + 0.01
         layers["embeddings"][:] = random.normal(0, 0.3, layers["embeddings"].shape)
         layers["mixing"][:] = random.normal(
             0, len(layers["mixing"]) ** -0.5, layers["mixing"].shape
         )
-        layers["block_biases"][:] = np.log(smoothed.sum(axis=1) / smoothed.sum())
-        layers["token_biases"][:] = np.log(smoothed / smoothed.sum(axis=1, keepdims=True))
+        layers["blocks"][..., -1] = np.log(smoothed.sum(axis=1) / smoothed.sum())
+        layers["tokens"][..., -1] = np.log(smoothed / smoothed.sum(axis=1, keepdims=True))
         return network
 
     def log_probabilities(
@@ -70,32 +72,34 @@ class WindowNetwork:
         contexts = contexts[order]
         blocks, places = np.divmod(targets[order], self.shape.block_size)
         inputs = layers["embeddings"].take(contexts, axis=0).reshape(len(targets), -1)
-        hidden = np.tanh(inputs @ layers["mixing"])
+        activations = inputs @ layers["mixing"]
+        hidden = np.ones((len(targets), self.shape.hidden + 1), inputs.dtype)
+        hidden[:, :-1] = np.tanh(activations, out=activations)
         totals = np.zeros(len(targets))
         pull = np.zeros_like(hidden) if gradient else None
+        ones = np.ones(max(self.shape.blocks, self.shape.block_size, hidden.shape[1]), inputs.dtype)
 
         def choose(layer: str, part, rows: slice, wanted: np.ndarray) -> None:
-            weights, picks = layers[f"{layer}_weights"][part], (wanted, np.arange(len(wanted)))
+            weights, picks = layers[layer][part], (wanted, np.arange(len(wanted)))
             odds = weights @ hidden[rows].T
-            odds += layers[f"{layer}_biases"][part]
-            odds -= odds.max(axis=0)
-            totals[rows] += odds[picks]
-            norms = np.exp(odds, out=odds).sum(axis=0)
-            totals[rows] -= np.log(norms)
+            if (np.abs(weights) @ ones[: hidden.shape[1]]).max() > _SAFE_LOGIT:
+                odds -= odds.max(axis=0)
+            logits = odds[picks]
+            norms = ones[: len(weights)] @ np.exp(odds, out=odds)
+            totals[rows] += logits - np.log(norms)
             if gradient:
-                odds /= -norms
+                odds *= -1 / norms
                 odds[picks] += 1
-                gradient.layers[f"{layer}_weights"][part] += odds @ hidden[rows]
-                gradient.layers[f"{layer}_biases"][part] += odds.sum(axis=1, keepdims=True)
+                gradient.layers[layer][part] += odds @ hidden[rows]
                 pull[rows] += odds.T @ weights
 
-        choose("block", slice(None), slice(None), blocks)
-        bounds = np.searchsorted(blocks, np.arange(self.shape.blocks + 1))
-        for block in np.flatnonzero(np.diff(bounds)):
-            rows = slice(bounds[block], bounds[block + 1])
-            choose("token", block, rows, places[rows])
+        choose("blocks", slice(None), slice(None), blocks)
+        bounds = np.searchsorted(blocks, np.arange(self.shape.blocks + 1)).tolist()
+        for block, (first, end) in enumerate(pairwise(bounds)):
+            if first < end:
+                choose("tokens", block, slice(first, end), places[first:end])
         if gradient:
-            self._pass_back(pull * (1 - hidden * hidden), inputs, contexts, gradient)
+            self._pass_back(pull[:, :-1] * (1 - activations**2), inputs, contexts, gradient)
         result = np.empty_like(totals)
         result[order] = totals
         return result

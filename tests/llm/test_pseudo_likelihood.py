@@ -25,8 +25,9 @@ def random_network(rng: np.random.Generator) -> WindowNetwork:
     return WindowNetwork(SMALL, rng.normal(0, 0.5, WindowNetwork(SMALL).parameters.shape))
 
 
-def test_the_probabilities_of_all_tokens_add_up_to_one():
-    network = random_network(np.random.default_rng(8))
+@pytest.mark.parametrize("scale", [1, 1000])
+def test_the_probabilities_of_all_tokens_add_up_to_one(scale):
+    network = WindowNetwork(SMALL, scale * random_network(np.random.default_rng(8)).parameters)
     scores = network.log_probabilities(np.tile([3, SMALL.tokens], (32, 1)), np.arange(32)[::-1])
     assert np.exp(scores).sum() == pytest.approx(1)
 
