@@ -62,9 +62,9 @@ def water_fill(sources: DataFrame, max_epochs: float, budget: float | None = Non
     while True:
         full = weight * level > cap
         capped, capped_size, free_weight = sources.agg(
-            F.count_if(full), F.sum(F.when(full, F.col("source_size"))), F.sum(
-                F.when(~full, weight)
-            )
+            F.count_if(full),
+            F.sum(F.when(full, F.col("source_size"))),
+            F.sum(F.when(~full, weight)),
         ).first()
         if capped == capped_before or not free_weight:
             return sources.withColumn("target", F.least(cap, weight * level))

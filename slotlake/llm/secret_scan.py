@@ -150,6 +150,10 @@ def find_secrets(
     def long_enough(assignment: Column) -> Column:
         return F.length(F.regexp_extract(assignment, _ASSIGNMENT, 2)) >= _SHORTEST_ASSIGNED
 
+    def named(span: Column) -> Column:
+        kind = F.lit(list(KINDS))[span["rank"]]
+        return F.struct(span["start"].alias("start"), span["end"].alias("end"), kind.alias("kind"))
+
     found = F.concat(
         _matches("assign", _ASSIGNMENT, long_enough),
         _matches("access", _ACCESS_KEY),
@@ -160,16 +164,7 @@ def find_secrets(
         F.sort_array(found),
         lambda spans: F.filter(spans, lambda span, at: ~span.eqNullSafe(F.get(spans, at - 1))),
     )
-    kinds = F.lit(list(KINDS))
-    spans = F.transform(
-        distinct,
-        lambda span: F.struct(
-            span["start"].alias("start"), span["end"].alias("end"), kinds[
-                span["rank"]
-            ].alias("kind")
-        ),
-    )
-    return docs.withColumn("spans", spans)
+    return docs.withColumn("spans", F.transform(distinct, named))
 
 
 def redact_secrets(
