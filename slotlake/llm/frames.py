@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from slotlake.llm.words import small_batches
 from slotlake.session import apply_defaults, shared_folder
-from slotlake.storage.files import escape_glob
+from slotlake.storage.files import Folder, escape_glob
 
 Store = Callable[[DataFrame], DataFrame]
 
@@ -26,6 +26,10 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(escape_glob(f"{folder}/{name}.parquet"))
 
 
+def has_table(spark: SparkSession, folder: str, name: str) -> bool:
+    return (Folder(spark, folder) / f"{name}.parquet").exists()
+
+
 def use_small_arrow_batches(spark: SparkSession) -> None:
     """Send texts to Python 8 MB at a time, unless the session has made its own choice.
 

@@ -9,14 +9,6 @@ from slotlake.llm.words import AT_PUNCTUATION_LOWERED, Words, find_sorted, scram
 
 REPEAT_WINDOW = 3
 
-# Common English insults and words of contempt.
-INSULTS = (
-    "asshole", "bastard", "bitch", "clown", "cretin", "degenerate", "dimwit", "disgusting",
-    "dumb", "dumbass", "freak", "garbage", "idiot", "idiots", "imbecile", "jerk", "loser",
-    "losers", "lowlife", "moron", "morons", "pathetic", "scum", "scumbag", "slut", "stupid",
-    "trash", "ugly", "useless", "vermin", "whore", "worthless",
-)
-
 MEASUREMENTS = {
     "n_words": "runs of anything but ASCII white space",
     "word_chars": "code points in words",
@@ -60,9 +52,13 @@ def measure_form(texts: list[bytes]) -> dict[str, np.ndarray]:
     }
 
 
-def measure_insults(texts: list[bytes], insults: Sequence[str]) -> dict[str, np.ndarray]:
+def word_list(words: Sequence[str]) -> np.ndarray:
+    """The words as sorted fingerprints, the form in which :func:`measure_insults` takes them."""
+    return np.unique(Words([" ".join(words).encode()], AT_PUNCTUATION_LOWERED).windows(1))
+
+
+def measure_insults(texts: list[bytes], listed: np.ndarray) -> dict[str, np.ndarray]:
     """How often each text uses the listed words, and how many different ones."""
-    listed = np.unique(Words([" ".join(insults).encode()], AT_PUNCTUATION_LOWERED).windows(1))
     words = Words(texts, AT_PUNCTUATION_LOWERED)
     entry = find_sorted(listed, words.windows(1))
     uses = np.flatnonzero(entry >= 0)

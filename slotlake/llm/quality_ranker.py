@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotlake.llm.frames import per_text, with_fields
+from slotlake.llm.labels import MAX_TRAINING_ROWS, labelled_sample
 from slotlake.llm.measurements import measure_form
 
-MAX_TRAINING_ROWS = 20_000
 RIVALS_PER_DOCUMENT = 4
 PASS_SCORE = 0.7
 
@@ -140,21 +140,11 @@ def _quantile(ranked: DataFrame, rejected: Column) -> float:
 
 
 def _training_sample(docs: DataFrame, labels: DataFrame, max_rows: int, seed: int):
-    draw = F.xxhash64(F.lit(seed), "doc_id")
-    chosen = (
-        labels.where(F.col("doc_id").isNotNull() & F.col("quality").isin(0, 1))
-        .groupBy("doc_id")
-        .agg(F.avg("quality").alias("quality"))
-        .where(F.col("quality").isin(0, 1))
-        .join(docs.select("doc_id"), "doc_id", "left_semi")
-        .orderBy(draw)
-        .limit(max_rows)
-    )
     measured = per_text(
         lambda texts: {"features": list(text_features(texts))}, "features array<double>"
     )
     sample = (
-        with_fields(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), measured)
+        with_fields(labelled_sample(docs, labels, "quality", max_rows, seed), measured)
         .select("doc_id", "quality", "features")
         .orderBy(F.xxhash64("doc_id", "features"))
         .limit(max_rows)

@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotlake.llm.frames import free_name, per_text, with_fields
-from slotlake.llm.measurements import INSULTS, MEASUREMENTS, measure_form, measure_insults
+from slotlake.llm.insults import INSULTS
+from slotlake.llm.measurements import MEASUREMENTS, measure_form, measure_insults, word_list
 
 # When each rule fails. A rule's bit is its place here, and stored ledgers rely on that: add new
 # rules at the end, and give a changed threshold a new rule.
@@ -62,8 +63,9 @@ def with_ledger(docs: DataFrame, insults: Sequence[str] = INSULTS) -> DataFrame:
     on a rule's limit passes, except for ``abusive``. Rows are judged one by one, so ids may be
     null or repeated and the table empty.
     """
+    listed = word_list(insults)
     measured = per_text(
-        lambda texts: measure_form(texts) | measure_insults(texts, insults),
+        lambda texts: measure_form(texts) | measure_insults(texts, listed),
         ", ".join(f"{name} bigint" for name in MEASUREMENTS),
     )
     failures = " | ".join(f"IF({fails}, {BITS[rule]}L, 0L)" for rule, fails in RULES.items())

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from slotlake.llm import personal_data, secret_scan
 from slotlake.llm.decontamination import find_contamination
-from slotlake.llm.frames import read_table, text_bytes, whole_text
+from slotlake.llm.frames import has_table, read_table, text_bytes, whole_text
+from slotlake.llm.insults import INSULTS, learn_insults
 from slotlake.llm.jaccard_join import with_components
 from slotlake.llm.mixing import cyclic_weights, plan_mix
 from slotlake.llm.pseudo_likelihood import train_language_model, with_pseudo_likelihood
@@ -80,7 +81,8 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's measurements and failed rules, and the verdicts of two policy versions."""
-    ledger = materialize(rule_ledger(read_table(spark, sf_dir, "documents")))
+    docs = read_table(spark, sf_dir, "documents")
+    ledger = materialize(rule_ledger(docs, corpus_insults(docs, sf_dir)))
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     return apply_policy(ledger).select(
         "doc_id", *counts, (~BASE_POLICY.keeps()).alias("base_failed"), "kept", "failures", "policy"
@@ -115,6 +117,14 @@ def contamination_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def corpus_insults(docs: DataFrame, sf_dir: str) -> tuple[str, ...]:
+    """The abuse rule's word list, extended from the folder's ``toxic`` labels if it has any."""
+    if not has_table(docs.sparkSession, sf_dir, "labels"):
+        return INSULTS
+    labels = read_table(docs.sparkSession, sf_dir, "labels")
+    return learn_insults(docs, labels) if "toxic" in labels.columns else INSULTS
+
+
 def _held_out() -> Column:
     fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4
     return fold.eqNullSafe(2)
