@@ -11,14 +11,14 @@ from slotlake.llm.frames import read_table
 from slotlake.llm.jaccard_join import drop_near_duplicates
 from slotlake.llm.mixing import cyclic_weights, mix_sources
 from slotlake.llm.quality_rules import drop_rejected
-from slotlake.llm.queries import MAX_EPOCHS, SHARDS, SOURCE_WEIGHTS
+from slotlake.llm.queries import MAX_EPOCHS, SHARDS, SOURCE_WEIGHTS, corpus_insults
 from slotlake.llm.sharding import assign_shards
 from slotlake.session import materialize
 
 
 def filter_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep what the current quality policy accepts; null and empty texts are too short."""
-    return drop_rejected(docs)
+    return drop_rejected(docs, insults=corpus_insults(docs, sf_dir))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
