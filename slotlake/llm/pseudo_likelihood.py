@@ -5,8 +5,10 @@ the sum of those log-probabilities. The vocabulary is counted over all documents
 learns from all of them: tasks train copies on their own partitions, and Spark averages the copies.
 
 Words are runs of anything but ASCII white space. The commonest have a token each. Any other word
-has the token of its outline, its first and last bytes, and then pays for its spelling byte by byte,
-so that gibberish is not cheap.
+has the token of its outline, its first and last bytes, and then pays for its share of that outline's
+uses. The shares of all these words stay in a table on Spark. Only a word that no other text of the
+corpus has pays for its spelling byte by byte: if a text or its exact copies could vouch for its
+words, gibberish would be cheap.
 """
 
 from collections import defaultdict
@@ -17,27 +19,27 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast, TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slotlake.llm.frames import (
-    per_text,
-    scratch_tables,
-    text_bytes,
-    use_small_arrow_batches,
-    with_fields,
-)
+from slotlake.llm.frames import free_name, scratch_tables, text_bytes, use_small_arrow_batches
 from slotlake.llm.window_network import Adagrad, Shape, WindowNetwork
 from slotlake.llm.words import Words, find_sorted, scramble, small_batches
+from slotlake.session import materialize
 
 _TOKENS_PER_OUTLINE = 4
 _SCORING_ROWS = 16_384
 _PARAMETERS_PER_ROW = 512
+_COUNT = "key bigint, outline int, count bigint, lowest bigint, highest bigint"
 _UPDATE = "part int, examples bigint, change binary"
+_TERM = "key bigint, outline int, log_probability double, n_tokens bigint, users array<bigint>"
 
 # Byte counts travel with the word counts, under this outline.
 _BYTES = -1
 
+# The network's score of a whole text travels with the rare words, under this outline.
+_TEXT = -2
+
 
 @dataclass(frozen=True)
 class Training:
@@ -53,16 +55,28 @@ class Training:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The fingerprints of the common words, ascending; each byte's log-probability; the network."""
+    """The network, and what was counted in the corpus.
+
+    ``common_words`` has the fingerprints of the words with a token of their own, ascending.
+    ``rare_words`` has every other word's ``key``, ``outline`` and ``log_share`` of that outline's
+    entry in ``outline_counts``, and the fingerprint of its ``only_text``, null if several have it.
+    It is a table in the shared folder, and lasts until Spark exits.
+    """
 
     shape: Shape
     common_words: np.ndarray
+    rare_words: DataFrame
+    outline_counts: np.ndarray
     byte_log_probabilities: np.ndarray
     parameters: np.ndarray
 
     def network(self) -> WindowNetwork:
         return WindowNetwork(self.shape, self.parameters)
 
+    def for_tasks(self) -> "LanguageModel":
+        """The model without the parameters, which are broadcast, and the table, which is joined."""
+        return replace(self, parameters=None, rare_words=None)
+
 
 def train_language_model(
     docs: DataFrame, shape: Shape = Shape(), training: Training = Training()
@@ -77,7 +91,7 @@ def train_language_model(
     turn_of = F.pmod(F.xxhash64(F.lit(training.seed), "text"), F.lit(training.averagings_per_epoch))
     for turn in range(training.epochs * training.averagings_per_epoch):
         start = spark.sparkContext.broadcast(model.parameters)
-        train = partial(_train_copy, replace(model, parameters=None), start, training, turn)
+        train = partial(_train_copy, model.for_tasks(), start, training, turn)
         sums = (
             texts.where(turn_of == turn % training.averagings_per_epoch)
             .mapInArrow(train, _UPDATE)
@@ -96,14 +110,43 @@ def with_pseudo_likelihood(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``n_tokens``, the summed natural ``log_likelihood`` and the ``pseudo_perplexity``.
 
     Every word of the whole text counts. A null or empty text has no tokens, a log-likelihood of 0
-    and a null perplexity. A perplexity too large for a double is infinite. Rows are scored one by
-    one, so ids may be null or repeated and the table empty.
+    and a null perplexity. A perplexity too large for a double is infinite. Rows keep their order
+    and find their scores by a fingerprint of the text, so ids may be null or repeated and the
+    table empty.
     """
+    key, place, score = (free_name(docs, name) for name in ("key", "place", "score"))
+    scores = materialize(_text_scores(docs, model)).toDF(key, score)
+    n_tokens, log_likelihood = F.col(score)["n_tokens"], F.col(score)["log_likelihood"]
+    outputs = {
+        "n_tokens": n_tokens,
+        "log_likelihood": log_likelihood,
+        "pseudo_perplexity": F.exp(-F.try_divide(log_likelihood, n_tokens)),
+    }
+    keyed = docs.withColumns({key: _text_key(), place: F.monotonically_increasing_id()})
+    scored = keyed.join(scores, key, "left").orderBy(place)
+    return scored.withColumns(outputs).drop(key, place, score)
+
+
+def _text_key() -> Column:
+    return F.xxhash64(text_bytes()).alias("text_key")
+
+
+def _text_scores(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """The ``text_key`` and the ``score`` of each distinct text."""
+    use_small_arrow_batches(docs.sparkSession)
     parameters = docs.sparkSession.sparkContext.broadcast(model.parameters)
-    score = partial(_score, replace(model, parameters=None), parameters)
-    scored = with_fields(docs, per_text(score, "n_tokens bigint, log_likelihood double"))
-    return scored.withColumn(
-        "pseudo_perplexity", F.exp(-F.try_divide("log_likelihood", "n_tokens"))
+    terms = docs.select(text_bytes().alias("text"), _text_key()).mapInArrow(
+        partial(_terms, model.for_tasks(), parameters), _TERM
+    )
+    counted = F.when(~F.col("only_text").eqNullSafe(F.col("text_key")), F.col("log_share"))
+    # Each copy of a text brings all of its terms, and one of them has its ``n_tokens``.
+    total = F.sum(F.coalesce(counted, "log_probability")) / F.count("n_tokens")
+    score = F.struct(F.max("n_tokens").alias("n_tokens"), total.alias("log_likelihood"))
+    return (
+        terms.join(model.rare_words, ["key", "outline"], "left")
+        .withColumn("text_key", F.explode("users"))
+        .groupBy("text_key")
+        .agg(score.alias("score"))
     )
 
 
@@ -133,54 +176,71 @@ def _outlines(words: Words, which: np.ndarray, shape: Shape) -> np.ndarray:
 
 
 def _partial_counts(shape: Shape, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    names = ["key", "outline", "count"]
+    """Each word's count in a batch, and the lowest and highest key of the texts that have it."""
+    names = ["key", "outline", "count", "lowest", "highest"]
+    combined = [("count", "sum"), ("lowest", "min"), ("highest", "max")]
     for batch in batches:
-        tables, histogram = [], np.zeros(256, np.int64)
-        for _, texts in small_batches(batch["text"]):
+        text_keys, tables, histogram = batch["text_key"].to_numpy(), [], np.zeros(256, np.int64)
+        for first, texts in small_batches(batch["text"]):
             words = Words(texts)
             order = np.argsort(words.windows(1))
             keys, counts = np.unique(words.windows(1), return_counts=True)
-            outlines = _outlines(words, order[np.cumsum(counts) - 1], shape)
-            tables.append(pa.table([keys.view(np.int64), outlines, counts], names))
+            starts, users = np.cumsum(counts) - counts, text_keys[first + words.text_index[order]]
+            outlines = _outlines(words, order[starts], shape)
+            bounds = np.minimum.reduceat(users, starts), np.maximum.reduceat(users, starts)
+            tables.append(pa.table([keys.view(np.int64), outlines, counts, *bounds], names))
             in_words = np.bincount(np.frombuffer(words.data, np.uint8), minlength=256)
             in_words[ord(" ")] = len(words)
             histogram += in_words
-        tables.append(pa.table([np.arange(256), np.full(256, _BYTES, np.int32), histogram], names))
+        by_byte = np.arange(256), np.full(256, _BYTES, np.int32), histogram
+        tables.append(pa.table([*by_byte, *np.zeros((2, 256), np.int64)], names))
         groups = pa.concat_tables(tables).group_by(names[:2], use_threads=False)
-        yield from groups.aggregate([("count", "sum")]).rename_columns(names).to_batches()
+        yield from groups.aggregate(combined).rename_columns(names).to_batches()
 
 
 def _count_words(texts: DataFrame, shape: Shape, seed: int) -> LanguageModel:
     """An untrained model, which knows how frequent words, outlines and bytes are in all texts."""
     outlines = shape.tokens // _TOKENS_PER_OUTLINE
-    partials = texts.mapInArrow(
-        partial(_partial_counts, shape), "key long, outline int, count long"
-    )
+    partials = texts.select("text", _text_key()).mapInArrow(partial(_partial_counts, shape), _COUNT)
+    only_text = F.when(F.min("lowest") == F.max("highest"), F.min("lowest")).alias("only_text")
     with scratch_tables(texts.sparkSession) as store:
-        totals = store(partials.groupBy("key", "outline").agg(F.sum("count").alias("n")))
+        totals = store(partials.groupBy("key", "outline").agg(F.sum("count").alias("n"), only_text))
         words = totals.where(F.col("outline") != _BYTES)
         common = sorted(
             words.orderBy(F.desc("n"), "key").take(shape.tokens - outlines), key=_unsigned
         )
-        by_outline = words.groupBy("outline").sum("n").collect()
         by_byte = totals.where(F.col("outline") == _BYTES).select("key", "n").collect()
-
-    counts, byte_counts = np.zeros(shape.tokens), np.ones(256)
-    for outline, n in by_outline:
-        counts[outline] = n
-    for token, word in enumerate(common, outlines):
-        counts[token] = word.n
-        counts[word.outline] -= word.n
+        counts = np.zeros(shape.tokens)
+        for outline, n in words.groupBy("outline").sum("n").collect():
+            counts[outline] = n
+        for token, word in enumerate(common, outlines):
+            counts[token] = word.n
+            counts[word.outline] -= word.n
+        rare_words = materialize(_rare_words(words, common, counts[:outlines]))
+
+    byte_counts = np.ones(256)
     for byte, n in by_byte:
         byte_counts[byte] += n
     return LanguageModel(
         shape,
         np.array([_unsigned(word) for word in common], np.uint64),
+        rare_words,
+        counts[:outlines],
         np.log(byte_counts / byte_counts.sum()),
         WindowNetwork.from_counts(shape, counts, seed).parameters,
     )
 
 
+def _rare_words(words: DataFrame, common: list, outline_counts: np.ndarray) -> DataFrame:
+    """Every word that ranks after the common ones, with its share of its outline's uses."""
+    n, key = F.col("n"), F.col("key")
+    if common:
+        last = max(common, key=lambda word: (-word.n, word.key))
+        words = words.where((n < last.n) | ((n == last.n) & (key > last.key)))
+    share = n / F.lit(outline_counts)[F.col("outline")]
+    return words.select("key", "outline", F.log(share).alias("log_share"), "only_text")
+
+
 def _unsigned(word) -> int:
     return word.key % 2**64
 
@@ -231,16 +291,59 @@ def _updates(parts: dict[int, tuple[int, np.ndarray]]) -> pa.RecordBatch:
     )
 
 
-def _score(model: LanguageModel, parameters: Broadcast, texts: list[bytes]) -> dict:
-    network, tokens = WindowNetwork(model.shape, parameters.value), _Tokens(model, texts)
+def _terms(
+    model: LanguageModel, parameters: Broadcast, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """What the scores are sums of: a term for each text, and one for each rare word.
+
+    A word is sent once a batch, with its ``log_probability`` should no other text have it, and
+    the text's key in ``users`` for each use.
+    """
+    network = WindowNetwork(model.shape, parameters.value)
+    for batch in batches:
+        text_keys, scored, uses = batch["text_key"].to_numpy(), [], []
+        for first, texts in small_batches(batch["text"]):
+            tokens = _Tokens(model, texts)
+            words, rare = tokens.words, tokens.rare
+            scored.append((_predicted(network, tokens), words.counts))
+            users = text_keys[first + words.text_index[rare]]
+            uses.append((words.windows(1)[rare], tokens.ids[rare], _spelled(model, tokens), users))
+        totals, n_tokens = map(np.concatenate, zip(*scored))
+        whole = np.full(len(batch), _TEXT, np.int32)
+        yield _term_batch(text_keys, whole, totals, n_tokens, text_keys, np.arange(len(batch)))
+
+        keys, outlines, spelled, users = map(np.concatenate, zip(*uses))
+        if len(keys):
+            order = np.argsort(keys)
+            starts = np.flatnonzero(np.r_[True, np.diff(keys[order]) != 0])
+            columns = (column[order[starts]] for column in (keys.view(np.int64), outlines, spelled))
+            yield _term_batch(*columns, pa.nulls(len(starts), pa.int64()), users[order], starts)
+
+
+def _term_batch(keys, outlines, log_probabilities, n_tokens, users, starts) -> pa.RecordBatch:
+    lists = pa.ListArray.from_arrays(np.append(starts, len(users)).astype(np.int32), users)
+    return pa.record_batch(
+        [keys, outlines, log_probabilities, n_tokens, lists],
+        ["key", "outline", "log_probability", "n_tokens", "users"],
+    )
+
+
+def _predicted(network: WindowNetwork, tokens: _Tokens) -> np.ndarray:
+    """The summed log-probability of each text's tokens, given their neighbours."""
     words, scores = tokens.words, np.zeros(len(tokens.ids))
     for first in range(0, len(scores), _SCORING_ROWS):
         rows = slice(first, first + _SCORING_ROWS)
         scores[rows] = network.log_probabilities(*tokens.examples(rows))
+    return np.bincount(words.text_index, scores, len(words.counts)).astype(float)
+
+
+def _spelled(model: LanguageModel, tokens: _Tokens) -> np.ndarray:
+    """The log-probability of each rare word within its outline, if no other text has it.
+
+    All such words share one more use of the outline, so none is likelier than a word seen once.
+    """
+    words, rare = tokens.words, tokens.rare
     # A word is spelled with the space that ends it.
-    spelled = np.cumsum(model.byte_log_probabilities[np.frombuffer(words.data, np.uint8)])
-    scores[tokens.rare] += spelled[words.ends[tokens.rare]] - spelled[words.starts[tokens.rare] - 1]
-    return {
-        "n_tokens": words.counts,
-        "log_likelihood": np.bincount(words.text_index, scores, len(texts)).astype(float),
-    }
+    sums = np.cumsum(model.byte_log_probabilities[np.frombuffer(words.data, np.uint8)])
+    spelling = sums[words.ends[rare]] - sums[words.starts[rare] - 1]
+    return spelling - np.log1p(model.outline_counts)[tokens.ids[rare]]

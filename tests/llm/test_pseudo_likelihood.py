@@ -69,6 +69,43 @@ def test_held_out_words_are_predicted_from_both_sides(spark):
         assert (row["log_likelihood"] == 0) == (row["n_tokens"] == 0)
 
 
+def test_words_without_a_token_are_scored_by_their_counts(spark):
+    # The words are made up for the test. The rare ones differ only in the order of inner letters.
+    common = [f"common{n}" for n in range(24)]
+    rare = {"sabct": 62, "sacbt": 7, "sbact": 1}
+    corpus = common * 100 + [word for word, n in rare.items() for _ in range(n)]
+    docs = documents(spark, [(n, " ".join(corpus[n::5])) for n in range(5)])
+    model = train_language_model(docs, SMALL, Training(epochs=0))
+    texts = [*rare, "common0", "sabct common1 sabct sbact", "sacbt " * 100_000, "scbat"]
+    rows = [(None, text) for text in texts] * 2
+    result = records(with_pseudo_likelihood(documents(spark, rows), model))
+
+    assert [row["text"] for row in result] == texts * 2
+    *seen, unseen = (row["log_likelihood"] for row in result[: len(texts)])
+    # An untrained network knows frequencies alone, so a word scores its share of the corpus.
+    shares = {word: math.log(corpus.count(word) / len(corpus)) for word in set(corpus)}
+    expected = [sum(map(shares.get, text.split())) for text in texts[:-1]]
+    assert seen == pytest.approx(expected, rel=1e-3)
+    assert unseen < shares["sbact"]
+
+
+def test_a_text_and_its_copies_do_not_vouch_for_their_own_words(spark):
+    # The words are made up for the test. Both rare ones are used twice, one of them by two texts.
+    common = " ".join([f"common{n}" for n in range(24)] * 10)
+    docs = documents(spark, enumerate(["sabct", "sabct common0", "sacbt", "sacbt", common]))
+    model = train_language_model(docs, SMALL, Training(epochs=0))
+    result = records(with_pseudo_likelihood(docs, model))
+    shared, _, own, copy, _ = (row["log_likelihood"] for row in result)
+    assert own == copy < math.log(1 / 245) < shared == pytest.approx(math.log(2 / 245), rel=1e-2)
+
+
+@pytest.mark.parametrize("size", [10, 3000])
+def test_the_model_keeps_every_word_of_the_corpus_once(spark, size):
+    corpus = documents(spark, [(n, f"w{n}") for n in range(size)])
+    model = train_language_model(corpus, SMALL, Training(epochs=0))
+    assert len(model.common_words) + model.rare_words.count() == size
+
+
 def test_an_empty_corpus_gives_a_uniform_model(spark):
     model = train_language_model(documents(spark, []), SMALL)
     (row,) = records(with_pseudo_likelihood(documents(spark, [(1, "ab")]), model))
