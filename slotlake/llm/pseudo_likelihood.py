@@ -43,11 +43,11 @@ _TEXT = -2
 
 @dataclass(frozen=True)
 class Training:
-    """How to train. An epoch visits every document, and hides ``mask_rate`` of its words."""
+    """How to train. An epoch visits every document, and hides ``mask_rate`` of its words in turn."""
 
     epochs: int = 1
     averagings_per_epoch: int = 3
-    mask_rate: float = 0.15
+    mask_rate: float = 1.0
     batch_size: int = 4096
     learning_rate: float = 0.1
     seed: int = 0

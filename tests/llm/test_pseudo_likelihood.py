@@ -2,10 +2,13 @@
 
 import math
 import random
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from slotlake.llm import pseudo_likelihood
 from slotlake.llm.pseudo_likelihood import Training, train_language_model, with_pseudo_likelihood
 from slotlake.llm.queries import pseudo_likelihood_scores
 from slotlake.llm.window_network import Shape, WindowNetwork
@@ -106,6 +109,18 @@ def test_the_model_keeps_every_word_of_the_corpus_once(spark, size):
     assert len(model.common_words) + model.rare_words.count() == size
 
 
+def test_every_position_is_a_training_target_by_default(spark, monkeypatch):
+    text = " ".join(f"w{n}" for n in range(20))
+    model = train_language_model(documents(spark, [(1, text)]), SMALL, Training(epochs=0))
+    targets, task = [], SimpleNamespace(partitionId=lambda: 0)
+    monkeypatch.setattr(pseudo_likelihood.TaskContext, "get", lambda: task)
+    monkeypatch.setattr(pseudo_likelihood.Adagrad, "step", lambda *step: targets.extend(step[-1]))
+    batch = pa.record_batch({"text": [text.encode()]})
+    start = SimpleNamespace(value=model.parameters)
+    list(pseudo_likelihood._train_copy(model, start, Training(), 0, [batch]))
+    assert len(targets) == len(set(targets)) == 20
+
+
 def test_an_empty_corpus_gives_a_uniform_model(spark):
     model = train_language_model(documents(spark, []), SMALL)
     (row,) = records(with_pseudo_likelihood(documents(spark, [(1, "ab")]), model))
