@@ -25,6 +25,7 @@ _ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?(
 _SHORTEST_ASSIGNED = 6
 _ACCESS_KEY = "AKIA[A-Z0-9]{16,}"
 _HEX_RUN = "[0-9a-f]{24,}"
+_KEY_ALPHABET = string.ascii_letters + string.digits + "+/_-"
 
 # Entropy is kept in whole millionths of a bit, so that sliding over a long string does not drift.
 _UNIT = 1_000_000
@@ -32,17 +33,26 @@ _UNIT = 1_000_000
 
 @dataclass(frozen=True)
 class CharacterClass:
-    """A run of ``alphabet`` looks random if some ``window`` characters have ``bits`` of entropy."""
+    """A run of ``alphabet`` looks random if some ``window`` characters have ``bits`` of entropy.
+
+    ``within`` is a wider alphabet. If given, the whole run of it around a random one is the secret,
+    so a key keeps its prefix, and the allow-list sees that prefix.
+    """
 
     alphabet: str
     window: int
     bits: float
+    within: str | None = None
 
 
 # Each threshold lies about two deviations below the entropy of a random window.
 CLASSES = (
     CharacterClass(string.hexdigits, window=24, bits=3.0),
-    CharacterClass(string.ascii_letters + string.digits + "+/_-", window=20, bits=3.7),
+    CharacterClass(_KEY_ALPHABET, window=20, bits=3.7),
+    CharacterClass(string.ascii_letters + string.digits, 16, bits=3.45, within=_KEY_ALPHABET),
+    # Keys of one case, base32 among them, repeat their characters more often.
+    CharacterClass(string.ascii_uppercase + string.digits, 16, bits=3.2, within=_KEY_ALPHABET),
+    CharacterClass(string.ascii_lowercase + string.digits, 16, bits=3.2, within=_KEY_ALPHABET),
 )
 
 # Random-looking strings that are no secret, as Java patterns that may match any part of one.
@@ -125,14 +135,25 @@ def _matches(kind: str, pattern: str, accept: Callable[[Column], Column] | None
 
 
 def _random_runs(characters: CharacterClass, allowed: Sequence[str]) -> Column:
-    def accept(candidate: Column) -> Column:
+    def run_of(alphabet: str) -> str:
+        return f"[{re.escape(alphabet)}]{{{characters.window},}}"
+
+    def suspect(candidate: Column) -> Column:
         harmless = F.lit(False)
         for pattern in allowed:
             harmless |= candidate.rlike(pattern)
-        return ~harmless & (peak_entropy(candidate, characters) >= characters.bits)
+        return ~harmless
+
+    def accept(candidate: Column) -> Column:
+        return suspect(candidate) & (peak_entropy(candidate, characters) >= characters.bits)
+
+    def accept_part(candidate: Column) -> Column:
+        parts = F.regexp_extract_all(candidate, F.lit(run_of(characters.alphabet)), 0)
+        return suspect(candidate) & F.exists(parts, accept)
 
-    run = f"[{re.escape(characters.alphabet)}]{{{characters.window},}}"
-    return _matches("entropy", run, accept)
+    if characters.within:
+        return _matches("entropy", run_of(characters.within), accept_part)
+    return _matches("entropy", run_of(characters.alphabet), accept)
 
 
 def find_secrets(

@@ -4,6 +4,7 @@ import hashlib
 import math
 import random
 import re
+import string
 from collections import Counter
 
 import pytest
@@ -79,6 +80,39 @@ def test_random_strings_are_redacted_unless_the_allow_list_has_them(spark):
     assert redact_secrets(documents(spark, [])).isEmpty()
 
 
+def test_short_and_single_case_keys_are_found_whole(spark):
+    alphabets = {
+        "base32": string.ascii_uppercase + "234567",
+        "lower": string.ascii_lowercase + string.digits,
+        "upper": string.ascii_uppercase + string.digits,
+        "mixed": string.ascii_letters + string.digits,
+    }
+    rng, draws, recalls = random.Random(4), 500, {16: 0.9, 20: 0.96, 24: 0.98}
+    # The keys are made up for the test.
+    rows = [
+        (length, f"use {''.join(rng.choices(alphabet, k=length))} here", name)
+        for name, alphabet in alphabets.items()
+        for length in recalls
+        for _ in range(draws)
+    ]
+    found = Counter(
+        (row["source"], row["doc_id"])
+        for row in records(find_secrets(documents(spark, rows)))
+        if row["spans"] == [{"start": 4, "end": 4 + row["doc_id"], "kind": "entropy"}]
+    )
+    for name in alphabets:
+        for length, recall in recalls.items():
+            assert found[name, length] >= recall * draws, (name, length)
+
+
+def test_a_single_case_key_is_judged_with_its_prefix(spark):
+    # The key is made up for the test.
+    key = "k3x9k2m7x4q1m8z5"
+    harmless = f"sha256-{key} EXAMPLE_{key} uncharacteristically COUNTERPRODUCTIVE"
+    docs = documents(spark, enumerate([f"use live_{key}.", harmless]))
+    assert [row["text"] for row in records(redact_secrets(docs))] == ["use [ENTROPY].", harmless]
+
+
 def test_the_report_needs_no_python_and_no_shuffle(spark, sample_dir):
     texts = texts_of(sample_dir)
     report = secret_report(spark, sample_dir)
