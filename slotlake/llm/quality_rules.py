@@ -25,6 +25,7 @@ RULES = {
     "shouting": "100 * n_capitals > 60 * n_letters AND 100 * n_letters > 30 * word_chars",
     "digits": "100 * n_digits > 40 * word_chars",
     "abusive": "n_distinct_insults >= 2 AND 200 * n_insults >= n_words",
+    "repeated_insult": "n_distinct_insults = 1 AND n_insults >= 3 AND 200 * n_insults >= n_words",
 }
 BITS = {rule: 1 << place for place, rule in enumerate(RULES)}
 
@@ -52,16 +53,17 @@ BASE_POLICY = Policy("v1", ("too_short", "repeated_words"))
 FORM_POLICY = Policy(
     "v2", (*BASE_POLICY.rules, "repeated_lines", "symbols", "word_length", "shouting", "digits")
 )
-CURRENT_POLICY = Policy("v3", (*FORM_POLICY.rules, "abusive"))
-POLICIES = (BASE_POLICY, FORM_POLICY, CURRENT_POLICY)
+ABUSE_POLICY = Policy("v3", (*FORM_POLICY.rules, "abusive"))
+CURRENT_POLICY = Policy("v4", (*ABUSE_POLICY.rules, "repeated_insult"))
+POLICIES = (BASE_POLICY, FORM_POLICY, ABUSE_POLICY, CURRENT_POLICY)
 
 
 def with_ledger(docs: DataFrame, insults: Sequence[str] = INSULTS) -> DataFrame:
     """Add the ``MEASUREMENTS`` of each whole text, and ``failures`` with a bit per failed rule.
 
     A null or empty text measures zero throughout and fails ``too_short`` alone. A value exactly
-    on a rule's limit passes, except for ``abusive``. Rows are judged one by one, so ids may be
-    null or repeated and the table empty.
+    on a rule's limit passes, except for ``abusive`` and ``repeated_insult``. Rows are judged one
+    by one, so ids may be null or repeated and the table empty.
     """
     listed = word_list(insults)
     measured = per_text(
