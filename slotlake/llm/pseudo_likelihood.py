@@ -5,10 +5,10 @@ the sum of those log-probabilities. The vocabulary is counted over all documents
 learns from all of them: tasks train copies on their own partitions, and Spark averages the copies.
 
 Words are runs of anything but ASCII white space. The commonest have a token each. Any other word
-has the token of its outline, its first and last bytes, and then pays for its share of that outline's
-uses. The shares of all these words stay in a table on Spark. Only a word that no other text of the
-corpus has pays for its spelling byte by byte: if a text or its exact copies could vouch for its
-words, gibberish would be cheap.
+has the token of its outline, its first and last bytes, and then pays for its share of that
+outline's uses. The shares of all these words stay in a table on Spark. Only a word that no other
+text of the corpus has pays for its spelling byte by byte: if a text or its exact copies could vouch
+for its words, gibberish would be cheap.
 """
 
 from collections import defaultdict
@@ -43,7 +43,7 @@ _TEXT = -2
 
 @dataclass(frozen=True)
 class Training:
-    """How to train. An epoch visits every document, and hides ``mask_rate`` of its words in turn."""
+    """How to train. An epoch visits every document, and hides ``mask_rate`` of its words."""
 
     epochs: int = 1
     averagings_per_epoch: int = 3
