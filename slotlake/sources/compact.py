@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from slotlake.columns import DELAY, FEED, NETWORK, SENTRY, SLOT_TIME, UPDATED, VOTER
 from slotlake.functions.clock import utc_day
-from slotlake.operators.grouping import latest
+from slotlake.operators.grouping import by_slot, latest, tasks_for
 from slotlake.session import scratch_path
 from slotlake.sources.reader import Sources
 from slotlake.sources.schemas import ATTESTATION_SIGHTINGS
@@ -23,6 +23,9 @@ VOTE_SIGHTING_KEY = (
     "target_root",
 )
 
+# A task sorts whole sightings of nearly a kilobyte twice: by key, and then for its files.
+ROWS_PER_TASK = 250_000
+
 
 def current_vote_sightings(sightings: DataFrame) -> DataFrame:
     """The newest version of each sighting; of equally new ones, that with the lowest delay."""
@@ -41,11 +44,12 @@ def source_compact(
     compacted = Sources(spark, output_dir or scratch_path(spark, "compacted"))
     if compacted.folder.is_same_as(sources.folder):
         raise ValueError("the compacted copy must not be written over its input")
-    kept = current_vote_sightings(sources.table(table))
+    sightings = sources.table(table)
+    kept = current_vote_sightings(by_slot(sightings, tasks_for(sightings, ROWS_PER_TASK)))
     dataset = Dataset(
         compacted.location(table),
         {"slot_month": "string", **table.columns},
-        Layout(split_by=(NETWORK, "slot_month"), sort_by=("slot", VOTER)),
+        Layout(split_by=(NETWORK, "slot_month"), sort_by=("slot", VOTER), few_folders=True),
     )
     month = F.date_format(utc_day(SLOT_TIME), "yyyy-MM")
     dataset.replace_all(kept.withColumn("slot_month", month))
