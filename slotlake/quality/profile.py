@@ -1,13 +1,17 @@
 """The size, bounds and repeats of every feed."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotlake.columns import FEED, NETWORK, UPDATED
-from slotlake.operators.grouping import stack
+from slotlake.functions.digests import digest
+from slotlake.operators.grouping import stack, tasks_for
 from slotlake.sources.reader import Sources
 from slotlake.sources.schemas import FEED_TABLES, SourceTable
 
+# A task holds each of its distinct rows in memory, at about 200 bytes.
+ROWS_PER_TASK = 400_000
+
 
 def fingerprints(rows: DataFrame, table: SourceTable) -> DataFrame:
     """Each row's feed, position and a 128-bit digest of all its columns but the version.
@@ -16,19 +20,12 @@ def fingerprints(rows: DataFrame, table: SourceTable) -> DataFrame:
     of one feed and position are ever compared, which makes a collision less likely than 1e-20.
     """
     content = [name for name in table.columns if name not in (NETWORK, FEED, UPDATED)]
-    # The hash passes over nulls, so it also needs to be told where they are.
-    nulls = F.expr(" + ".join(f"IF({c} IS NULL, {1 << i}L, 0L)" for i, c in enumerate(content)))
-
-    def half(seed: int) -> Column:
-        return F.xxhash64(F.lit(seed), nulls, *content).alias(f"digest_{seed}")
-
     return rows.select(
         F.lit(table.name).alias("table_name"),
         NETWORK,
         FEED,
         F.col(table.counter).alias("position"),
-        half(0),
-        half(1),
+        *(digest(content, seed).alias(f"digest_{seed}") for seed in (0, 1)),
     )
 
 
@@ -38,8 +35,10 @@ def source_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     Rows that differ only in when they were stored count as one distinct row.
     """
     sources = Sources(spark, source_dir).open(*FEED_TABLES)
+    rows = stack(*(fingerprints(sources.table(table), table) for table in FEED_TABLES))
+    # Nearly all rows are distinct, so grouping them before the shuffle would only fill memory.
     return (
-        stack(*(fingerprints(sources.table(table), table) for table in FEED_TABLES))
+        rows.repartition(tasks_for(rows, ROWS_PER_TASK), "digest_0")
         .groupBy("table_name", NETWORK, FEED)
         .agg(
             F.count("*").alias("row_count"),
